@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.operators.joins import bounded_broadcast
+from hearth.operators.joins import broadcast_lookup
 
 
 def _ordinal(df: DataFrame, col: str) -> Column:
@@ -81,5 +81,5 @@ def asof_nearest(
 
     times = probe.select("_asof_t").where(F.col("_asof_t").isNotNull()).distinct()
     tt2 = _ordinal(times, "_asof_t") * 2
-    resolved = times.join(bounded_broadcast(iv), _in_interval(tt2, iv["_lo2"], iv["_hi2"]), "inner").drop("_lo2", "_hi2")
-    return probe.join(bounded_broadcast(resolved), on="_asof_t", how="left").drop("_asof_t")
+    resolved = times.join(broadcast_lookup(iv), _in_interval(tt2, iv["_lo2"], iv["_hi2"]), "inner").drop("_lo2", "_hi2")
+    return probe.join(resolved, on="_asof_t", how="left").drop("_asof_t")

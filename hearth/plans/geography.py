@@ -1,7 +1,8 @@
 """The ZIP geography dimension and the lookups it is built from.
 
-Every lookup is a small dimension (one row per ZIP, county, metro area or metro);
-they are combined with joins whose small side is broadcast behind a size check.
+Lookups keyed by a fixed domain (counties, metro areas, known target codes) are
+broadcast; lookups with one row per ZIP grow with coverage and are joined with plain
+joins that adaptive execution turns into broadcasts when their measured size allows.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions import regions as R
 from hearth.operators.dedup import dominant_mapping, keep_first
-from hearth.operators.joins import bounded_broadcast
+from hearth.operators.joins import broadcast_lookup
 
 #: Crosswalk types used: 2 maps a ZIP to a county, 3 to a metro area (CBSA).
 COUNTY_XWALK = 2
@@ -99,7 +100,7 @@ def metro_matches(dominant_cbsa: DataFrame, names: DataFrame, metros: DataFrame)
     ``RegionID`` so that callers can break ties.
     """
     left = dominant_cbsa.join(
-        bounded_broadcast(names), dominant_cbsa["geoid"] == names["cbsa_code"], "left"
+        broadcast_lookup(names), dominant_cbsa["geoid"] == names["cbsa_code"], "left"
     ).select(
         "zip", "state", "cbsa_title", R.title_stem(F.col("cbsa_title")).alias("_cbsa_split")
     )
@@ -135,7 +136,7 @@ def geography_dimension(regions: DataFrame, crosswalk: DataFrame, delineation: D
     counties = county_names(county_codes)
     county_of_zip = (
         zip_dominant(crosswalk, COUNTY_XWALK)
-        .join(bounded_broadcast(counties), F.col("geoid") == F.col("stcountyFP"), "inner")
+        .join(broadcast_lookup(counties), F.col("geoid") == F.col("stcountyFP"), "inner")
         .select(F.col("zip").alias("zip_code"), "county")
     )
     best_metro = keep_first(
@@ -146,9 +147,9 @@ def geography_dimension(regions: DataFrame, crosswalk: DataFrame, delineation: D
     ).select(F.col("zip").alias("zip_code"), "metro", "metro_state", "size_rank")
 
     return (
-        base.join(bounded_broadcast(county_of_zip), "zip_code", "left")
-        .join(bounded_broadcast(best_metro), "zip_code", "left")
-        .join(bounded_broadcast(rurality_codes(ruca)), "zip_code", "left")
+        base.join(county_of_zip, "zip_code", "left")
+        .join(best_metro, "zip_code", "left")
+        .join(rurality_codes(ruca), "zip_code", "left")
         .select(
             "region_id", "metro", "metro_state", F.lit("zip").alias("region_type"), "size_rank",
             "zip_code", "state", "county", "city", "RUCA1",
@@ -192,7 +193,7 @@ def crosswalk_quality(crosswalk: DataFrame, county_codes: DataFrame, delineation
         .distinct()
         .withColumn("_known", F.lit(True))
     )
-    flagged = rows.join(bounded_broadcast(known), ["xwalk_type", "geoid"], "left")
+    flagged = rows.join(broadcast_lookup(known), ["xwalk_type", "geoid"], "left")
     per_ratio = flagged.groupBy("xwalk_type", "zip", "ratio").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("_known").isNull(), 1).otherwise(0)).alias("unknown"),

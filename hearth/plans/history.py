@@ -18,7 +18,7 @@ from hearth.functions.numeric import safe_ratio
 from hearth.functions.regions import strip_space
 from hearth.operators.dedup import latest_per_period
 from hearth.operators.growth import row_lag_growth
-from hearth.operators.joins import bounded_broadcast
+from hearth.operators.joins import broadcast_lookup
 
 #: Indicators valued by default: single-family homes and condos / co-ops.
 SINGLE_FAMILY = "ZSFH"
@@ -40,14 +40,19 @@ REASON_UNKNOWN_INDICATOR = "unknown indicator"
 REASON_UNKNOWN_REGION = "unknown region"
 
 
-def _flag_known(df: DataFrame, ids: DataFrame, key: str, flag: str) -> DataFrame:
+def _flag_known(df: DataFrame, ids: DataFrame, key: str, flag: str, bounded: bool = False) -> DataFrame:
+    """Add ``flag``: whether ``key`` occurs in ``ids``.  ``bounded`` marks a catalogue of
+    fixed size, which is broadcast; otherwise AQE chooses the join from measured sizes."""
     known = ids.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    return df.join(bounded_broadcast(known), key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    known = broadcast_lookup(known) if bounded else known
+    return df.join(known, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def validate_history(history: DataFrame, indicators: DataFrame, regions: DataFrame) -> DataFrame:
     """Every history row with ``reason``: null when valid, else the first failed rule."""
-    checked = _flag_known(_flag_known(history, indicators, "indicator_id", "_ind_ok"), regions, "region_id", "_reg_ok")
+    checked = _flag_known(
+        _flag_known(history, indicators, "indicator_id", "_ind_ok", bounded=True), regions, "region_id", "_reg_ok"
+    )
     reason = (
         F.when(F.col("date").isNull(), F.lit(REASON_NULL_DATE))
         .when(F.col("value").isNull() | F.isnan("value"), F.lit(REASON_MISSING_VALUE))
@@ -84,7 +89,7 @@ def monthly_panel(history: DataFrame, geography: DataFrame, indicators: Sequence
     """Month-end values of ZIP regions with their geography (inner join on region id)."""
     thinned = filtered_month_end(history, indicators, start, end)
     geo = geography.where(F.col("region_id").isNotNull())
-    return thinned.join(bounded_broadcast(geo), "region_id", "inner").select(
+    return thinned.join(geo, "region_id", "inner").select(
         "indicator_id", "region_id", "date", "value", "metro", "metro_state", "region_type", "size_rank",
         "zip_code", "state", "county", "city", "RUCA1",
     )
@@ -98,7 +103,7 @@ def region_panel(history: DataFrame, parsed_regions: DataFrame, indicators: Sequ
     regions = parsed_regions
     if region_types is not None:
         regions = regions.where(F.col("region_type").isin(*region_types))
-    return thinned.join(bounded_broadcast(regions), "region_id", "inner").select(
+    return thinned.join(regions, "region_id", "inner").select(
         "indicator_id", "region_id", "date", "value", "region_type", "zip_code", "state", "county", "city", "metro",
     )
 
@@ -113,7 +118,7 @@ def indicator_coverage(history: DataFrame, regions: DataFrame, indicators: DataF
         F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
     typed = per_region.join(
-        bounded_broadcast(regions.select("region_id", "region_type")), "region_id", "left"
+        regions.select("region_id", "region_type"), "region_id", "left"
     )
     observed = typed.groupBy("indicator_id", "region_type").agg(
         F.count(F.lit(1)).alias("regions"), F.sum("rows").alias("rows"),
@@ -127,7 +132,7 @@ def indicator_coverage(history: DataFrame, regions: DataFrame, indicators: DataF
     )
     return (
         observed.unionByName(unseen)
-        .join(bounded_broadcast(catalogue), "indicator_id", "left")
+        .join(broadcast_lookup(catalogue), "indicator_id", "left")
         .select("indicator_id", "region_type", "indicator", F.col("regions").cast("long"),
                 F.col("rows").cast("long"), "first_date", "last_date")
     )
@@ -163,7 +168,7 @@ def history_quality_report(history: DataFrame, regions: DataFrame, indicators: D
     catalogued = indicators.select("indicator_id").distinct().withColumn("in_catalog", F.lit(True))
     return (
         base.join(conflicts, "indicator_id", "left")
-        .join(bounded_broadcast(catalogued), "indicator_id", "left")
+        .join(broadcast_lookup(catalogued), "indicator_id", "left")
         .select(
             "indicator_id",
             F.col("rows").cast("long"),
@@ -194,7 +199,7 @@ def weekly_series_monthly(history: DataFrame, indicators: DataFrame) -> DataFram
     """Month-end view of the weekly series (catalogue description mentions "weekly")
     with month and year changes, counting rows."""
     weekly = indicators.where(F.lower("indicator").contains("weekly")).select("indicator_id").distinct()
-    rows = history.join(bounded_broadcast(weekly), "indicator_id", "left_semi")
+    rows = history.join(broadcast_lookup(weekly), "indicator_id", "left_semi")
     thinned = month_end_values(rows)
     return row_lag_growth(
         thinned, SERIES_KEYS, [F.col("date")], "value", {"mom_change": 1, "yoy_change": 12}

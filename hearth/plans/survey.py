@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from hearth.functions.numeric import add_skipping_nulls, add_strict, is_plain_decimal, parse_decimal, safe_ratio
 from hearth.functions.regions import zip_from_area_name
 from hearth.operators.asof import asof_nearest
-from hearth.operators.joins import bounded_broadcast
 from hearth.sources.schemas import TENURE_ESTIMATES, VACANCY_ESTIMATES
 
 #: Survey vintages (five-year estimates) used by default.
@@ -142,18 +141,18 @@ def attach_units_last_vintage(panel: DataFrame, units: DataFrame, area_geography
     last = units.agg(F.max("vintage").alias("_last"))
     latest_units = units.join(F.broadcast(last), units["vintage"] == F.col("_last"), "inner")
     per_area = (
-        latest_units.join(bounded_broadcast(area_geography), "zip_code", "inner")
+        latest_units.join(area_geography, "zip_code", "inner")
         .groupBy(*keys)
         .agg(F.sum("units_sf").alias("units_sf"), F.sum("units_mf").alias("units_mf"))
     )
-    return panel.join(bounded_broadcast(per_area), keys, "left").select(*panel.columns, "units_sf", "units_mf")
+    return panel.join(per_area, keys, "left").select(*panel.columns, "units_sf", "units_mf")
 
 
 def units_by_state_vintage(units: DataFrame, dominant_county: DataFrame) -> DataFrame:
     """Own-use units by property type per state and vintage (state from the ZIP's county)."""
     both_null = F.col("units_sf").isNull() & F.col("units_mf").isNull()
     return (
-        units.join(bounded_broadcast(dominant_county.select("zip", "state")), units["zip_code"] == F.col("zip"), "inner")
+        units.join(dominant_county.select("zip", "state"), units["zip_code"] == F.col("zip"), "inner")
         .groupBy("state", "vintage")
         .agg(
             F.sum("units_sf").alias("units_sf"),

@@ -17,7 +17,7 @@ from hearth.operators.asof import asof_nearest
 from hearth.operators.growth import row_lag_growth
 from hearth.operators.impute import group_means, impute_hierarchical
 from hearth.operators.grid import complete_grid
-from hearth.operators.joins import bounded_broadcast
+from hearth.operators.joins import broadcast_lookup
 from hearth.plans.history import CONDO, SINGLE_FAMILY
 
 PANEL_COLUMNS = [
@@ -91,7 +91,7 @@ def percent_change(panel: DataFrame) -> DataFrame:
 def attach_division(df: DataFrame, state_divisions: DataFrame) -> DataFrame:
     """Census division of each row's state as ``region`` (spaces around the name removed)."""
     lookup = state_divisions.select(F.col("state").alias("_div_state"), strip_space(F.col("region")).alias("region"))
-    lookup = bounded_broadcast(lookup)
+    lookup = broadcast_lookup(lookup)
     return df.join(lookup, df["state"] == lookup["_div_state"], "left").drop("_div_state")
 
 

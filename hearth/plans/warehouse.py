@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearth.functions.names import sanitize_columns
 from hearth.functions.regions import strip_space
 from hearth.operators.growth import row_lag_growth
-from hearth.operators.joins import bounded_broadcast
+from hearth.operators.joins import broadcast_lookup
 
 #: Staging view name of the published table.
 STAGING_VIEW = "staging_housing_value"
@@ -75,7 +75,7 @@ def core_mart(staged: DataFrame, state_divisions: DataFrame, growth: DataFrame)
     Growth is one row per ZIP and month, so every indicator row of that ZIP and month
     repeats it; the growth columns must not be summed.  Null ZIPs get null growth.
     """
-    lookup = bounded_broadcast(
+    lookup = broadcast_lookup(
         state_divisions.select(F.col("state").alias("_div_state"), strip_space(F.col("region")).alias("region_dbt_derived"))
     )
     with_div = staged.join(lookup, staged["state"] == lookup["_div_state"], "left").drop("_div_state")
