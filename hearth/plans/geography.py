@@ -32,10 +32,11 @@ def parse_regions(catalog: DataFrame) -> DataFrame:
     rows copy the description into ``state``.  ``metro`` rows: metro = first token, state
     = second token only when there are exactly two.  Other types get nulls.
     """
-    t = R.tokens(F.col("region"))
+    tokenized = catalog.select("region_id", "region_type", "region", R.tokens(F.col("region")).alias("_t"))
+    t = F.col("_t")
     rtype = F.col("region_type")
     is_zip, is_state, is_metro = rtype == "zip", rtype == "state", rtype == "metro"
-    return catalog.select(
+    return tokenized.select(
         "region_id",
         "region_type",
         "region",

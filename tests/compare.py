@@ -21,19 +21,15 @@ def duckdb_connection(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
+        return None if math.isnan(v) else v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_norm(x, digits) for x in v.tolist())
+        return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
@@ -47,25 +43,42 @@ def _norm(v, digits: int):
     return v
 
 
-def rows_of(records, columns, digits: int) -> list:
-    out = [tuple(_norm(r[c], digits) for c in columns) for r in records]
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+def _sort_key(row: tuple) -> tuple:
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = float(f"{x:.6g}")
+        out.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(out)
 
 
-def spark_rows(df, columns, digits: int = 9) -> list:
-    return rows_of([r.asDict() for r in df.select(*columns).collect()], columns, digits)
+def rows_of(records, columns) -> list:
+    return sorted((tuple(_norm(r[c]) for c in columns) for r in records), key=_sort_key)
 
 
-def duck_rows(con, sql: str, columns, digits: int = 9) -> list:
+def spark_rows(df, columns) -> list:
+    return rows_of([r.asDict() for r in df.select(*columns).collect()], columns)
+
+
+def duck_rows(con, sql: str, columns) -> list:
     rel = con.sql(sql)
     names = rel.columns
-    records = [dict(zip(names, r)) for r in rel.fetchall()]
-    return rows_of(records, columns, digits)
+    return rows_of([dict(zip(names, r)) for r in rel.fetchall()], columns)
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(a: list, b: list, rel: float = 1e-9) -> bool:
+    """Equal as multisets, doubles within a relative tolerance."""
+    return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
 
 
 def diff(a: list, b: list, limit: int = 5) -> str:
-    from collections import Counter
-    ca, cb = Counter(a), Counter(b)
-    only_a = list((ca - cb).elements())[:limit]
-    only_b = list((cb - ca).elements())[:limit]
-    return f"spark={len(a)} ref={len(b)}\nonly spark: {only_a}\nonly ref: {only_b}"
+    mismatches = [(x, y) for x, y in zip(a, b) if not _close(x, y, 1e-9)][:limit]
+    return f"spark={len(a)} ref={len(b)}\nfirst differing pairs (spark, ref): {mismatches}"
