@@ -142,43 +142,34 @@ def history_quality_report(history: DataFrame, regions: DataFrame, indicators: D
     """Per indicator: rows, exact repeats, conflicting revisions, missing values and dates,
     unknown regions, and whether the indicator is catalogued.
 
-    Everything derives from one aggregation to distinct rows with their multiplicity
-    (NaN grouped with NaN), which shrinks repeated rows before any further shuffle.
+    One scan and three aggregation levels, each smaller than the last: distinct rows
+    with their multiplicity (NaN grouped with NaN), then per (indicator, region, date)
+    with its number of distinct non-missing values, then per indicator.  Repeated rows
+    and daily-reporting regions are combined on the map side before each shuffle.
     """
-    distinct_rows = history.groupBy("indicator_id", "region_id", "date", "value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
     missing = F.col("value").isNull() | F.isnan("value")
-    flagged = _flag_known(distinct_rows, regions, "region_id", "_reg_ok")
-    base = flagged.groupBy("indicator_id").agg(
+    distinct_rows = history.groupBy("indicator_id", "region_id", "date", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_key = distinct_rows.groupBy("indicator_id", "region_id", "date").agg(
         F.sum("n").alias("rows"),
-        (F.sum("n") - F.count(F.lit(1))).alias("exact_repeats"),
+        F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("null_values"),
-        F.sum(F.when(F.col("date").isNull(), F.col("n")).otherwise(0)).alias("null_dates"),
-        F.sum(F.when(~F.col("_reg_ok"), F.col("n")).otherwise(0)).alias("unknown_region_rows"),
+        F.sum(F.when(~missing, 1).otherwise(0)).alias("values"),
     )
-    conflicts = (
-        distinct_rows.where(F.col("date").isNotNull() & ~missing)
-        .groupBy("indicator_id", "region_id", "date")
-        .agg(F.count(F.lit(1)).alias("values"))
-        .where(F.col("values") >= 2)
-        .groupBy("indicator_id")
-        .agg(F.count(F.lit(1)).alias("conflicting_keys"))
+    flagged = _flag_known(per_key, regions, "region_id", "_reg_ok")
+    base = flagged.groupBy("indicator_id").agg(
+        F.sum("rows").alias("rows"),
+        (F.sum("rows") - F.sum("distinct_rows")).alias("exact_repeats"),
+        F.sum(F.when(F.col("date").isNotNull() & (F.col("values") >= 2), 1).otherwise(0)).alias("conflicting_keys"),
+        F.sum("null_values").alias("null_values"),
+        F.sum(F.when(F.col("date").isNull(), F.col("rows")).otherwise(0)).alias("null_dates"),
+        F.sum(F.when(~F.col("_reg_ok"), F.col("rows")).otherwise(0)).alias("unknown_region_rows"),
     )
     catalogued = indicators.select("indicator_id").distinct().withColumn("in_catalog", F.lit(True))
-    return (
-        base.join(conflicts, "indicator_id", "left")
-        .join(broadcast_lookup(catalogued), "indicator_id", "left")
-        .select(
-            "indicator_id",
-            F.col("rows").cast("long"),
-            F.col("exact_repeats").cast("long"),
-            F.coalesce("conflicting_keys", F.lit(0)).cast("long").alias("conflicting_keys"),
-            F.col("null_values").cast("long"),
-            F.col("null_dates").cast("long"),
-            F.col("unknown_region_rows").cast("long"),
-            F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"),
-        )
+    return base.join(broadcast_lookup(catalogued), "indicator_id", "left").select(
+        "indicator_id",
+        *[F.col(c).cast("long").alias(c) for c in
+          ("rows", "exact_repeats", "conflicting_keys", "null_values", "null_dates", "unknown_region_rows")],
+        F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"),
     )
 
 

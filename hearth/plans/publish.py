@@ -12,7 +12,6 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,20 +61,18 @@ def ingest_history(spark: SparkSession, root: str) -> DataFrame:
     and every failing row to a quarantine with the first rule it failed.
 
     The validated rows are published as a new version of the ``history_validated``
-    table and the failures as a version of ``history_quarantine``; the flagged scan is
-    persisted so the export is read once for both outputs.
+    table and the failures as a version of ``history_quarantine``.  Each output is its
+    own scan of the export rather than a cached copy of it: at full scale a cache
+    would be as large as the export and would be lost with its executors, while a
+    second column-pruned scan is cheap to repeat.
     """
     src = SourceTables(spark, root)
     flagged = hist.validate_history(src.value_history, src.indicator_catalog, src.region_catalog)
-    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = flagged.where(F.col("reason").isNull()).drop("reason").distinct()
-        quarantined = flagged.where(F.col("reason").isNotNull())
-        stamp = str(int(time.time() * 1000))
-        valid_path = _table(spark, root, "history_validated").replace(valid, note=stamp)
-        _table(spark, root, "history_quarantine").replace(quarantined, note=stamp)
-    finally:
-        flagged.unpersist()
+    valid = flagged.where(F.col("reason").isNull()).drop("reason").distinct()
+    quarantined = flagged.where(F.col("reason").isNotNull())
+    stamp = str(int(time.time() * 1000))
+    valid_path = _table(spark, root, "history_validated").replace(valid, note=stamp)
+    _table(spark, root, "history_quarantine").replace(quarantined, note=stamp)
     return spark.read.parquet(valid_path)
 
 
