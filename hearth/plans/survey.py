@@ -77,13 +77,11 @@ def tenure_shares(counts: DataFrame) -> DataFrame:
     return _with_shares(counts).select("zip_code", "vintage", "p_own", "p_sf")
 
 
-def tenure_shares_filled(survey: DataFrame) -> DataFrame:
-    """Tenure shares with undefined shares replaced by the vintage's mean share weighted by
-    total occupied units (t1), over rows where both share and weight are present.
+def _fill_undefined_shares(shares: DataFrame) -> DataFrame:
+    """Replace null ``p_own`` / ``p_sf`` by the vintage's mean share weighted by ``_w``.
 
     The means are one row per vintage, so they are broadcast back to the areas.
     """
-    shares = _with_shares(survey.select("zip_code", "vintage", F.col("t1").alias("_w"), *_count_columns()))
     w = F.col("_w")
 
     def weighted_mean(share: str):
@@ -91,21 +89,35 @@ def tenure_shares_filled(survey: DataFrame) -> DataFrame:
         return safe_ratio(F.sum(F.when(both, w * F.col(share))), F.sum(F.when(both, w))).alias(f"_mean_{share}")
 
     means = shares.groupBy("vintage").agg(weighted_mean("p_own"), weighted_mean("p_sf"))
-    return shares.join(F.broadcast(means), "vintage", "left").select(
-        "zip_code", "vintage",
-        F.coalesce("p_own", "_mean_p_own").alias("p_own"),
-        F.coalesce("p_sf", "_mean_p_sf").alias("p_sf"),
+    return (
+        shares.join(F.broadcast(means), "vintage", "left")
+        .withColumn("p_own", F.coalesce("p_own", "_mean_p_own"))
+        .withColumn("p_sf", F.coalesce("p_sf", "_mean_p_sf"))
+        .drop("_mean_p_own", "_mean_p_sf")
     )
 
 
-def own_use_units(survey: DataFrame) -> DataFrame:
+def tenure_shares_filled(survey: DataFrame) -> DataFrame:
+    """Tenure shares with undefined shares replaced by the vintage's mean share weighted by
+    total occupied units (t1), over rows where both share and weight are present."""
+    shares = _with_shares(survey.select("zip_code", "vintage", F.col("t1").alias("_w"), *_count_columns()))
+    return _fill_undefined_shares(shares).select("zip_code", "vintage", "p_own", "p_sf")
+
+
+def own_use_units(survey: DataFrame, fill_undefined: bool = False) -> DataFrame:
     """Own-use units per area and vintage by property type.
 
     Vacant units for sale or sold (v4, v5) count as owner units; seasonal, migrant and
     other vacant units (v6..v8) are allocated by the owner share; all vacant owner units
-    are split by the single-family share.  Any null term nulls the result.
+    are split by the single-family share.  Any null term nulls the result, so an area
+    with nothing occupied has no units unless ``fill_undefined`` gives it the vintage's
+    weighted mean shares.
     """
-    full = _with_shares(survey.select("zip_code", "vintage", "date", "v4", "v5", "v6", "v7", "v8", *_count_columns()))
+    full = _with_shares(survey.select(
+        "zip_code", "vintage", "date", "v4", "v5", "v6", "v7", "v8", F.col("t1").alias("_w"), *_count_columns()
+    ))
+    if fill_undefined:
+        full = _fill_undefined_shares(full)
     p_own, p_sf = F.col("p_own"), F.col("p_sf")
     vacant_own = add_strict(F.col("v4"), F.col("v5")) + add_strict(F.col("v6"), F.col("v7"), F.col("v8")) * p_own
     return full.select(

@@ -12,9 +12,13 @@ import hashlib
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: AQE re-plans joins and partition counts from runtime
-#: sizes, skew-join splits hot partitions, and dates are read without a zone shift.
+#: sizes, skew-join splits hot partitions, dates are read without a zone shift, and
+#: stream state lives in RocksDB (spilling to disk, checkpointed to shared storage)
+#: rather than on the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -255,3 +255,18 @@ def test_division_lookup_trims_and_misses_territories(spark):
     df = spark.createDataFrame([("NC",), ("OR",), ("PR",), (None,)], "state string")
     got = {r.state: r.region for r in val.attach_division(df, lookup).collect()}
     assert got == {"NC": "South Atlantic", "OR": "Pacific", "PR": None, None: None}
+
+
+def test_fill_undefined_shares_uses_weighted_vintage_mean(spark):
+    full = [0] * 23
+    full[0], full[2], full[13] = 100, 80, 20  # t1 = 100 occupied: own_sf 80, rent_sf 20
+    empty = [0] * 23
+    v = [0, 0, 0, 10, 0, 0, 0, 0]
+    survey = _survey_df(spark, [_survey_row("a", t=full, v=v), _survey_row("b", t=empty, v=v)])
+    plain = {r.zip_code: r for r in sv.own_use_units(survey).collect()}
+    assert plain["b"].units_sf is None
+    filled = {r.zip_code: r for r in sv.own_use_units(survey, fill_undefined=True).collect()}
+    assert filled["b"].units_sf == pytest.approx(10.0)  # p_own 0.8, p_sf 1.0 from area a
+    assert filled["a"].units_sf == pytest.approx(plain["a"].units_sf)
+    shares = {r.zip_code: (r.p_own, r.p_sf) for r in sv.tenure_shares_filled(survey).collect()}
+    assert shares["b"] == (pytest.approx(0.8), pytest.approx(1.0))
