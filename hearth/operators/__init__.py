@@ -2,14 +2,14 @@
 
 from hearth.operators.asof import asof_nearest
 from hearth.operators.dedup import dominant_mapping, keep_first, latest_per_period
-from hearth.operators.grid import complete_grid, grid_cells
+from hearth.operators.grid import complete_grid, grid_cells, missing_cells
 from hearth.operators.growth import row_lag_growth
-from hearth.operators.impute import group_means, impute_hierarchical
+from hearth.operators.impute import carry_attributes, group_means, impute_hierarchical
 from hearth.operators.joins import bounded_broadcast, broadcast_lookup, join_dimension, restrict_to
 from hearth.operators.ranking import share_of_total, top_k_per_group
 
 __all__ = [
-    "asof_nearest", "bounded_broadcast", "broadcast_lookup", "complete_grid", "dominant_mapping", "grid_cells",
+    "asof_nearest", "bounded_broadcast", "broadcast_lookup", "carry_attributes", "complete_grid", "dominant_mapping", "grid_cells",
     "group_means", "impute_hierarchical", "join_dimension", "keep_first", "latest_per_period",
-    "restrict_to", "row_lag_growth", "share_of_total", "top_k_per_group",
+    "missing_cells", "restrict_to", "row_lag_growth", "share_of_total", "top_k_per_group",
 ]

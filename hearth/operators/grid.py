@@ -29,6 +29,11 @@ def grid_cells(df: DataFrame, small_dims: Sequence[str], large_dim: str) -> Data
     return cells.select(*small_dims, large_dim)
 
 
+def missing_cells(grid: DataFrame, observed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Grid cells with no observed row (an anti-join on the cell keys; nulls never match)."""
+    return grid.join(observed.select(*keys), on=list(keys), how="left_anti")
+
+
 def complete_grid(df: DataFrame, small_dims: Sequence[str], large_dim: str, value: str) -> DataFrame:
     """One row per grid cell: ``observed_rows`` (rows with a non-null value) and ``value``
     (their mean, null when none).  NaN counts as null."""

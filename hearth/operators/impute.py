@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.operators.dedup import keep_first
-from hearth.operators.grid import grid_cells
+from hearth.operators.grid import grid_cells, missing_cells
 
 
 def group_means(observed: DataFrame, cell_keys: Sequence[str], levels: Sequence[tuple[str, Sequence[str]]],
@@ -51,6 +51,17 @@ def group_means(observed: DataFrame, cell_keys: Sequence[str], levels: Sequence[
     )
 
 
+def carry_attributes(cells: DataFrame, panel: DataFrame, unit: str, order: Sequence[Column],
+                     replace: Sequence[str]) -> DataFrame:
+    """Give each cell every other column of its unit's first row in ``order`` (the newest).
+
+    The attribute table has one row per unit; ``replace`` names the columns the cells
+    already carry (their own keys and the value), which are not taken from it.
+    """
+    attributes = keep_first(panel, [unit], order).drop(*replace)
+    return cells.join(attributes, on=unit, how="inner")
+
+
 def impute_hierarchical(
     panel: DataFrame,
     *,
@@ -78,9 +89,8 @@ def impute_hierarchical(
     observed = panel.where(clean.isNotNull())
     means = group_means(observed, small_dims, levels, value)
 
-    missing = grid_cells(panel, small_dims, unit).join(observed.select(*cell), on=cell, how="left_anti")
-    attributes = keep_first(panel, [unit], newest_order).drop(*small_dims, value)
-    filled = missing.join(attributes, on=unit, how="inner").where(F.col(require).isNotNull())
+    missing = missing_cells(grid_cells(panel, small_dims, unit), observed, cell)
+    filled = carry_attributes(missing, panel, unit, newest_order, [*small_dims, value]).where(F.col(require).isNotNull())
 
     fill_value: Column | None = None
     fill_flag: Column | None = None

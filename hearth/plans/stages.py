@@ -10,10 +10,13 @@ history is scanned and thinned once, and later reads prune columns.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearth.plans import geography as geo
 from hearth.plans import history as hist
@@ -41,12 +44,19 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 class HousingStages:
     """Every stage of the valuation and its reports over one dataset folder."""
 
-    def __init__(self, spark: SparkSession, root: str, materialize_panel: bool = True):
+    def __init__(self, spark: SparkSession, root: str, materialize_panel: bool = True,
+                 indicators: Sequence[str] = hist.DEFAULT_INDICATORS, start: dt.date | None = hist.DEFAULT_START,
+                 end: dt.date | None = hist.DEFAULT_END, vintages: Sequence[int] | None = sv.DEFAULT_VINTAGES):
+        """``indicators``, ``start`` and ``end`` choose the valued series and date range;
+        ``vintages`` the survey vintages matched to the panel (None keeps all)."""
         self.spark = spark
         self.src = SourceTables(spark, root)
         self.root = self.src.root
         self.tag = dataset_tag(self.root)
         self._materialize_panel = materialize_panel
+        self.indicators = tuple(indicators)
+        self.start, self.end = start, end
+        self.vintages = None if vintages is None else tuple(vintages)
 
     # geography -----------------------------------------------------------------
     @cached_property
@@ -102,7 +112,7 @@ class HousingStages:
 
     @cached_property
     def monthly_panel(self) -> DataFrame:
-        return hist.monthly_panel(self.src.value_history, self.geography)
+        return hist.monthly_panel(self.src.value_history, self.geography, self.indicators, self.start, self.end)
 
     @cached_property
     def region_panel(self) -> DataFrame:
@@ -119,7 +129,10 @@ class HousingStages:
 
     @cached_property
     def attached_panel(self) -> DataFrame:
-        panel = sv.attach_units_nearest(self.monthly_panel, self.own_use_units)
+        units = self.own_use_units
+        if self.vintages is not None:
+            units = units.where(F.col("vintage").isin(*self.vintages))
+        panel = sv.attach_units_nearest(self.monthly_panel, units)
         return materialize(panel, f"attached-panel-{self.tag}") if self._materialize_panel else panel
 
     @cached_property
