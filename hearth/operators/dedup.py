@@ -32,19 +32,20 @@ def latest_per_period(df: DataFrame, keys: Sequence[str], date: str, value: str,
     null only when all of them are null.  Rows with a null date are dropped.  NaN
     counts as null.  File order never matters.
 
-    Two hash aggregations, both combined on the map side before their shuffle: first
-    the largest value per (keys, date) - which collapses exact and revised repeats and
-    makes dates unique within a series - then, per (keys, period), the value at the
-    latest date (``max_by``, which has no ties once dates are unique).  Both buffers
-    are plain numbers, so the raw rows are hashed, never sorted, and a region
-    reporting daily or repeating one date sends one row per date, then per period.
+    One aggregation of ``max(struct(date, value))`` per (keys, period): structs compare
+    field by field with null below any number, which is exactly the rule above.  Each
+    map task combines its rows to one per series and period before the only shuffle,
+    so a region reporting daily or repeating a date sends one row per month.  (A
+    struct buffer makes this a sort-based aggregate; splitting it into two hash
+    aggregations would shuffle nearly every raw row, since most series have a single
+    row per date.)
     """
-    clean = df.where(F.col(date).isNotNull()).select(
-        *keys, date, F.when(~F.isnan(F.col(value)), F.col(value)).alias(value)
+    clean = df.where(F.col(date).isNotNull()).withColumn(
+        value, F.when(~F.isnan(F.col(value)), F.col(value))
     )
-    per_date = clean.groupBy(*keys, date).agg(F.max(value).alias(value))
+    best = F.max(F.struct(F.col(date).alias("d"), F.col(value).alias("v"))).alias("_best")
     return (
-        per_date.groupBy(*keys, F.trunc(F.col(date), period).alias("_period"))
-        .agg(F.max(date).alias(date), F.max_by(value, date).alias(value))
-        .select(*keys, date, value)
+        clean.groupBy(*keys, F.trunc(F.col(date), period).alias("_period"))
+        .agg(best)
+        .select(*keys, F.col("_best.d").alias(date), F.col("_best.v").alias(value))
     )
