@@ -107,10 +107,14 @@ def region_panel_any_level(spark: SparkSession, root: str) -> DataFrame:
 def history_stream_month_end(spark: SparkSession, root: str) -> DataFrame:
     """The month-end panel maintained by a streaming job over the value export.
 
-    Resumes from its checkpoint: a repeated call processes only files that arrived
-    since the last committed batch.
+    The stream state is kept per version of the export (its file fingerprint): a
+    repeated call over unchanged files resumes from the last committed batch and
+    reads nothing twice, while an export replaced in place starts a fresh stream
+    instead of being skipped as already seen.  For a landing folder that keeps
+    receiving new files, call :func:`run_month_end_stream` with one fixed state folder.
     """
-    state_dir = state_root(spark, root, "history_stream_month_end")
+    version = pub.input_fingerprint(spark, root, ["value_history"])
+    state_dir = state_root(spark, root, f"history_stream_month_end/{version}")
     run_month_end_stream(spark, root, state_dir, file_pattern="value_history.parquet")
     return current_month_end(spark, state_dir)
 
