@@ -113,10 +113,21 @@ def metro_matches(dominant_cbsa: DataFrame, names: DataFrame, metros: DataFrame)
         F.col("msa_split").alias("_msa_split"),
         F.explode_outer("states").alias("_msa_state"),
     )
+    # A full outer join written as its two halves: the metro list is a short fixed
+    # reference (ranks up to 100), so it is broadcast to the ZIP rows, which are never
+    # shuffled however many of them share one metro; metro rows that match no ZIP are
+    # found against the distinct ZIP-side keys, a set bounded by the metro areas.
+    out_cols = ["zip", "state", "cbsa_title", "metro", "metro_state", "size_rank", "RegionID"]
     cond = (left["_cbsa_split"] == right["_msa_split"]) & (left["state"] == right["_msa_state"])
-    return left.join(right, cond, "full").select(
-        "zip", "state", "cbsa_title", "metro", "metro_state", "size_rank", "RegionID"
+    zip_side = left.join(broadcast_lookup(right), cond, "left").select(*out_cols)
+    keys = left.select(F.col("_cbsa_split").alias("_k_split"), F.col("state").alias("_k_state")).distinct()
+    unmatched = right.join(
+        keys, (right["_msa_split"] == keys["_k_split"]) & (right["_msa_state"] == keys["_k_state"]), "left_anti"
+    ).select(
+        F.lit(None).cast("string").alias("zip"), F.lit(None).cast("string").alias("state"),
+        F.lit(None).cast("string").alias("cbsa_title"), "metro", "metro_state", "size_rank", "RegionID",
     )
+    return zip_side.unionByName(unmatched)
 
 
 def geography_dimension(regions: DataFrame, crosswalk: DataFrame, delineation: DataFrame,
