@@ -13,8 +13,11 @@ import re
 from functools import lru_cache
 from importlib import resources
 
-#: Stages that only serve other statements and are not jobs of their own.
-HELPER_STAGES = frozenset({"metro_matches", "panel_month_end", "staging_rows"})
+#: Stages that are not jobs of their own: building blocks of other statements, and the
+#: published tables' rows without their surrogate row id (a Spark hash no SQL states).
+HELPER_STAGES = frozenset({
+    "metro_matches", "panel_month_end", "staging_rows", "core_mart_rows", "core_mart_legacy_rows",
+})
 
 
 @lru_cache(maxsize=1)
