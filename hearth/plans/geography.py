@@ -20,8 +20,6 @@ CBSA_XWALK = 3
 #: Size-rank threshold of the metro list: a threshold on the stored rank, not a row limit.
 TOP_METRO_RANK = 100
 
-PARSED_COLUMNS = ["zip_code", "state", "county", "city", "metro"]
-
 
 def parse_regions(catalog: DataFrame) -> DataFrame:
     """Parse each region description into ZIP, state, county, city and metro by region type.
