@@ -90,3 +90,42 @@ def test_rollup_conserves_totals(spark, small_root):
     check = states.join(counties, ["date", "state"], "left").join(null_county, ["date", "state"], "left")
     diff = check.select(F.abs(F.col("avm_tot") - F.coalesce("c", F.lit(0.0)) - F.coalesce("n", F.lit(0.0))).alias("d"))
     assert diff.agg(F.max("d")).first()[0] <= 1e-6 * abs(stock_total)
+
+
+def _parse_by_rule(region_type: str, region: str) -> tuple:
+    import re
+
+    from hearth.functions.regions import STATE_CODES
+
+    tokens = [re.sub(r"^\s+|\s+$", "", t) for t in region.split(";")]
+    n = len(tokens)
+    if region_type == "zip":
+        m = re.search(r"[0-9]{5}", region)
+        state = next((t for t in tokens if t in STATE_CODES), None)
+        county = next((t for t in tokens if "county" in t.lower()), None)
+        city = tokens[-1] if n in (4, 5) else None
+        metro = tokens[2] if n > 3 and "county" not in tokens[2].lower() else None
+        return (m.group(0) if m else None, state, county, city, metro)
+    if region_type == "state":
+        return (None, region, None, None, None)
+    if region_type == "metro":
+        return (None, tokens[1] if n == 2 else None, None, None, tokens[0])
+    return (None, None, None, None, None)
+
+
+def test_region_parsing_matches_rules_on_random_descriptions(spark):
+    from hearth.plans.geography import parse_regions
+
+    # made-up place names and codes for the test
+    rng = random.Random(3)
+    parts = ["01234", "98765", "123456", "Unassigned", "MA", "ma", "TX", "PR", "Elm County", "ELM COUNTY",
+             "Oak Parish", "Birch Borough", "Northfield", "Ashby", "Cedar-Vale, MA", "", "Städtle"]
+    rows = []
+    for i in range(400):
+        tokens = [rng.choice(parts) for _ in range(rng.randint(1, 6))]
+        text = ";".join(rng.choice(["", " ", "  ", "\t"]) + t + rng.choice(["", " "]) for t in tokens)
+        rows.append((str(i), rng.choice(["zip", "zip", "state", "metro", "city"]), text))
+    df = spark.createDataFrame(rows, "region_id string, region_type string, region string")
+    got = {r.region_id: (r.zip_code, r.state, r.county, r.city, r.metro) for r in parse_regions(df).collect()}
+    for region_id, region_type, text in rows:
+        assert got[region_id] == _parse_by_rule(region_type, text), (region_type, text)
