@@ -62,6 +62,13 @@ def state_wealth_growth(rollup: DataFrame) -> DataFrame:
                           {"mom_change": 1, "yoy_change": 12}, carry_forward=False)
 
 
+def county_wealth_growth(rollup: DataFrame) -> DataFrame:
+    """Month and year growth of each county's total value (within its state), counting rows."""
+    counties = rollup.where(F.col("level") == "county").select("state", "county", "date", "avm_tot")
+    return row_lag_growth(counties, ["state", "county"], [F.col("date")], "avm_tot",
+                          {"mom_change": 1, "yoy_change": 12}, carry_forward=False)
+
+
 def property_type_wealth_share(stock: DataFrame) -> DataFrame:
     """Each state's monthly value split into single-family and multi-family shares."""
     per_state = stock.where(F.col("state").isNotNull()).groupBy("state", "date").agg(

@@ -301,6 +301,11 @@ def state_wealth_growth(spark: SparkSession, root: str) -> DataFrame:
     return rep.state_wealth_growth(_stages(spark, root).wealth_rollup)
 
 
+def county_wealth_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Month and year growth of each county's total value."""
+    return rep.county_wealth_growth(_stages(spark, root).wealth_rollup)
+
+
 def property_type_wealth_share(spark: SparkSession, root: str) -> DataFrame:
     """Single-family versus multi-family split of each state's monthly value."""
     return rep.property_type_wealth_share(_stages(spark, root).stock)
