@@ -129,3 +129,59 @@ def test_region_parsing_matches_rules_on_random_descriptions(spark):
     got = {r.region_id: (r.zip_code, r.state, r.county, r.city, r.metro) for r in parse_regions(df).collect()}
     for region_id, region_type, text in rows:
         assert got[region_id] == _parse_by_rule(region_type, text), (region_type, text)
+
+
+def _impute_by_rule(rows: list[tuple]) -> list[tuple]:
+    """Plain-Python imputation over (zip, date, indicator, value, state, county) rows."""
+    observed = [r for r in rows if r[3] is not None]
+    dates = sorted({r[1] for r in rows})
+    inds = sorted({r[2] for r in rows})
+    zips = sorted({r[0] for r in rows})
+    seen = {(r[0], r[1], r[2]) for r in observed}
+    newest = {}
+    for r in sorted(rows, key=lambda r: (r[0], -r[1].toordinal(), r[2])):
+        newest.setdefault(r[0], r)
+
+    def mean(vals):
+        return sum(vals) / len(vals) if vals else None
+
+    out = [(r[0], r[1], r[2], r[3], "observed") for r in observed]
+    for z in zips:
+        state, county = newest[z][4], newest[z][5]
+        if state is None:
+            continue
+        for d in dates:
+            for i in inds:
+                if (z, d, i) in seen:
+                    continue
+                cm = mean([r[3] for r in observed if r[1] == d and r[2] == i and r[4] == state
+                           and county is not None and r[5] == county])
+                sm = mean([r[3] for r in observed if r[1] == d and r[2] == i and r[4] == state])
+                if cm is not None:
+                    out.append((z, d, i, cm, "county"))
+                elif sm is not None:
+                    out.append((z, d, i, sm, "state"))
+    return out
+
+
+def test_imputation_matches_brute_force(spark):
+    from hearth.plans.valuation import impute_panel
+
+    # made-up ZIPs, places and values for the test
+    rng = random.Random(5)
+    zips = {f"z{i}": (rng.choice(["S1", "S2", None]), rng.choice(["C1", "C2", None])) for i in range(12)}
+    rows = []
+    for z, (state, county) in zips.items():
+        for month in rng.sample(range(1, 13), rng.randint(1, 6)):
+            for ind in rng.sample(["ZSFH", "ZCON"], rng.randint(1, 2)):
+                value = None if rng.random() < 0.15 else float(rng.randrange(50, 500))
+                rows.append((z, dt.date(2020, month, 1), ind, value, state, county))
+    cols = ("indicator_id string, region_id string, date date, value double, metro string, metro_state string, "
+            "region_type string, size_rank int, zip_code string, state string, county string, city string, "
+            "RUCA1 int, units_sf double, units_mf double")
+    panel = spark.createDataFrame(
+        [(i, "r" + z, d, v, None, None, "zip", None, z, s, c, None, None, 1.0, 1.0) for z, d, i, v, s, c in rows], cols)
+    got = sorted((r.zip_code, r.date, r.indicator_id, round(r.value, 9), r.imputed_from)
+                 for r in impute_panel(panel).collect())
+    want = sorted((z, d, i, round(v, 9), src) for z, d, i, v, src in _impute_by_rule(rows))
+    assert got == want
