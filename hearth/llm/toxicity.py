@@ -22,6 +22,9 @@ BUCKETS, PREFIX, SIZE, WIDTHS, FILTERS = 1 << 16, 5, 8, (1, 2, 3), 8
 #: The classifier learns from at most this many documents of either label.
 PER_CLASS = 1500
 
+#: Words and beginnings in fewer texts than this are not told apart.
+LEAST_SEEN, LEAST_ODDS = 4, 2.7
+
 #: A language gets a threshold of its own from this many labelled texts of either label on; else that of all languages holds.
 LEAST_TEXTS = 15
 
@@ -31,7 +34,7 @@ _WORDS = 1 << 16
 class ToxicityModel:
     """A trained classifier; without documents of both labels every score is the same."""
 
-    def __init__(self, sample: pa.Table, epochs: int = 3, rate: float = 0.05, seed: int = 3):
+    def __init__(self, sample: pa.Table, steps: int = 4000, rate: float = 0.05, seed: int = 3):
         rng = np.random.default_rng(seed)
         self.vectors = np.zeros((2 * BUCKETS, SIZE), np.float32)
         self.filters = [rng.normal(0, 0.3, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
@@ -43,18 +46,23 @@ class ToxicityModel:
         words, first = self._buckets(sample["text"].combine_chunks())
         learn, check = np.flatnonzero(np.arange(len(labels)) % 4 > 0), np.arange(0, len(labels), 4)
         texts = {i: words[:, first[i]:first[i + 1]] for i in learn if first[i + 1] > first[i]}
-        seen = np.ones((2, 2 * BUCKETS))
+        seen = np.zeros((2, 2 * BUCKETS))
         for i, text in texts.items():
             seen[labels[i], np.unique(text)] += 1
-        odds = np.log(seen[1] / seen[1].max()) - np.log(seen[0] / seen[0].max())
-        self.vectors = rng.normal(0, 0.05, self.vectors.shape).astype(np.float32)
-        self.vectors[:, 0] = np.where(seen.sum(axis=0) > 4, odds / 4, 0)
+        row = np.where(seen.sum(axis=0) >= LEAST_SEEN, np.arange(2 * BUCKETS), 0)  # all rare words share a vector
+        texts = {i: row[text] for i, text in texts.items()}
+        total = np.maximum(1, np.bincount(labels[learn], minlength=2))
+        odds = np.log((seen[1] + 0.5) / (seen[0] + 0.5) * total[0] / total[1])
+        sure = np.abs(odds) > LEAST_ODDS * np.sqrt(1 / (seen[1] + 0.5) + 1 / (seen[0] + 0.5))
+        self.vectors = rng.normal(0, 0.02, self.vectors.shape).astype(np.float32)
+        self.vectors[:, 0] = np.where(sure, odds / 4, 0)  # a head start for words that tell the labels apart
         self.out = rng.uniform(0.1, 0.5, len(self.out)).astype(np.float32) * np.where(np.arange(len(self.out)) % 4 < 3, 1, -1)
         for f in self.filters:
             f[:, 0, :] += np.where(np.arange(FILTERS) % 4 < 3, 1, -1)
-        for epoch in range(epochs):
-            for i in rng.permutation(list(texts)):
-                self._learn(texts[i], labels[i], rate * (1 - epoch / epochs))
+        order = np.concatenate([rng.permutation(list(texts)) for _ in range(-(-steps // max(1, len(texts))))]) if texts else []
+        for step, i in enumerate(order[:steps]):
+            self._learn(texts[i], labels[i], rate * (1 - step / steps))
+        self.vectors = self.vectors[row]
         if len(set(labels[check].tolist())) < 2:
             check = np.arange(len(labels))
         logits = self._logits(words, first)

@@ -18,19 +18,20 @@ BUCKETS, GRAMS = 1024, (3, 4)
 MAX_LABELLED = 10_000
 
 #: Invented URLs that show the two kinds: advertising, adult, gambling and link-farm pages to block, ordinary pages to allow.
+#: Both kinds use the same top-level domains, languages and page numbers, so that none of these counts.
 LABELLED_URLS = (
-    ("allow", ("https://www.example.org/about", "https://docs.example.org/en/guide/install.html", "http://library.example.edu/catalogue/12",
-               "https://news.example.net/2024/05/city-council", "https://blog.example.org/en/notes/7", "https://en.example.org/wiki/River",
-               "https://m.example.org/de/artikel/55", "http://museum.example.org/exhibits", "https://forum.example.net/thread/881?page=2",
-               "https://school.example.edu/course/history", "https://www.example.org/fr/recettes/12", "https://data.example.gov/tables/9",
-               "https://weather.example.org/es/madrid", "https://code.example.dev/project/readme", "https://shop.example.org/books/304",
-               "https://health.example.gov/en/advice/sleep", "https://www.example.org/en/671", "http://garden.example.net/de/533/")),
+    ("allow", ("https://www.example.org/about", "https://docs.example.net/en/guide/install.html", "http://library.example.org/en/12",
+               "https://news.example.net/2024/05/city-council", "https://blog.example.org/en/341", "https://en.example.net/wiki/River",
+               "https://m.example.org/de/55", "http://museum.example.net/exhibits", "https://forum.example.net/thread/881?page=2",
+               "https://school.example.org/course/history", "https://www.example.net/fr/44", "https://data.example.net/en/9",
+               "https://weather.example.org/es/196", "https://code.example.net/project/readme", "https://shop.example.org/books/304",
+               "https://health.example.net/en/advice/sleep", "https://m.example.net/en/671", "http://garden.example.net/de/533/")),
     ("block", ("http://spam-farm.example.org/en/1", "https://casino-bonus.example.net/win", "http://free-pills.example.org/buy-now",
-               "https://adult-cams.example.net/live", "http://best-loans.example.org/apply?aff=77", "https://spam-links.example.net/en/page/9",
-               "http://click-ads.example.org/track?id=1", "https://xxx-video.example.net/free", "http://poker-slots.example.org/bonus",
-               "https://link-farm.example.net/seo/backlinks", "http://cheap-replica.example.org/watches", "https://hot-deals-spam.example.net/offer",
-               "http://malware-download.example.org/setup.exe", "https://casino-spins.example.org/free-spins", "http://spam-farm.example.net/fr/44",
-               "https://porn-tube.example.org/watch", "http://crypto-doubler.example.net/invest", "https://farm-of-links.example.org/seo/12")),
+               "https://adult-cams.example.net/en/341", "http://best-loans.example.org/apply?aff=77", "https://spam-links.example.net/en/9",
+               "http://click-ads.example.org/track?id=1", "https://m.adult-xxx.example.net/de/55", "http://www.poker-slots.example.org/bonus",
+               "https://link-farm.example.net/seo/backlinks", "http://cheap-replica.example.org/es/196", "https://blog.hot-deals-spam.example.net/offer",
+               "http://malware-download.example.org/setup.exe", "https://casino-spins.example.org/en/671", "http://spam-farm.example.net/fr/44",
+               "https://porn-tube.example.org/watch", "http://crypto-doubler.example.net/de/533/", "https://farm-of-links.example.org/seo/12")),
 )
 
 
