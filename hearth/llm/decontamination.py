@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.text_arrays import hashed_words, row_groups
+from hearth.llm.text_arrays import hashed_words, row_groups, slices
 
 #: A document holds an item if some passage has at least this share of its words unedited.
 SIMILARITY = 0.8
@@ -199,7 +199,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             search = ItemSearch(block[0], pa.array(block[1], pa.string()), similarity)
             for batch in batches:
-                found = list(search.find(batch.column(1)))
+                found, before = [], 0
+                for part in slices(batch.column(1)):
+                    found += [(before + row, *rest) for row, *rest in search.find(part)]
+                    before += len(part)
                 row, item, at, edits = zip(*found, strict=True) if found else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row, pa.int64())), pa.array([search.ids[i] for i in item], item_arrow or kinds[item_type]), pa.array(at, pa.int32()),

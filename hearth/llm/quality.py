@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hearth.llm.labelled import CUT, best_cut, to_score
-from hearth.llm.text_arrays import NOT_SPACE, PIECE_BYTES, hashed_words, utf8_bytes
+from hearth.llm.text_arrays import NOT_SPACE, PIECE_BYTES, hashed_words, slices, utf8_bytes
 
 #: Buckets of words and of each n-gram length, the lengths in bytes, and the size of a vector.
 BUCKETS, GRAMS, SIZE = 1 << 16, (3, 4), 8
@@ -92,6 +92,9 @@ class QualityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The score of every whole text."""
+        return np.concatenate([np.zeros(0), *map(self._scores, slices(texts))])
+
+    def _scores(self, texts: pa.Array) -> np.ndarray:
         data, offsets = utf8_bytes(texts)
         words, first, _ = hashed_words(texts, NOT_SPACE)
         pairs = self.weights[(1 + len(GRAMS)) * BUCKETS:][_bucket(words[1:] ^ words[:-1])]

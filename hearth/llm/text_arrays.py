@@ -102,3 +102,9 @@ def row_groups(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         yield row, end
         row = end
+
+
+def slices(texts: pa.Array, size: int = 4 * PIECE_BYTES) -> Iterator[pa.Array]:
+    """The texts in parts of about ``size`` bytes, whole texts each."""
+    for lo, hi in row_groups(utf8_bytes(texts)[1], size):
+        yield texts.slice(lo, hi - lo)

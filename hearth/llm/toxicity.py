@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm.labelled import CUT, best_cut, to_score
-from hearth.llm.text_arrays import hashed_words
+from hearth.llm.text_arrays import hashed_words, slices
 
 #: Buckets of words and of word beginnings, their length in bytes, the size of a vector, filter widths, filters of each width.
 BUCKETS, PREFIX, SIZE, WIDTHS, FILTERS = 1 << 16, 5, 8, (1, 2, 3), 8
@@ -127,7 +127,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The score of every whole text."""
-        return to_score(self._logits(*self._buckets(texts)), self.cut)
+        return to_score(np.concatenate([np.zeros(0), *(self._logits(*self._buckets(part)) for part in slices(texts))]), self.cut)
 
 
 def flag_toxic(scored: DataFrame, model: ToxicityModel, lang_col: str = "lang", score_col: str = "score") -> DataFrame:
