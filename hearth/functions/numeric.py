@@ -18,10 +18,6 @@ from hearth.functions.regions import strip_space
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
-def nan_to_null(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
-
-
 def is_plain_decimal(text: Column) -> Column:
     """True when the text, stripped, is a plain decimal number; false for null."""
     return F.coalesce(strip_space(text).rlike(PLAIN_DECIMAL), F.lit(False))

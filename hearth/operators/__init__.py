@@ -5,11 +5,11 @@ from hearth.operators.dedup import dominant_mapping, keep_first, latest_per_peri
 from hearth.operators.grid import complete_grid, grid_cells, missing_cells
 from hearth.operators.growth import row_lag_growth
 from hearth.operators.impute import carry_attributes, group_means, impute_hierarchical
-from hearth.operators.joins import bounded_broadcast, broadcast_lookup, join_dimension, restrict_to
+from hearth.operators.joins import broadcast_lookup
 from hearth.operators.ranking import share_of_total, top_k_per_group
 
 __all__ = [
-    "asof_nearest", "bounded_broadcast", "broadcast_lookup", "carry_attributes", "complete_grid", "dominant_mapping", "grid_cells",
-    "group_means", "impute_hierarchical", "join_dimension", "keep_first", "latest_per_period",
-    "missing_cells", "restrict_to", "row_lag_growth", "share_of_total", "top_k_per_group",
+    "asof_nearest", "broadcast_lookup", "carry_attributes", "complete_grid", "dominant_mapping", "grid_cells",
+    "group_means", "impute_hierarchical", "keep_first", "latest_per_period",
+    "missing_cells", "row_lag_growth", "share_of_total", "top_k_per_group",
 ]

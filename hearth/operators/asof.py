@@ -60,12 +60,14 @@ def asof_nearest(
     values: Sequence[str],
     by: Sequence[str] = (),
     left_time: Column | None = None,
+    left_times: DataFrame | None = None,
 ) -> DataFrame:
     """Left rows with ``values`` of the nearest right row (see module docstring).
 
     ``right`` must hold at most one row per (``by``, ``on``).  ``left_time`` overrides
     the left side's time (for example to give null dates a default); it must have the
-    type of ``right[on]``.
+    type of ``right[on]``.  Without ``by``, ``left_times`` may give the distinct times of the left
+    side as its one column, so that a costly left side is not computed twice to find them.
     """
     by = list(by)
     iv = _intervals(right, by, on, values).drop(on)
@@ -79,7 +81,7 @@ def asof_nearest(
         out = probe.join(iv, on=cond, how="left")
         return out.drop("_asof_t", "_lo2", "_hi2", *[f"_r_{k}" for k in by])
 
-    times = probe.select("_asof_t").where(F.col("_asof_t").isNotNull()).distinct()
+    times = (probe.select("_asof_t") if left_times is None else left_times.toDF("_asof_t")).where(F.col("_asof_t").isNotNull()).distinct()
     tt2 = _ordinal(times, "_asof_t") * 2
     resolved = times.join(broadcast_lookup(iv), _in_interval(tt2, iv["_lo2"], iv["_hi2"]), "inner").drop("_lo2", "_hi2")
     return probe.join(resolved, on="_asof_t", how="left").drop("_asof_t")

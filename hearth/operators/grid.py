@@ -7,25 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.operators.joins import bounded_broadcast
+from hearth.operators.joins import broadcast_lookup
 
 
 def grid_cells(df: DataFrame, small_dims: Sequence[str], large_dim: str) -> DataFrame:
     """Every combination of the distinct non-null values of the grid dimensions.
 
     No member is invented: a date observed for one ZIP enters the grid for all.  The
-    small dimensions (dates, bounded by the calendar, and indicators, bounded by the
-    requested list) are crossed with each other and broadcast behind a size check;
-    the large dimension (ZIPs) stays distributed, so each task emits the full set of
-    cells of its own ZIPs and nothing is gathered in one place.  The output is the
-    grid itself, so its size is the product by definition.
+    small dimensions are bounded, dates by the calendar and indicators by the requested
+    list, and are broadcast one after the other.  The large dimension (ZIPs) is dealt over all
+    shuffle partitions first: its distinct members are few bytes, which adaptive
+    execution would merge into one task that then emits every cell.  (They are dealt by a hash:
+    dealt by the column itself they would count as dealt already, by the aggregation.)
     """
-    small = None
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = df.select(large_dim).where(F.col(large_dim).isNotNull()).distinct().repartition(parts, F.xxhash64(large_dim))
     for d in small_dims:
-        members = df.select(d).where(F.col(d).isNotNull()).distinct()
-        small = members if small is None else small.crossJoin(members)
-    large = df.select(large_dim).where(F.col(large_dim).isNotNull()).distinct()
-    cells = large.crossJoin(bounded_broadcast(small))
+        cells = cells.crossJoin(broadcast_lookup(df.select(d).where(F.col(d).isNotNull()).distinct()))
     return cells.select(*small_dims, large_dim)
 
 

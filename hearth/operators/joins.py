@@ -1,53 +1,21 @@
-"""Join helpers: when a side is shipped whole to every task, and how its size is checked.
-
-Three cases, by what bounds the small side:
+"""Join helpers: when a side is shipped whole to every task.
 
 * **Lookups bounded by a fixed domain** - states, census divisions, counties, metro
-  areas, survey vintages, months of an index series, catalogue indicators.  Their
+  areas, survey vintages, months of an index series, catalogue indicators, calendar dates.  Their
   row count cannot grow with the data, so :func:`broadcast_lookup` broadcasts them.
 * **Dimensions derived from the data** - one row per ZIP or per region.  They are
-  usually small but grow with coverage, so :func:`join_dimension` leaves the choice
-  to adaptive query execution: Spark measures the dimension's actual size at run
-  time and broadcasts it when it is under
+  usually small but grow with coverage, so they are joined without a hint: adaptive query
+  execution measures them at run time and broadcasts them when they are under
   ``spark.sql.adaptive.autoBroadcastJoinThreshold``; beyond that the join stays a
-  shuffle (sort-merge) join, with skewed partitions split by AQE.
-* **Products whose size is known only at run time** (the grid's date x indicator
-  members) - :func:`bounded_broadcast` counts at most ``max_rows + 1`` rows first and
-  broadcasts only under the bound.
+  shuffle (sort-merge) join, with skewed partitions split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest side, in rows, broadcast after an explicit count.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def broadcast_lookup(lookup: DataFrame) -> DataFrame:
     """Mark a lookup whose row count is bounded by a fixed domain for broadcast."""
     return F.broadcast(lookup)
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check counts at most ``max_rows + 1`` rows; beyond the bound the join falls
-    back to a shuffle join.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
-    """Join a fact table to a data-derived dimension; AQE picks broadcast or shuffle from
-    the dimension's measured size."""
-    return fact.join(dim, on=on, how=how)
-
-
-def restrict_to(df: DataFrame, keys: DataFrame, on: Sequence[str] | str) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``keys`` (a semi-join; nulls never match)."""
-    return df.join(keys, on=on, how="left_semi")

@@ -40,24 +40,24 @@ REASON_UNKNOWN_INDICATOR = "unknown indicator"
 REASON_UNKNOWN_REGION = "unknown region"
 
 
-def _flag_known(df: DataFrame, ids: DataFrame, key: str, flag: str, bounded: bool = False) -> DataFrame:
-    """Add ``flag``: whether ``key`` occurs in ``ids``.  ``bounded`` marks a catalogue of
-    fixed size, which is broadcast; otherwise AQE chooses the join from measured sizes."""
-    known = ids.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    known = broadcast_lookup(known) if bounded else known
-    return df.join(known, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
-def validate_history(history: DataFrame, indicators: DataFrame, regions: DataFrame) -> DataFrame:
-    """Every history row with ``reason``: null when valid, else the first failed rule."""
-    checked = _flag_known(
-        _flag_known(history, indicators, "indicator_id", "_ind_ok", bounded=True), regions, "region_id", "_reg_ok"
-    )
+def unknown_regions(history: DataFrame, regions: DataFrame) -> DataFrame:
+    """The export's region ids that the catalogue lacks, each once."""
+    return history.select("region_id").distinct().join(regions.select("region_id"), "region_id", "left_anti")
+
+
+def validate_history(history: DataFrame, indicators: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Every history row with ``reason``: null when valid, else the first failed rule.
+
+    ``unknown`` lists the region ids that are not catalogued (:func:`unknown_regions`): a short list
+    where the catalogue is long, so the export need not be shuffled by region to be checked.
+    """
+    known = indicators.select("indicator_id").distinct().withColumn("_known", F.lit(True))
+    checked = history.join(broadcast_lookup(known), "indicator_id", "left").join(unknown.withColumn("_unknown", F.lit(True)), "region_id", "left")
     reason = (
         F.when(F.col("date").isNull(), F.lit(REASON_NULL_DATE))
         .when(F.col("value").isNull() | F.isnan("value"), F.lit(REASON_MISSING_VALUE))
-        .when(~F.col("_ind_ok"), F.lit(REASON_UNKNOWN_INDICATOR))
-        .when(~F.col("_reg_ok"), F.lit(REASON_UNKNOWN_REGION))
+        .when(F.col("_known").isNull(), F.lit(REASON_UNKNOWN_INDICATOR))
+        .when(F.col("_unknown") | F.col("region_id").isNull(), F.lit(REASON_UNKNOWN_REGION))
     )
     return checked.select("indicator_id", "region_id", "date", "value", reason.alias("reason"))
 
@@ -125,26 +125,19 @@ def indicator_coverage(history: DataFrame, regions: DataFrame, indicators: DataF
         F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
     )
     catalogue = indicators.select("indicator_id", strip_space(F.col("indicator")).alias("indicator"))
-    unseen = catalogue.join(observed.select("indicator_id").distinct(), "indicator_id", "left_anti").select(
-        "indicator_id", F.lit(None).cast("string").alias("region_type"), F.lit(0).cast("long").alias("regions"),
-        F.lit(0).cast("long").alias("rows"), F.lit(None).cast("date").alias("first_date"),
-        F.lit(None).cast("date").alias("last_date"),
-    )
-    return (
-        observed.unionByName(unseen)
-        .join(broadcast_lookup(catalogue), "indicator_id", "left")
-        .select("indicator_id", "region_type", "indicator", F.col("regions").cast("long"),
-                F.col("rows").cast("long"), "first_date", "last_date")
-    )
+    return observed.join(catalogue, "indicator_id", "full").select(
+        "indicator_id", "region_type", "indicator", F.coalesce("regions", F.lit(0)).cast("long").alias("regions"),
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "first_date", "last_date")
 
 
 def history_quality_report(history: DataFrame, regions: DataFrame, indicators: DataFrame) -> DataFrame:
     """Per indicator: rows, exact repeats, conflicting revisions, missing values and dates,
     unknown regions, and whether the indicator is catalogued.
 
-    One scan and three aggregation levels, each smaller than the last: distinct rows
+    One scan and four aggregation levels, each smaller than the last: distinct rows
     with their multiplicity (NaN grouped with NaN), then per (indicator, region, date)
-    with its number of distinct non-missing values, then per indicator.  Repeated rows
+    with its number of distinct non-missing values, then per (indicator, region), which is
+    joined with the catalogue, then per indicator.  Repeated rows
     and daily-reporting regions are combined on the map side before each shuffle.
     """
     missing = F.col("value").isNull() | F.isnan("value")
@@ -155,14 +148,18 @@ def history_quality_report(history: DataFrame, regions: DataFrame, indicators: D
         F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("null_values"),
         F.sum(F.when(~missing, 1).otherwise(0)).alias("values"),
     )
-    flagged = _flag_known(per_key, regions, "region_id", "_reg_ok")
-    base = flagged.groupBy("indicator_id").agg(
+    counts = ("rows", "exact_repeats", "conflicting_keys", "null_values", "null_dates")
+    per_region = per_key.groupBy("indicator_id", "region_id").agg(
         F.sum("rows").alias("rows"),
         (F.sum("rows") - F.sum("distinct_rows")).alias("exact_repeats"),
         F.sum(F.when(F.col("date").isNotNull() & (F.col("values") >= 2), 1).otherwise(0)).alias("conflicting_keys"),
         F.sum("null_values").alias("null_values"),
         F.sum(F.when(F.col("date").isNull(), F.col("rows")).otherwise(0)).alias("null_dates"),
-        F.sum(F.when(~F.col("_reg_ok"), F.col("rows")).otherwise(0)).alias("unknown_region_rows"),
+    )
+    known = regions.select("region_id").distinct().withColumn("_known", F.lit(True))
+    base = per_region.join(known, "region_id", "left").groupBy("indicator_id").agg(
+        *[F.sum(c).alias(c) for c in counts],
+        F.sum(F.when(F.col("_known").isNull(), F.col("rows")).otherwise(0)).alias("unknown_region_rows"),
     )
     catalogued = indicators.select("indicator_id").distinct().withColumn("in_catalog", F.lit(True))
     return base.join(broadcast_lookup(catalogued), "indicator_id", "left").select(
@@ -190,8 +187,8 @@ def weekly_series_monthly(history: DataFrame, indicators: DataFrame) -> DataFram
     """Month-end view of the weekly series (catalogue description mentions "weekly")
     with month and year changes, counting rows."""
     weekly = indicators.where(F.lower("indicator").contains("weekly")).select("indicator_id").distinct()
-    rows = history.join(broadcast_lookup(weekly), "indicator_id", "left_semi")
-    thinned = month_end_values(rows)
+    ids = [r[0] for r in weekly.collect()]  # a few of a fixed catalogue; as values they reach the scan
+    thinned = month_end_values(history.where(F.col("indicator_id").isin(ids)))
     return row_lag_growth(
         thinned, SERIES_KEYS, [F.col("date")], "value", {"mom_change": 1, "yoy_change": 12}
     ).select("indicator_id", "region_id", "date", "value", "mom_change", "yoy_change")
@@ -200,5 +197,5 @@ def weekly_series_monthly(history: DataFrame, indicators: DataFrame) -> DataFram
 __all__ = [
     "DEFAULT_END", "DEFAULT_INDICATORS", "DEFAULT_START", "history_quality_report",
     "indicator_coverage", "month_end_values", "monthly_panel", "price_to_rent_ratio", "region_panel",
-    "validate_history", "weekly_series_monthly",
+    "unknown_regions", "validate_history", "weekly_series_monthly",
 ]

@@ -10,49 +10,25 @@ rebuilds it otherwise.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.plans import history as hist
 from hearth.plans import warehouse as wh
-from hearth.plans.stages import HousingStages
-from hearth.session import output_root, state_root
-from hearth.sources.sinks import VersionedTable, clustered_by_day, publish_view
-from hearth.sources.tables import SourceTables, table_path
+from hearth.plans.stages import HousingStages, Scope, input_fingerprint
+from hearth.session import dataset_tag, output_root
+from hearth.sources.sinks import VersionedTable, clustered_by_day, publish_table, publish_view
+from hearth.sources.tables import SourceTables
 
-#: Source tables the valuation reads.
-VALUATION_INPUTS = (
-    "value_history", "region_catalog", "zip_crosswalk", "cbsa_counties", "county_codes", "ruca_codes",
-    "metro_map", "acs_vacancy", "acs_tenure", "price_index", "state_divisions",
-)
-REFRESH_STAGES = ("valuation_fact", "warehouse_load", "core_mart")
+def _table(spark: SparkSession, root: str, name: str, scope: Scope | None = None) -> VersionedTable:
+    """A published table; a scope other than the default has tables of its own."""
+    return VersionedTable(spark, output_root(spark, root, "-".join(filter(None, [name, (scope or Scope()).tag]))))
 
 
-def input_fingerprint(spark: SparkSession, root: str, names: Sequence[str] = VALUATION_INPUTS) -> str:
-    """Fingerprint of the input files (path, size, modification time), never their content.
-
-    The listing runs as a Spark job over file metadata only: the binary file source
-    does not read file bodies unless their content column is selected.
-    """
-    paths = [table_path(root, n) for n in names]
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-        .select("path", "modificationTime", "length")
-    )
-    row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("h")).first()
-    return f"{row['n']}-{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
-
-
-def _table(spark: SparkSession, root: str, name: str) -> VersionedTable:
-    return VersionedTable(spark, output_root(spark, root, name))
-
-
-def _current_for(table: VersionedTable, fingerprint: str) -> str | None:
-    entry = table.latest()
-    return entry["path"] if entry is not None and entry.get("note") == fingerprint else None
+def relation_name(root: str, relation: str, scope: Scope | None = None) -> str:
+    """The catalogue name of a dataset's ``warehouse``, ``partitioned``, ``staging`` or ``mart`` relation."""
+    return "_".join(filter(None, ["housing", dataset_tag(root), (scope or Scope()).tag, relation]))
 
 
 # history ingest -----------------------------------------------------------------
@@ -67,10 +43,13 @@ def ingest_history(spark: SparkSession, root: str) -> DataFrame:
     second column-pruned scan is cheap to repeat.
     """
     src = SourceTables(spark, root)
-    flagged = hist.validate_history(src.value_history, src.indicator_catalog, src.region_catalog)
+    stamp = str(int(time.time() * 1000))
+    # Written first, so that its true size decides how it is joined.
+    unknown = spark.read.parquet(_table(spark, root, "history_unknown_regions").replace(
+        hist.unknown_regions(src.value_history, src.region_catalog), note=stamp))
+    flagged = hist.validate_history(src.value_history, src.indicator_catalog, unknown)
     valid = flagged.where(F.col("reason").isNull()).drop("reason").distinct()
     quarantined = flagged.where(F.col("reason").isNotNull())
-    stamp = str(int(time.time() * 1000))
     valid_path = _table(spark, root, "history_validated").replace(valid, note=stamp)
     _table(spark, root, "history_quarantine").replace(quarantined, note=stamp)
     return spark.read.parquet(valid_path)
@@ -81,66 +60,65 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 # fact, warehouse, staging, mart ---------------------------------------------------
-def publish_fact(spark: SparkSession, root: str, fingerprint: str | None = None) -> str:
+def publish_fact(spark: SparkSession, root: str, fingerprint: str | None = None, scope: Scope | None = None) -> str:
     """Compute the valuation fact table and publish it as a new version; return its path."""
-    fingerprint = fingerprint or input_fingerprint(spark, root)
-    stages = HousingStages(spark, root)
-    return _table(spark, root, "fact").replace(stages.fact, note=fingerprint)
+    fingerprint = fingerprint or input_fingerprint(spark, root, scope=scope)
+    return _table(spark, root, "fact", scope).replace(HousingStages(spark, root, scope=scope).fact, note=fingerprint)
 
 
-def fact_path(spark: SparkSession, root: str, fingerprint: str) -> str:
+def fact_path(spark: SparkSession, root: str, fingerprint: str, scope: Scope | None = None) -> str:
     """The committed fact version for these inputs, building it when there is none."""
-    return _current_for(_table(spark, root, "fact"), fingerprint) or publish_fact(spark, root, fingerprint)
+    return _table(spark, root, "fact", scope).current_for(fingerprint) or publish_fact(spark, root, fingerprint, scope)
 
 
-def load_warehouse(spark: SparkSession, root: str, fact_version: str, fingerprint: str) -> tuple[str, str]:
+def load_warehouse(spark: SparkSession, root: str, fact_version: str, fingerprint: str, scope: Scope | None = None) -> tuple[str, str]:
     """Fully replace the warehouse table from a fact version, and its day-partitioned copy.
 
     Column names are made warehouse-safe first; a collision raises before anything is
-    written.  Returns the paths of the new warehouse and partitioned versions.
+    written.  Both are then found in the catalogue under their names.  Returns the paths of the new warehouse and
+    partitioned versions.
     """
     rows = wh.warehouse_rows(spark.read.parquet(fact_version))
-    table_version = _table(spark, root, "warehouse").replace(rows, note=fingerprint)
-    published = spark.read.parquet(table_version)
+    table_version = _table(spark, root, "warehouse", scope).replace(rows, note=fingerprint)
+    published = publish_table(spark, relation_name(root, "warehouse", scope), table_version)
 
     def write_copy(path: str) -> None:
         (clustered_by_day(published, "date", "zip_code").write.mode("overwrite")
          .option("compression", "gzip").partitionBy("date").parquet(path))
 
-    copy_version = _table(spark, root, "warehouse_by_day").publish(write_copy, note=fingerprint)
+    copy_version = _table(spark, root, "warehouse_by_day", scope).publish(write_copy, note=fingerprint)
+    publish_table(spark, relation_name(root, "partitioned", scope), copy_version)
     return table_version, copy_version
 
 
-def published_copy(spark: SparkSession, root: str, fingerprint: str) -> str:
+def published_copy(spark: SparkSession, root: str, fingerprint: str, scope: Scope | None = None) -> str:
     """The committed partitioned warehouse copy for these inputs, loading it when needed."""
-    current = _current_for(_table(spark, root, "warehouse_by_day"), fingerprint)
-    if current:
-        return current
-    return load_warehouse(spark, root, fact_path(spark, root, fingerprint), fingerprint)[1]
+    whole, copy = (_table(spark, root, name, scope).current_for(fingerprint) for name in ("warehouse", "warehouse_by_day"))
+    return copy if whole and copy else load_warehouse(spark, root, fact_path(spark, root, fingerprint, scope), fingerprint, scope)[1]
 
 
-def read_partitioned_copy(spark: SparkSession, path: str) -> DataFrame:
-    """Read the day-partitioned copy, with the date partition typed as a date."""
-    return spark.read.parquet(path).withColumn("date", F.col("date").cast("date"))
+def staging_view(spark: SparkSession, root: str, fingerprint: str | None = None, scope: Scope | None = None) -> DataFrame:
+    """Publish the staging view over the partitioned warehouse copy and return it.
 
-
-def staging_view(spark: SparkSession, root: str, fingerprint: str | None = None) -> DataFrame:
-    """Publish the staging view over the partitioned warehouse copy and return it."""
-    fingerprint = fingerprint or input_fingerprint(spark, root)
-    copy = read_partitioned_copy(spark, published_copy(spark, root, fingerprint))
-    return publish_view(wh.staging(copy), wh.STAGING_VIEW)
+    The view lasts in the catalogue under a name of its own for each dataset, and other sessions read it by that name.
+    """
+    fingerprint = fingerprint or input_fingerprint(spark, root, scope=scope)
+    copy = published_copy(spark, root, fingerprint, scope)
+    return publish_view(spark, relation_name(root, "staging", scope), wh.staging_query(f"parquet.`{copy}`"))
 
 
-def build_core_mart(spark: SparkSession, root: str, legacy_numerator: bool = False,
-                    fingerprint: str | None = None) -> str:
+def build_core_mart(spark: SparkSession, root: str, legacy_numerator: bool = False, fingerprint: str | None = None,
+                    scope: Scope | None = None) -> str:
     """Build the core mart over the published staging view and materialise it as a table,
     written in date and ZIP order.  Returns the committed version's path."""
-    fingerprint = fingerprint or input_fingerprint(spark, root)
-    staged = staging_view(spark, root, fingerprint)
+    fingerprint = fingerprint or input_fingerprint(spark, root, scope=scope)
+    staged = staging_view(spark, root, fingerprint, scope)
     growth = wh.aggregate_growth(wh.zip_month_wealth(staged), legacy_numerator=legacy_numerator)
     mart = wh.core_mart(staged, SourceTables(spark, root).state_divisions, growth).orderBy("date", "zip_code")
     name = "core_mart_legacy" if legacy_numerator else "core_mart"
-    return _table(spark, root, name).replace(mart, note=fingerprint)
+    path = _table(spark, root, name, scope).replace(mart, note=fingerprint)
+    publish_table(spark, relation_name(root, "mart_legacy" if legacy_numerator else "mart", scope), path)
+    return path
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
@@ -148,56 +126,49 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).orderBy("date", "zip_code")
 
 
-# restartable monthly refresh ------------------------------------------------------
-class RefreshLog:
-    """Append-only record of finished refresh stages, keyed by input fingerprint."""
-
-    SCHEMA = "fingerprint string, stage string, path string, finished_ms long"
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.path = f"{state_root(spark, root, 'refresh')}/stages"
-
-    def finished(self, fingerprint: str) -> dict[str, str]:
-        try:
-            rows = self.spark.read.schema(self.SCHEMA).json(self.path).where(F.col("fingerprint") == fingerprint)
-            latest = rows.groupBy("stage").agg(F.max_by("path", "finished_ms").alias("path")).collect()
-        except AnalysisException:
-            return {}
-        return {r["stage"]: r["path"] for r in latest}
-
-    def record(self, fingerprint: str, stage: str, path: str) -> None:
-        entry = self.spark.createDataFrame([(fingerprint, stage, path, int(time.time() * 1000))], self.SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self.path)
+def published_relations(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
+    """Refreshes all tables, then reads the four relations by name from a new session: rows, columns, dates and total value of each."""
+    monthly_refresh(spark, root, scope=scope)
+    other, out = spark.newSession(), None
+    for relation in ("warehouse", "partitioned", "staging", "mart"):
+        rows = other.table(relation_name(root, relation, scope))
+        total = "AVM_Tot" if relation in ("warehouse", "partitioned") else "agg_AVM_tot"
+        row = rows.agg(
+            F.count("*").alias("row_count"), F.lit(len(rows.columns)).alias("column_count"), F.min(F.col("date").cast("date")).alias("first_date"),
+            F.max(F.col("date").cast("date")).alias("last_date"), F.sum(total).alias("wealth_total")).select(
+            F.lit(relation).alias("relation"), F.lit("view" if relation == "staging" else "table").alias("kind"), "*")
+        out = row if out is None else out.union(row)
+    return out
 
 
+# restartable monthly refresh ------------------------------------------------------
 class RefreshStopped(RuntimeError):
-    """Raised when a refresh is asked to stop after a given stage (used to rehearse restarts)."""
+    """Raised when a refresh is asked to stop after a given table (used to rehearse restarts)."""
 
 
-def monthly_refresh(spark: SparkSession, root: str, stop_after: str | None = None) -> DataFrame:
-    """Run fact, warehouse load and mart in order, skipping stages already finished for
-    the same inputs; return the mart.
+def monthly_refresh(spark: SparkSession, root: str, stop_after: str | None = None, scope: Scope | None = None) -> DataFrame:
+    """Build fact, warehouse and mart in order and return the mart.
 
-    Every stage publishes a complete new version before it is recorded as finished, so
-    a stop at any point leaves each table at its previous complete state and a restart
-    resumes at the first unfinished stage without duplicate or partial rows.
+    A table is left as it is only if its newest version was made from the same inputs, scope and
+    plan; the tables' own commits are the record of what is finished.  A stop at any point
+    leaves each table at its previous complete version, and a restart goes on with the first outdated one.
     """
-    fingerprint = input_fingerprint(spark, root)
-    log = RefreshLog(spark, root)
-    done = log.finished(fingerprint)
-
-    def run(stage: str, build) -> str:
-        if stage in done:
-            return done[stage]
-        path = build()
-        log.record(fingerprint, stage, path)
-        done[stage] = path
-        if stop_after == stage:
-            raise RefreshStopped(stage)
-        return path
-
-    fact_version = run("valuation_fact", lambda: publish_fact(spark, root, fingerprint))
-    run("warehouse_load", lambda: load_warehouse(spark, root, fact_version, fingerprint)[1])
-    mart_version = run("core_mart", lambda: build_core_mart(spark, root, False, fingerprint))
-    return read_mart(spark, mart_version)
+    fingerprint = input_fingerprint(spark, root, scope=scope)
+
+    def done(table: str) -> None:
+        if stop_after == table:
+            raise RefreshStopped(table)
+
+    fact_path(spark, root, fingerprint, scope)
+    done("fact")
+    copy = published_copy(spark, root, fingerprint, scope)
+    publish_table(spark, relation_name(root, "warehouse", scope), _table(spark, root, "warehouse", scope).current_path())
+    publish_table(spark, relation_name(root, "partitioned", scope), copy)
+    done("warehouse_by_day")
+    mart = _table(spark, root, "core_mart", scope).current_for(fingerprint)
+    if mart is None:
+        mart = build_core_mart(spark, root, False, fingerprint, scope)
+    else:
+        staging_view(spark, root, fingerprint, scope)
+        publish_table(spark, relation_name(root, "mart", scope), mart)
+    return read_mart(spark, mart)

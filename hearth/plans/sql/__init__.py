@@ -17,6 +17,7 @@ from importlib import resources
 #: published tables' rows without their surrogate row id (a Spark hash no SQL states).
 HELPER_STAGES = frozenset({
     "metro_matches", "panel_month_end", "staging_rows", "core_mart_rows", "core_mart_legacy_rows",
+    "national_months", "stock_cells",
 })
 
 

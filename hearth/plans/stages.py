@@ -11,8 +11,9 @@ history is scanned and thinned once, and later reads prune columns.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import hashlib
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,39 +25,69 @@ from hearth.plans import reports as rep
 from hearth.plans import survey as sv
 from hearth.plans import valuation as val
 from hearth.plans import warehouse as wh
-from hearth.session import checkpoint_root, dataset_tag
-from hearth.sources.tables import SourceTables
+from hearth.session import state_root
+from hearth.sources.sinks import VersionedTable
+from hearth.sources.tables import SourceTables, table_path
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+#: Part of what published tables are recognised by; raise it when a change alters their rows.
+PLAN_VERSION = 2
 
-    Each call takes a fresh folder, so a result still being read elsewhere is never
-    overwritten.  The folder lives on the cluster's shared checkpoint storage, so it
-    survives the loss of any executor.
+#: Source tables the valuation reads.
+VALUATION_INPUTS = (
+    "value_history", "region_catalog", "zip_crosswalk", "cbsa_counties", "county_codes", "ruca_codes",
+    "metro_map", "acs_vacancy", "acs_tenure", "price_index", "state_divisions",
+)
+
+
+@dataclass(frozen=True)
+class Scope:
+    """What a valuation covers: series, inclusive date range (None: open) and survey vintages (None: all)."""
+
+    indicators: tuple[str, ...] = hist.DEFAULT_INDICATORS
+    start: dt.date | None = hist.DEFAULT_START
+    end: dt.date | None = hist.DEFAULT_END
+    vintages: tuple[int, ...] | None = sv.DEFAULT_VINTAGES
+
+    @property
+    def tag(self) -> str:
+        """Short name of a scope; empty for the default one."""
+        return "" if self == Scope() else hashlib.sha1(repr(self).encode()).hexdigest()[:10]
+
+
+def input_fingerprint(spark: SparkSession, root: str, names: Sequence[str] = VALUATION_INPUTS, scope: Scope | None = None) -> str:
+    """Fingerprint of the input files (path, size, modification time), the scope and the plan version.
+
+    The listing runs as a Spark job over file metadata only: the binary file source
+    does not read file bodies unless their content column is selected.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/hearth-stages/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    paths = [table_path(root, n) for n in names]
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        .select("path", "modificationTime", "length")
+    )
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("h")).first()
+    return "-".join(filter(None, [f"p{PLAN_VERSION}", (scope or Scope()).tag, str(row["n"]), f"{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}"]))
 
 
 class HousingStages:
     """Every stage of the valuation and its reports over one dataset folder."""
 
-    def __init__(self, spark: SparkSession, root: str, materialize_panel: bool = True,
-                 indicators: Sequence[str] = hist.DEFAULT_INDICATORS, start: dt.date | None = hist.DEFAULT_START,
-                 end: dt.date | None = hist.DEFAULT_END, vintages: Sequence[int] | None = sv.DEFAULT_VINTAGES):
-        """``indicators``, ``start`` and ``end`` choose the valued series and date range;
-        ``vintages`` the survey vintages matched to the panel (None keeps all)."""
+    def __init__(self, spark: SparkSession, root: str, materialize_panel: bool = True, scope: Scope | None = None):
         self.spark = spark
         self.src = SourceTables(spark, root)
         self.root = self.src.root
-        self.tag = dataset_tag(self.root)
         self._materialize_panel = materialize_panel
-        self.indicators = tuple(indicators)
-        self.start, self.end = start, end
-        self.vintages = None if vintages is None else tuple(vintages)
+        self.scope = scope or Scope()
+
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written once under the checkpoint folder, on shared storage that survives lost executors.
+
+        A copy made from the same inputs for the same scope is read again instead of being written anew.
+        """
+        table = VersionedTable(self.spark, state_root(self.spark, self.root, "-".join(filter(None, [name, self.scope.tag]))))
+        version = input_fingerprint(self.spark, self.root, scope=self.scope)
+        return self.spark.read.parquet(table.current_for(version) or table.replace(df, note=version))
 
     # geography -----------------------------------------------------------------
     @cached_property
@@ -112,7 +143,7 @@ class HousingStages:
 
     @cached_property
     def monthly_panel(self) -> DataFrame:
-        return hist.monthly_panel(self.src.value_history, self.geography, self.indicators, self.start, self.end)
+        return hist.monthly_panel(self.src.value_history, self.geography, self.scope.indicators, self.scope.start, self.scope.end)
 
     @cached_property
     def region_panel(self) -> DataFrame:
@@ -130,10 +161,10 @@ class HousingStages:
     @cached_property
     def attached_panel(self) -> DataFrame:
         units = self.own_use_units
-        if self.vintages is not None:
-            units = units.where(F.col("vintage").isin(*self.vintages))
+        if self.scope.vintages is not None:
+            units = units.where(F.col("vintage").isin(*self.scope.vintages))
         panel = sv.attach_units_nearest(self.monthly_panel, units)
-        return materialize(panel, f"attached-panel-{self.tag}") if self._materialize_panel else panel
+        return self._stored(panel, "attached_panel") if self._materialize_panel else panel
 
     @cached_property
     def attach_units_last_vintage(self) -> DataFrame:
@@ -142,6 +173,13 @@ class HousingStages:
         ).select(self.zip_dominant_county["zip"].alias("zip_code"), self.zip_dominant_county["state"], "county")
         return sv.attach_units_last_vintage(self.monthly_panel, self.own_use_units, area_geo, level="county")
 
+    @cached_property
+    def attach_units_state(self) -> DataFrame:
+        latest = max(self.scope.vintages or sv.DEFAULT_VINTAGES)
+        by_state = sv.units_by_state_vintage(self.own_use_units, self.zip_dominant_county).where(F.col("vintage") == latest)
+        return self.monthly_panel.join(F.broadcast(by_state.select("state", "units_sf", "units_mf")), "state", "left").select(
+            *self.monthly_panel.columns, "units_sf", "units_mf")
+
     # valuation -----------------------------------------------------------------
     @cached_property
     def imputed(self) -> DataFrame:
@@ -161,7 +199,8 @@ class HousingStages:
 
     @cached_property
     def deflated(self) -> DataFrame:
-        return val.deflate(self.with_division, self.price_series)
+        dates = self.attached_panel.select("date").distinct()  # imputation and growth add none
+        return val.deflate(self.with_division, self.price_series, dates)
 
     @cached_property
     def stock(self) -> DataFrame:

@@ -103,10 +103,11 @@ def price_index_series(price_index: DataFrame) -> DataFrame:
     ).where(F.col("date").isNotNull())
 
 
-def deflate(df: DataFrame, series: DataFrame) -> DataFrame:
+def deflate(df: DataFrame, series: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Attach the nearest index date's index (no key; ties to the earlier date) and the
-    value in constant dollars: ``value / (index / 100)``."""
-    matched = asof_nearest(df, series.select("date", "index").distinct(), on="date", values=["index"])
+    value in constant dollars: ``value / (index / 100)``.  ``dates`` may give the dates of
+    ``df``, one column, where they are cheaper to find elsewhere."""
+    matched = asof_nearest(df, series.select("date", "index").distinct(), on="date", values=["index"], left_times=dates)
     cdi = F.col("index") / F.lit(100.0)
     return (
         matched.withColumn("chained_dollar_index", cdi)

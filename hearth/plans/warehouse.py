@@ -10,9 +10,6 @@ from hearth.functions.regions import strip_space
 from hearth.operators.growth import row_lag_growth
 from hearth.operators.joins import broadcast_lookup
 
-#: Staging view name of the published table.
-STAGING_VIEW = "staging_housing_value"
-
 #: Staging columns in order: (published column, staging name).
 STAGING_COLUMNS = [
     ("index", "index"), ("date", "date"), ("indicator_id", "indicator_id"), ("zip_code", "zip_code"),
@@ -37,15 +34,18 @@ def warehouse_rows(fact: DataFrame) -> DataFrame:
     return sanitize_columns(fact)
 
 
+def _staging_columns() -> list[str]:
+    return [f"{f'cast(`{src}` as timestamp_ntz)' if src == 'date' else f'`{src}`'} as `{dst}`" for src, dst in STAGING_COLUMNS]
+
+
 def staging(published: DataFrame) -> DataFrame:
     """The 25 staging columns with analyst names; the date as a timestamp without zone."""
-    cols = []
-    for src, dst in STAGING_COLUMNS:
-        c = F.col(src)
-        if src == "date":
-            c = c.cast("timestamp_ntz")
-        cols.append(c.alias(dst))
-    return published.select(*cols)
+    return published.selectExpr(*_staging_columns())
+
+
+def staging_query(relation: str) -> str:
+    """The staging rows of a published relation, as the text of a lasting view."""
+    return f"select {', '.join(_staging_columns())} from {relation}"
 
 
 def zip_month_wealth(staged: DataFrame) -> DataFrame:

@@ -3,28 +3,41 @@ source tables as ``<name>.parquet``, and returns a DataFrame.
 
 Jobs that publish (history ingest, fact, warehouse load, staging view, marts and the
 refresh) write under the session warehouse and return a read of what they published.
-All others are lazy plans; nothing is collected to the driver.
+Jobs on the imputed panel first write the panel to the checkpoint folder, or read the copy
+made from the same inputs.  All others are lazy plans.  Jobs of the valuation take a
+:class:`~hearth.plans.stages.Scope` that sets indicators, dates and survey vintages.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.plans import changes
 from hearth.plans import history as hist
 from hearth.plans import publish as pub
 from hearth.plans import reports as rep
 from hearth.plans import survey as sv
 from hearth.plans import valuation as val
 from hearth.plans import warehouse as wh
-from hearth.plans.stages import HousingStages
+from hearth.plans.stages import HousingStages, Scope, input_fingerprint
 from hearth.session import state_root
 from hearth.sources.tables import SourceTables
 from hearth.streaming.month_end import current_month_end, run_month_end_stream
 
 
-def _stages(spark: SparkSession, root: str, materialize_panel: bool = True) -> HousingStages:
-    return HousingStages(spark, root, materialize_panel=materialize_panel)
+#: Scopes that are valued side by side.
+SCENARIOS = {
+    "default": Scope(),
+    "latest_survey": Scope(vintages=(2021,)),
+    "single_family": Scope(indicators=(hist.SINGLE_FAMILY,), start=dt.date(2015, 1, 1), end=dt.date(2019, 12, 31), vintages=(2017, 2021)),
+}
+
+
+def _stages(spark: SparkSession, root: str, materialize_panel: bool = True, scope: Scope | None = None) -> HousingStages:
+    return HousingStages(spark, root, materialize_panel=materialize_panel, scope=scope)
 
 
 # geography --------------------------------------------------------------------------
@@ -94,9 +107,9 @@ def month_end_values(spark: SparkSession, root: str) -> DataFrame:
     return _stages(spark, root).month_end_values
 
 
-def monthly_panel(spark: SparkSession, root: str) -> DataFrame:
+def monthly_panel(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
     """Monthly single-family and condo values of ZIP regions with their geography."""
-    return _stages(spark, root).monthly_panel
+    return _stages(spark, root, scope=scope).monthly_panel
 
 
 def region_panel_any_level(spark: SparkSession, root: str) -> DataFrame:
@@ -113,9 +126,9 @@ def history_stream_month_end(spark: SparkSession, root: str) -> DataFrame:
     instead of being skipped as already seen.  For a landing folder that keeps
     receiving new files, call :func:`run_month_end_stream` with one fixed state folder.
     """
-    version = pub.input_fingerprint(spark, root, ["value_history"])
+    version = input_fingerprint(spark, root, ["value_history"])
     state_dir = state_root(spark, root, f"history_stream_month_end/{version}")
-    run_month_end_stream(spark, root, state_dir, file_pattern="value_history.parquet")
+    run_month_end_stream(spark, f"{root.rstrip('/')}/value_history.parquet*", state_dir)
     return current_month_end(spark, state_dir)
 
 
@@ -180,9 +193,9 @@ def units_by_state_vintage(spark: SparkSession, root: str) -> DataFrame:
     return sv.units_by_state_vintage(st.own_use_units, st.zip_dominant_county)
 
 
-def attach_units_nearest(spark: SparkSession, root: str) -> DataFrame:
+def attach_units_nearest(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
     """Panel rows with the own-use units of their ZIP's nearest survey vintage."""
-    return _stages(spark, root, materialize_panel=False).attached_panel
+    return _stages(spark, root, materialize_panel=False, scope=scope).attached_panel
 
 
 def attach_units_last_vintage(spark: SparkSession, root: str) -> DataFrame:
@@ -201,9 +214,9 @@ def group_means(spark: SparkSession, root: str) -> DataFrame:
     return val.panel_group_means(_stages(spark, root).attached_panel)
 
 
-def impute_hierarchical(spark: SparkSession, root: str) -> DataFrame:
+def impute_hierarchical(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
     """Observed panel rows plus cells filled from county, else state means."""
-    return _stages(spark, root).imputed
+    return _stages(spark, root, scope=scope).imputed
 
 
 def percent_change_value(spark: SparkSession, root: str) -> DataFrame:
@@ -221,19 +234,19 @@ def price_index_series(spark: SparkSession, root: str) -> DataFrame:
     return _stages(spark, root).price_series
 
 
-def deflate_values(spark: SparkSession, root: str) -> DataFrame:
+def deflate_values(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
     """Panel rows with the nearest price index and constant-dollar values."""
-    return _stages(spark, root).deflated
+    return _stages(spark, root, scope=scope).deflated
 
 
-def value_stock(spark: SparkSession, root: str) -> DataFrame:
+def value_stock(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
     """Panel rows with the value of their own-use housing stock."""
-    return _stages(spark, root).stock
+    return _stages(spark, root, scope=scope).stock
 
 
-def valuation_fact(spark: SparkSession, root: str) -> DataFrame:
+def valuation_fact(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
     """Compute and publish the fact table (a new version); return what was published."""
-    return spark.read.parquet(pub.publish_fact(spark, root))
+    return spark.read.parquet(pub.publish_fact(spark, root, scope=scope))
 
 
 def state_wealth_real(spark: SparkSession, root: str) -> DataFrame:
@@ -243,21 +256,21 @@ def state_wealth_real(spark: SparkSession, root: str) -> DataFrame:
 
 
 # warehouse --------------------------------------------------------------------------
-def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+def warehouse_load(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
     """Replace the warehouse table (and its day-partitioned copy) from the fact table."""
-    fingerprint = pub.input_fingerprint(spark, root)
-    table_version, _ = pub.load_warehouse(spark, root, pub.fact_path(spark, root, fingerprint), fingerprint)
+    fingerprint = input_fingerprint(spark, root, scope=scope)
+    table_version, _ = pub.load_warehouse(spark, root, pub.fact_path(spark, root, fingerprint, scope), fingerprint, scope)
     return spark.read.parquet(table_version)
 
 
-def staging_view(spark: SparkSession, root: str) -> DataFrame:
+def staging_view(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
     """The staging view over the published partitioned table."""
-    return pub.staging_view(spark, root)
+    return pub.staging_view(spark, root, scope=scope)
 
 
-def core_mart(spark: SparkSession, root: str) -> DataFrame:
+def core_mart(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
     """The core mart, materialised as a table, ordered by date and ZIP."""
-    return pub.read_mart(spark, pub.build_core_mart(spark, root, legacy_numerator=False))
+    return pub.read_mart(spark, pub.build_core_mart(spark, root, legacy_numerator=False, scope=scope))
 
 
 def core_mart_legacy(spark: SparkSession, root: str) -> DataFrame:
@@ -265,9 +278,9 @@ def core_mart_legacy(spark: SparkSession, root: str) -> DataFrame:
     return pub.read_mart(spark, pub.build_core_mart(spark, root, legacy_numerator=True))
 
 
-def monthly_refresh_restart(spark: SparkSession, root: str) -> DataFrame:
+def monthly_refresh_restart(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
     """Restartable refresh of fact, warehouse and mart; returns the mart."""
-    return pub.monthly_refresh(spark, root)
+    return pub.monthly_refresh(spark, root, scope=scope)
 
 
 def zip_month_wealth(spark: SparkSession, root: str) -> DataFrame:
@@ -291,9 +304,9 @@ def aggregate_growth_legacy(spark: SparkSession, root: str) -> DataFrame:
 
 
 # reports ----------------------------------------------------------------------------
-def wealth_rollup(spark: SparkSession, root: str) -> DataFrame:
+def wealth_rollup(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
     """ZIP value rolled up to county, metro and state per month."""
-    return _stages(spark, root).wealth_rollup
+    return _stages(spark, root, scope=scope).wealth_rollup
 
 
 def state_wealth_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -357,7 +370,43 @@ def approx_state_value_median(spark: SparkSession, root: str) -> DataFrame:
     return rep.approx_state_value_median(_stages(spark, root).monthly_panel)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "hist", "pub", "rep", "sv", "val", "wh", "HousingStages",
-    "state_root", "SourceTables", "current_month_end", "run_month_end_stream", "annotations",
-}]
+# changes and comparisons --------------------------------------------------------------
+def attach_units_state(spark: SparkSession, root: str) -> DataFrame:
+    """Panel rows with the last vintage's units of their whole state."""
+    return _stages(spark, root).attach_units_state
+
+
+def national_value_month(spark: SparkSession, root: str) -> DataFrame:
+    """National housing value per month in current and constant dollars with yearly growth."""
+    return changes.national_value_month(_stages(spark, root).stock)
+
+
+def value_change_split(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's yearly change in value, split into prices, units and ZIPs entering or leaving."""
+    return changes.value_change_split(_stages(spark, root).stock)
+
+
+def imputation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well imputation would have guessed the observed home values."""
+    return changes.imputation_backtest(_stages(spark, root).attached_panel)
+
+
+def export_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Which months of which series a new export adds, revises or withdraws."""
+    return changes.export_change_log(SourceTables(spark, root).value_history)
+
+
+def published_relations(spark: SparkSession, root: str) -> DataFrame:
+    """Refreshes and reports the relations that other sessions read by name."""
+    return pub.published_relations(spark, root)
+
+
+def valuation_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the valuation of several scopes and compares their value by state and month."""
+    out = None
+    for name, scope in SCENARIOS.items():
+        fact = spark.read.parquet(pub.fact_path(spark, root, input_fingerprint(spark, root, scope=scope), scope))
+        rows = fact.where(F.col("state").isNotNull()).groupBy(F.lit(name).alias("scenario"), "state", "date").agg(
+            F.count("*").alias("row_count"), F.sum("AVM_SF").alias("avm_sf"), F.sum("AVM_MF").alias("avm_mf"), F.sum("AVM_Tot").alias("avm_tot"))
+        out = rows if out is None else out.union(rows)
+    return out

@@ -3,18 +3,15 @@
 Downloads are not part of this package: files are landed (by whatever transfer tool
 the platform uses) and these readers turn them into DataFrames with declared
 schemas.  Row-oriented text formats are read by Spark's own CSV, JSON and text
-sources.  Two shapes cannot be split inside a file - a JSON document that is one
-array, and a ZIP archive - so one task reads each file; they scale with the number
-of files, and should be converted to Parquet once after landing.
+sources.  A JSON document that is one array cannot be split inside a file, so one task reads
+each file; such exports scale with the number of files, and should be converted to
+Parquet once after landing.  Archives have to be unpacked where they land.
 """
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,33 +70,6 @@ def read_header_array_json(spark: SparkSession, path: str, columns: Sequence[str
     return parsed.select(*[pick(c) for c in columns])
 
 
-def read_zipped_csv(spark: SparkSession, path: str, schema: T.StructType, member_suffix: str = ".csv") -> DataFrame:
-    """CSV files shipped inside ZIP archives, one task per archive.
-
-    Spark has no ZIP codec, so each archive's bytes are opened in a pandas batch on the
-    executor that holds them (Arrow transfer, no per-row Python); members are read as
-    text and cast to ``schema`` by Spark afterwards.  Archives above 2 GB exceed the
-    binary file source and must be split upstream.
-    """
-    names = [f.name for f in schema.fields]
-    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    for member in archive.namelist():
-                        if not member.endswith(member_suffix):
-                            continue
-                        with archive.open(member) as handle:
-                            for chunk in pd.read_csv(handle, dtype=str, keep_default_na=False,
-                                                     na_values=[""], chunksize=100_000):
-                                yield chunk.reindex(columns=names)
-
-    archives = spark.read.format("binaryFile").load(path).select("content")
-    return _cast_to(archives.mapInPandas(unpack, text_schema), schema)
-
-
 def read_history(spark: SparkSession, path: str, schema: T.StructType, indicators: Sequence[str] | None = None,
                  regions: DataFrame | None = None, fmt: str = "parquet") -> DataFrame:
     """The value history for chosen indicators and, optionally, only listed regions.

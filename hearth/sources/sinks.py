@@ -25,6 +25,11 @@ from pyspark.sql import functions as F
 COMPRESSION = "gzip"
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def write_parquet(df: DataFrame, path: str, compression: str = COMPRESSION,
                   partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what is there."""
@@ -49,10 +54,22 @@ def write_partitioned(df: DataFrame, path: str, day: str, cluster: str, compress
     write_parquet(clustered_by_day(df, day, cluster), path, compression, partition_by=[day])
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a session view and return the view."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Create or replace the catalogue view ``name``, which other sessions read by name, and return it."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)
+
+
+def publish_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Point the catalogue table ``name`` at the Parquet files of a committed version.
+
+    The table is external: replacing its entry never deletes files.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)
 
 
 class VersionedTable:
@@ -68,7 +85,9 @@ class VersionedTable:
             return self.spark.read.schema("version long, path string, committed_ms long, note string").json(
                 self.manifest_path
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return None
 
     def latest(self) -> dict | None:
@@ -79,6 +98,11 @@ class VersionedTable:
         row = manifest.orderBy(F.col("version").desc(), F.col("committed_ms").desc()).first()
         return None if row is None else row.asDict()
 
+    def current_for(self, note: str) -> str | None:
+        """The newest version's path if it was committed with this note."""
+        entry = self.latest()
+        return entry["path"] if entry is not None and entry.get("note") == note else None
+
     def current_path(self) -> str:
         entry = self.latest()
         if entry is None:

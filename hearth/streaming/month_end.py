@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.sources.schemas import VALUE_HISTORY
+from hearth.sources.sinks import is_missing_path
 
 KEYS = ["indicator_id", "region_id", "month"]
 
@@ -38,19 +39,15 @@ def _best_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def run_month_end_stream(spark: SparkSession, source: str, state_dir: str,
-                         max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> None:
-    """Consume every value file now available in the folder ``source`` into the change log.
+def run_month_end_stream(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Consume every value file now available in ``source`` into the change log.
 
-    ``source`` is the folder where Parquet files with the value history schema land;
-    they are read oldest first.  ``file_pattern`` restricts the stream to matching file
-    names (for a folder that also holds other tables).  Progress and state live under
+    ``source`` is a folder where Parquet files with the value history schema land, or a
+    pattern that matches folders or files; they are read oldest first.  Progress and state live under
     ``state_dir`` (shared storage).  Calling again later processes only files that
     arrived since, resuming from the last committed batch.
     """
     reader = spark.readStream.schema(VALUE_HISTORY).option("latestFirst", "false")
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     best = _best_rows(reader.parquet(source))
@@ -73,7 +70,9 @@ def current_month_end(spark: SparkSession, state_dir: str) -> DataFrame:
     """The month-end panel as of the last committed batch."""
     try:
         log = spark.read.parquet(f"{state_dir}/changes")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], "indicator_id string, region_id string, date date, value double")
     reduced = log.groupBy(*KEYS).agg(F.max("best").alias("best"))
     return reduced.select("indicator_id", "region_id", F.col("best.d").alias("date"), F.col("best.v").alias("value"))

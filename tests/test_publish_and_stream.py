@@ -4,11 +4,13 @@ approximate reports, on the smallest dataset."""
 from __future__ import annotations
 
 import math
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from hearth import queries
+from hearth.operators.grid import grid_cells
 from hearth.plans import publish as pub
 from hearth.plans.history import month_end_values
 from hearth.sources.sinks import VersionedTable
@@ -30,17 +32,58 @@ def test_versioned_table_replaces_whole_versions(spark, tmp_path):
     assert sorted(r.x for r in table.read().collect()) == [0, 1, 2, 3, 4]
 
 
-def test_refresh_restarts_without_duplicates(spark, small_root):
+@pytest.fixture(scope="module")
+def moving_root(spark, small_root, tmp_path_factory):
+    """A copy of the smallest dataset whose files can be replaced."""
+    root = tmp_path_factory.mktemp("moving") / "data"
+    shutil.copytree(small_root, root)
+    root.chmod(0o755)
+    return root
+
+
+def _value(df) -> tuple:
+    return df.agg(F.count("*"), F.round(F.sum("agg_AVM_tot"), -3)).first()
+
+
+def test_refresh_follows_its_inputs(spark, small_root, moving_root):
+    """Stops, restarts and returns to earlier inputs all leave every table at the current ones."""
+    root = str(moving_root)
     with pytest.raises(pub.RefreshStopped):
-        pub.monthly_refresh(spark, small_root, stop_after="valuation_fact")
+        pub.monthly_refresh(spark, root, stop_after="fact")
     with pytest.raises(pub.RefreshStopped):
-        pub.monthly_refresh(spark, small_root, stop_after="warehouse_load")
-    restarted = pub.monthly_refresh(spark, small_root)
-    direct = queries.core_mart(spark, small_root)
-    assert restarted.columns == direct.columns
-    assert same_rows(_rows(restarted), _rows(direct))
-    done = pub.RefreshLog(spark, small_root).finished(pub.input_fingerprint(spark, small_root))
-    assert set(done) == set(pub.REFRESH_STAGES)
+        pub.monthly_refresh(spark, root, stop_after="warehouse_by_day")
+    first = _value(pub.monthly_refresh(spark, root))
+    other = spark.newSession()
+    names = {r: pub.relation_name(root, r) for r in ("staging", "mart", "warehouse", "partitioned")}
+    assert _value(other.table(names["mart"])) == _value(other.table(names["staging"])) == first
+
+    index, saved = moving_root / "price_index.parquet", moving_root / "saved"
+    index.rename(saved)
+    doubled = spark.read.parquet(str(saved)).withColumn("value", F.when(F.col("value") == ".", ".").otherwise((2 * F.expr("try_cast(value as double)")).cast("string")))
+    doubled.write.parquet(str(index))
+    second = _value(pub.monthly_refresh(spark, root))
+    assert second[0] == first[0] and second[1] == pytest.approx(first[1] / 2, rel=1e-6)
+    index.rename(moving_root / "doubled")
+    saved.rename(index)
+    assert _value(pub.monthly_refresh(spark, root)) == first
+    assert {other.table(n).count() for n in names.values()} == {first[0]}
+    assert _value(other.table(names["mart"])) == _value(other.table(names["staging"])) == first
+
+
+def test_relations_agree(spark, small_root):
+    rows = queries.published_relations(spark, small_root).collect()
+    assert [(r.relation, r.kind, r.column_count) for r in rows] == [("warehouse", "table", 26), ("partitioned", "table", 26), ("staging", "view", 25), ("mart", "table", 35)]
+    assert len({(r.row_count, r.first_date, r.last_date, round(r.wealth_total, 0)) for r in rows}) == 1
+
+
+def test_scenarios_leave_the_default_alone(spark, small_root):
+    before = queries.valuation_fact(spark, small_root).count()
+    got = queries.valuation_scenarios(spark, small_root)
+    rollup = queries.wealth_rollup(spark, small_root).where("level = 'state'")
+    assert got.where("scenario = 'default'").count() == rollup.count()
+    single = got.where("scenario = 'single_family'").agg(F.min("date"), F.max("date"), F.sum("avm_mf"), F.count("*")).first()
+    assert str(single[0]) >= "2015-01-01" and str(single[1]) <= "2019-12-31" and single[2] == 0 and single[3] > 0
+    assert queries.warehouse_load(spark, small_root).count() == before
 
 
 def test_mart_is_ordered_and_staging_typed(spark, small_root):
@@ -89,12 +132,25 @@ def test_stream_job_equals_batch_month_end(spark, small_root):
     assert same_rows(_rows(again), _rows(batch))
 
 
+def test_stream_reads_exports_of_several_files(spark, small_root, tmp_path):
+    history = read_table(spark, small_root, "value_history")
+    history.repartition(3).write.parquet(str(tmp_path / "value_history.parquet"))
+    assert same_rows(_rows(queries.history_stream_month_end(spark, str(tmp_path))), _rows(month_end_values(history)))
+
+
+def test_grid_cells_come_from_many_tasks(spark):
+    panel = spark.range(3000).selectExpr("cast(id as string) as zip", "date_add(date'2020-01-31', cast(id % 5 as int)) as date", "'A' as kind")
+    cells = grid_cells(panel, ["date", "kind"], "zip")
+    assert cells.count() == 15000 and cells.groupBy(F.spark_partition_id()).count().count() > 4
+
+
 def test_ingest_accounts_for_every_row(spark, small_root):
     valid = queries.history_ingest(spark, small_root)
     quarantined = pub.read_quarantine(spark, small_root)
     history = read_table(spark, small_root, "value_history")
-    collapsed = history.count() - history.distinct().count()
-    assert valid.count() + quarantined.count() + collapsed >= history.count()
+    counts = history.groupBy(*history.columns).count()
+    repeats = counts.join(valid, [counts[c].eqNullSafe(valid[c]) for c in history.columns], "left_semi").agg(F.sum(F.col("count") - 1)).first()[0]
+    assert valid.count() + repeats + quarantined.count() == history.count()
     reasons = {r.reason for r in quarantined.select("reason").distinct().collect()}
     assert reasons <= {"null date", "missing value", "unknown indicator", "unknown region"}
     assert valid.where(F.col("date").isNull() | F.col("value").isNull() | F.isnan("value")).count() == 0

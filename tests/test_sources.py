@@ -5,9 +5,7 @@ Every value below is made up for the tests.
 
 from __future__ import annotations
 
-import io
 import json
-import zipfile
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,17 +47,6 @@ def test_header_array_json_first_duplicate_wins(spark, tmp_path):
     assert [(r.NAME, r.B1, r.MISSING) for r in rows] == [("ZCTA5 00101", "5", None), ("ZCTA5 00102", "-", None)]
 
 
-def test_zipped_csv(spark, tmp_path):
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as archive:
-        archive.writestr("export.csv", "indicator_id,region_id,date,value\nZSFH,00123,2020-01-31,100.5\nZCON,9,2020-02-29,\n")
-        archive.writestr("readme.txt", "not data")
-    (tmp_path / "export.zip").write_bytes(buf.getvalue())
-    rows = files.read_zipped_csv(spark, str(tmp_path / "export.zip"), VALUE_HISTORY).orderBy("indicator_id").collect()
-    assert [(r.indicator_id, r.region_id, str(r.date), r.value) for r in rows] == [
-        ("ZCON", "9", "2020-02-29", None), ("ZSFH", "00123", "2020-01-31", 100.5)]
-
-
 def test_history_scan_filters(spark, tmp_path):
     df = spark.createDataFrame(
         [("ZSFH", "1", None, 1.0), ("ZCON", "2", None, 2.0), ("ZALH", "1", None, 3.0)],
@@ -78,5 +65,5 @@ def test_partitioned_copy_round_trip(spark, tmp_path):
     back = spark.read.parquet(str(tmp_path / "p"))
     assert back.count() == 60
     assert back.where(F.col("date") == F.lit("2020-02-01").cast("date")).count() == 20
-    view = publish_view(back, "partitioned_copy_check")
-    assert view.count() == 60
+    publish_view(spark, "partitioned_copy_check", f"select v from parquet.`{tmp_path / 'p'}` where v > 1")
+    assert spark.newSession().table("partitioned_copy_check").count() == 59
