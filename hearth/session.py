@@ -52,8 +52,8 @@ def warehouse_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    Read from the session; only when the session names none is a folder under the
-    warehouse set, so that ``DataFrame.checkpoint`` works in local runs and tests.
+    Read from the session; only when a local session names none is a folder under the
+    warehouse set, so that ``DataFrame.checkpoint`` works there.  A cluster session has to name one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -63,6 +63,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage that all executors share")
     sc.setCheckpointDir(_join(warehouse_root(spark), "_checkpoints"))
     return sc.getCheckpointDir()
 

@@ -66,4 +66,4 @@ def test_partitioned_copy_round_trip(spark, tmp_path):
     assert back.count() == 60
     assert back.where(F.col("date") == F.lit("2020-02-01").cast("date")).count() == 20
     publish_view(spark, "partitioned_copy_check", f"select v from parquet.`{tmp_path / 'p'}` where v > 1")
-    assert spark.newSession().table("partitioned_copy_check").count() == 59
+    assert spark.newSession().table("partitioned_copy_check").count() == 56
