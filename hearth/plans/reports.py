@@ -147,12 +147,13 @@ def zip_map_labels(zip_wealth: DataFrame) -> DataFrame:
 def approx_distinct_zips(panel: DataFrame, lg_k: int = ZIP_SKETCH_LG_K) -> DataFrame:
     """Approximate number of distinct reporting ZIPs per state and month.
 
-    A mergeable HyperLogLog sketch per group: partial sketches are built on the map side
-    and merged after the shuffle, so memory per group is bounded whatever its size.
+    A mergeable theta sketch per group: partial sketches are built on the map side and merged
+    after the shuffle, so memory per group is bounded whatever its size.  Groups of up to
+    2**``lg_k`` ZIPs are counted exactly.
     """
     rows = panel.where(F.col("value").isNotNull() & F.col("state").isNotNull() & F.col("zip_code").isNotNull())
     return rows.groupBy("state", "date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("zip_code", lg_k)).cast("double").alias("zips_estimate")
+        F.theta_sketch_estimate(F.theta_sketch_agg("zip_code", lg_k)).cast("double").alias("zips_estimate")
     )
 
 

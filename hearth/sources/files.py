@@ -17,37 +17,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Read as null.  Stands for an empty field without quotes, so that an empty text in quotes stays a text; files do not hold it.
+_NO_FIELD = "\u0001"
+
+
 def read_catalog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A catalogue shipped as CSV with a header row, read with its declared schema."""
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    return read_delimited(spark, path, schema, header=True)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                   header: bool = False) -> DataFrame:
+                   header: bool = False, line_breaks: bool = False) -> DataFrame:
     """A delimited text file (headerless county list, tab-separated metro list, quoted
-    lookup, CSV exports of spreadsheets) with a declared schema; codes stay text."""
-    return (
-        spark.read.schema(schema).option("sep", sep).option("header", header).option("quote", '"')
-        .option("mode", "PERMISSIVE").csv(path)
-    )
+    lookup, CSV exports of spreadsheets) with a declared schema; codes stay text.
+
+    Empty fields are null, ``""`` is an empty text, and a quote inside quotes is doubled.  With
+    ``line_breaks`` quoted text may hold some, lines end in a line feed, and one task reads each file.
+    """
+    reader = spark.read.schema(schema).option("sep", sep).option("header", header).option("quote", '"').option("escape", '"').option(
+        "nullValue", _NO_FIELD).option("mode", "PERMISSIVE")
+    return (reader.option("multiLine", True).option("lineSep", "\n") if line_breaks else reader).csv(path)
 
 
-def _cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
-    cols = []
-    for field in schema.fields:
-        if field.name in df.columns:
-            cols.append(F.col(f"`{field.name}`").cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` in its order and types; cells that do not parse and missing columns are null."""
+    return df.select(*(
+        (F.col(f"`{field.name}`") if field.name in df.columns else F.lit(None)).try_cast(field.dataType).alias(field.name) for field in schema.fields))
 
 
 def read_json_records(spark: SparkSession, path: str, field: str, schema: T.StructType) -> DataFrame:
     """Records nested in a JSON document at ``field`` (for example ``data.results`` or
     ``observations``), one output row per record, cast to ``schema``."""
-    doc = spark.read.option("multiLine", True).json(path)
-    records = doc.select(F.inline(F.col(field)))
-    return _cast_to(records, schema)
+    nested: T.DataType = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in schema.names]))
+    for name in reversed(field.split(".")):
+        nested = T.StructType([T.StructField(name, nested)])
+    doc = spark.read.schema(nested).option("multiLine", True).json(path)
+    return cast_to(doc.select(F.inline(F.col(field))), schema)
 
 
 def read_header_array_json(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -56,7 +61,7 @@ def read_header_array_json(spark: SparkSession, path: str, columns: Sequence[str
     The header is matched by name; when a name repeats, its first occurrence wins.
     Each file is read whole by one task (the document is a single array).
     """
-    docs = spark.read.option("wholetext", True).text(path)
+    docs = spark.read.text(path, wholetext=True)
     arr = F.from_json(F.col("value"), "array<array<string>>")
     parsed = docs.select(arr.alias("_a")).select(
         F.get(F.col("_a"), 0).alias("_header"),

@@ -10,6 +10,7 @@ import json
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearth.plans.ingest import SOURCE_SHAPES, ingest_sources
 from hearth.sources import files
 from hearth.sources.schemas import COUNTY_CODES, REGION_CATALOG, VALUE_HISTORY
 from hearth.sources.sinks import publish_view, write_parquet, write_partitioned
@@ -47,6 +48,31 @@ def test_header_array_json_first_duplicate_wins(spark, tmp_path):
     assert [(r.NAME, r.B1, r.MISSING) for r in rows] == [("ZCTA5 00101", "5", None), ("ZCTA5 00102", "-", None)]
 
 
+def test_header_array_json_over_many_lines(spark, tmp_path):
+    (tmp_path / "survey.json").write_text(json.dumps([["NAME", "B1"], ["a\nb", None], ["", "5"]], indent=1))
+    rows = files.read_header_array_json(spark, str(tmp_path), ["NAME", "B1"]).collect()
+    assert [tuple(r) for r in rows] == [("a\nb", None), ("", "5")]
+
+
+def test_delimited_text_survives(spark, tmp_path):
+    texts = ["", None, " outer ", "a,b", 'say ""hi""', "two\r\nlines\n", "007", "\\"]
+    (tmp_path / "c.csv").write_bytes("".join(f'CA,06,{"" if t is None else f'"{t}"'},x,H1\n' for t in texts).encode())
+    rows = files.read_delimited(spark, str(tmp_path), COUNTY_CODES, line_breaks=True).collect()
+    assert [r.countyFP for r in rows] == [t and t.replace('""', '"') for t in texts]
+    assert {r.stateFP for r in rows} == {"06"}
+
+
+def test_ingest_publishes_typed_tables_with_totals(spark, tmp_path):
+    land = {"zip_crosswalk": {"data": {"results": [{"zip": "00101", "tot_ratio": 0.5, "xwalk_type": 2}, {"zip": "", "tot_ratio": None}]}},
+            "price_index": {"observations": [{"date": "2020-01-01", "value": "."}]}, "acs_vacancy": [["NAME", "vintage"], ["ZCTA5 00101", 2021]], "acs_tenure": [["NAME"]]}
+    for name in SOURCE_SHAPES:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "0").write_text(json.dumps(land[name]) if name in land else "RegionID\tSizeRank\n7\t\n" if name == "metro_map" else "")
+    got = {r.source: tuple(r)[1:] for r in ingest_sources(spark, str(tmp_path)).collect()}
+    assert got == {"zip_crosswalk": (2, 14, 5), "price_index": (1, 2, 11), "acs_vacancy": (1, 18, 11), "metro_map": (1, 5, 0),
+                   "acs_tenure": (0, 0, 0), "county_codes": (0, 0, 0), "region_catalog": (0, 0, 0), "indicator_catalog": (0, 0, 0)}
+
+
 def test_history_scan_filters(spark, tmp_path):
     df = spark.createDataFrame(
         [("ZSFH", "1", None, 1.0), ("ZCON", "2", None, 2.0), ("ZALH", "1", None, 3.0)],
