@@ -103,8 +103,9 @@ def staging_view(spark: SparkSession, root: str, fingerprint: str | None = None,
     The view lasts in the catalogue under a name of its own for each dataset, and other sessions read it by that name.
     """
     fingerprint = fingerprint or input_fingerprint(spark, root, scope=scope)
-    copy = published_copy(spark, root, fingerprint, scope)
-    return publish_view(spark, relation_name(root, "staging", scope), wh.staging_query(f"parquet.`{copy}`"))
+    copy, relation = published_copy(spark, root, fingerprint, scope), relation_name(root, "partitioned", scope)
+    publish_table(spark, relation, copy)  # its partitions are known to the catalogue, so that reading the view lists no folders
+    return publish_view(spark, relation_name(root, "staging", scope), wh.staging_query(relation))
 
 
 def build_core_mart(spark: SparkSession, root: str, legacy_numerator: bool = False, fingerprint: str | None = None,

@@ -17,8 +17,8 @@ from hearth.plans.history import SINGLE_FAMILY
 
 #: Roll-up levels of the stock value and their grouping columns (besides the date).
 ROLLUP_LEVELS = [("state", ["state"]), ("county", ["state", "county"]), ("metro", ["metro"])]
-#: HyperLogLog precision of the ZIP count sketch: 2^16 registers, about 0.4% standard
-#: error; small groups stay in the sketch's exact list mode.
+#: Size of the ZIP count sketch: groups of up to 2^16 ZIPs are counted exactly, larger ones
+#: with about 0.4% standard error.
 ZIP_SKETCH_LG_K = 16
 #: Rank accuracy of the approximate median (relative rank error about 1 / accuracy).
 MEDIAN_ACCURACY = 10_000

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 #: Compression of published Parquet files.
 COMPRESSION = "gzip"
 
+#: Property of a catalogue table, set once all its partitions are known: the version's path.
+_COMPLETE = "hearth.version"
+
 
 def is_missing_path(error: AnalysisException) -> bool:
     """Whether a read failed because nothing has been written there yet."""
@@ -63,12 +66,16 @@ def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
 def publish_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Point the catalogue table ``name`` at the Parquet files of a committed version.
 
-    The table is external: replacing its entry never deletes files.
+    The table is external: replacing its entry never deletes files.  An entry that is complete for this version is left as it is.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if (_COMPLETE, path) in map(tuple, spark.sql(f"SHOW TBLPROPERTIES {name}").collect()):
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_COMPLETE}' = '{path}')")
     return spark.table(name)
 
 
