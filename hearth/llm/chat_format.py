@@ -3,6 +3,9 @@
 Prefix sums of the turns' token counts tell where each window ends.  A window opens with the conversation's system turn,
 repeats a limited part of what came before, and goes on with new turns.  Only the new
 assistant texts are under the loss mask, so each is learned once however often it is repeated.
+
+A conversation of any length is worked on in sections of consecutive turns, each by a task of its own; a section
+is handed the conversation's system turn and the last turns of the section before.
 """
 
 from __future__ import annotations
@@ -16,14 +19,21 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearth.llm.bpe_codec import shared_codec
 
 #: Tokens in a window, and how many of them may repeat earlier turns.
 BUDGET, HISTORY = 2048, 512
 
+#: Turn numbers in a section, and how many of the last ones the next section is handed too.
+SECTION_TURNS, HANDED_TURNS = 2048, 64
+
 LEARNED_ROLE, RETAINED_ROLE = "assistant", "system"
 
+#: Turns that a section is handed as the conversation's system turn and as earlier ones, and its own.
+_LEAD, _EARLIER, _OWN = 0, 1, 2
+
 _TURN = re.compile(r"<turn ((?:[^>\\]|\\.)*)>\n((?:[^<\\]|\\.|<(?!/turn>))*+)</turn>\n", re.DOTALL)
 
 
@@ -41,24 +51,28 @@ def _head(role: str) -> str:
 
 
 class _Chat:
-    """Turns of one conversation as they come, and the windows that are complete."""
+    """Turns of one section of a conversation as they come, and the windows that are complete."""
 
     def __init__(self, budget: int, history: int):
         self.budget, self.history = budget, history
         self.lead: list[tuple[str, str, int]] = []  # the system turn that every window opens with
         self.turns: list[tuple[str, str, int]] = []
         self.new = self.window = 0  # turns before ``new`` have been in a window
+        self.goes_on = False  # earlier sections have had the system turn
 
-    def add(self, turn: tuple[str, str, int]) -> None:
-        if turn[0] == RETAINED_ROLE and not (self.window or self.turns or self.lead) and turn[2] <= self.budget // 2:
+    def add(self, turn: tuple[str, str, int], kind: int) -> None:
+        if kind == _LEAD:
+            self.goes_on, self.lead = True, [turn] if turn[2] <= self.budget // 2 else []
+        elif kind == _OWN and turn[0] == RETAINED_ROLE and not (self.goes_on or self.window or self.turns or self.lead) and turn[2] <= self.budget // 2:
             self.lead = [turn]
-        else:
+        elif kind == _OWN or self.turns or turn not in self.lead:
             self.turns.append(turn)
+            self.new += kind == _EARLIER
 
     def windows(self, ended: bool) -> Iterator[dict]:
         total = np.concatenate([[0], np.cumsum([t[2] for t in self.turns], dtype=np.int64)])
         count, room = len(self.turns), self.budget - sum(t[2] for t in self.lead)
-        while self.new < count or (ended and self.lead and not self.window):
+        while self.new < count or (ended and self.lead and not self.window and not self.goes_on):
             back = int(np.searchsorted(total, total[self.new] - min(self.history, room)))
             if total[min(self.new + 1, count)] - total[back] > room:
                 back = self.new
@@ -66,7 +80,7 @@ class _Chat:
             if end == count and not ended:
                 break
             old, new = self.turns[back:self.new], self.turns[self.new:end]
-            yield self._write(self.lead + old, new) if self.window else self._write([], self.lead + new)
+            yield self._write(self.lead + old, new) if self.window or self.goes_on else self._write([], self.lead + new)
             self.new, self.window = end, self.window + 1
         gone = int(np.searchsorted(total, total[self.new] - self.history))
         self.turns, self.new = self.turns[gone:], self.new - gone
@@ -83,15 +97,32 @@ class _Chat:
                 "tokens": sum(t[2] for t in repeated + new), "loss_mask": mask}
 
 
+def _in_sections(turns: DataFrame, section_turns: int) -> DataFrame:
+    """``(id, section, kind, turn, role, text)``: all turns, and copies of those that later sections are handed."""
+    section = F.coalesce(F.floor(F.col("turn") / section_turns), F.lit(-(1 << 62)))  # turns without a number come first
+    rows = turns.withColumn("section", section)
+    spans = rows.groupBy("id").agg(F.min("section").alias("first"), F.max("section").alias("last"), F.min(F.struct("turn", "role")).alias("start"))
+    long = spans.where((F.col("last") > F.col("first")) & (F.col("start.role") == RETAINED_ROLE)).select(F.col("id").alias("of"), "first", "start.turn")
+    same = F.col("id").eqNullSafe(F.col("of"))
+    lead = rows.where(F.col("role") == RETAINED_ROLE).join(long.withColumnRenamed("turn", "at"), same & F.col("turn").eqNullSafe(F.col("at"))).groupBy(
+        "of", "first").agg(F.min(F.struct("turn", "role", "text")).alias("lead"))
+    led = rows.select("id", "section").distinct().join(lead, same & (F.col("section") > F.col("first"))).select(
+        "id", "section", F.lit(_LEAD).alias("kind"), "lead.*")
+    own, copy = (F.struct(at.alias("section"), F.lit(kind).alias("kind")) for at, kind in ((F.col("section"), _OWN), (F.col("section") + 1, _EARLIER)))
+    handed = F.pmod("turn", F.lit(section_turns)) >= section_turns - HANDED_TURNS
+    dealt = rows.withColumn("place", F.explode(F.when(handed, F.array(own, copy)).otherwise(F.array(own)))).select("id", "place.*", "turn", "role", "text")
+    return dealt.union(led)
+
+
 def format_chats(turns: DataFrame, vocabulary_path: str | None = None, budget: int = BUDGET, history: int = HISTORY, id_col: str = "conv_id",
-                 turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """``(id_col, window, text, repeated, turns, tokens, loss_mask)``, one row per window.
+                 turn_col: str = "turn", role_col: str = "role", text_col: str = "text", section_turns: int = SECTION_TURNS) -> DataFrame:
+    """``(id_col, section, window, text, repeated, turns, tokens, loss_mask)``, one row per window, in this order.
 
     A window repeats ``repeated`` turns, goes on with ``turns`` new ones, and holds ``budget`` tokens at most unless a single turn
     is longer.  A turn is never cut.  A system turn over half of the budget is not repeated.  ``loss_mask`` has the
     characters ``(start, end)`` of new assistant texts.  Null roles and texts count as empty; turns with equal numbers are ordered by role and text and
     all kept, repeated rows too; null turn numbers come first.  Other columns are left out, so their names cannot clash.
-    Conversations are written as they are read, so the longest one needs no more memory than a window.
+    A task works on ``section_turns`` turn numbers of a conversation and holds no more than a window of them.
     """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     mask = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -102,17 +133,17 @@ def format_chats(turns: DataFrame, vocabulary_path: str | None = None, budget: i
         id_arrow = None
         for batch in batches:
             id_arrow = batch.column(0).type
-            rows = zip(*(batch.column(i).to_pylist() for i in (0, 2, 3)), strict=True)
+            rows = zip(*(column.to_pylist() for column in batch.columns), strict=True)
             out = []
-            for conv, own in groupby(rows, key=lambda r: r[0]):
-                if chat is None or conv != current:
+            for place, own in groupby(rows, key=lambda r: r[:2]):
+                if chat is None or place != current:
                     if chat is not None:
                         out += [(current, w) for w in chat.windows(ended=True)]
-                    chat, current = _Chat(budget, history), conv
-                for _, role, text in own:
+                    chat, current = _Chat(budget, history), place
+                for _, _, kind, role, text in own:
                     role, text = role or "", text or ""
-                    chat.add((role, text, len(codec.plain(f"{_head(role)}{escape(text)}</turn>\n"))))
-                out += [(conv, w) for w in chat.windows(ended=False)]
+                    chat.add((role, text, len(codec.plain(f"{_head(role)}{escape(text)}</turn>\n"))), kind)
+                out += [(place, w) for w in chat.windows(ended=False)]
             yield table(out, id_arrow)
         if chat is not None:
             yield table([(current, w) for w in chat.windows(ended=True)], id_arrow)
@@ -120,13 +151,14 @@ def format_chats(turns: DataFrame, vocabulary_path: str | None = None, budget: i
     def table(out: list[tuple], id_arrow: pa.DataType) -> pa.RecordBatch:
         column = lambda name, kind: pa.array([w[name] for _, w in out], kind)
         return pa.RecordBatch.from_arrays(
-            [pa.array([c for c, _ in out], id_arrow), column("window", pa.int64()), column("text", pa.string()), column("repeated", pa.int32()),
-             column("turns", pa.int32()), column("tokens", pa.int64()), column("loss_mask", mask)],
-            [id_col, "window", "text", "repeated", "turns", "tokens", "loss_mask"])
+            [pa.array([p[0] for p, _ in out], id_arrow), pa.array([p[1] for p, _ in out], pa.int64()), column("window", pa.int64()), column("text", pa.string()),
+             column("repeated", pa.int32()), column("turns", pa.int32()), column("tokens", pa.int64()), column("loss_mask", mask)],
+            [id_col, "section", "window", "text", "repeated", "turns", "tokens", "loss_mask"])
 
-    order = [id_col, turn_col, role_col, text_col]
-    return turns.select(*order).repartition(id_col).sortWithinPartitions(*order).mapInArrow(
-        run, f"`{id_col}` {id_type}, window long, text string, repeated int, turns int, tokens long, loss_mask array<struct<start:bigint,end:bigint>>")
+    named = turns.select(F.col(id_col).alias("id"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.col(text_col).alias("text"))
+    return _in_sections(named, section_turns).repartition("id", "section").sortWithinPartitions("id", "section", "kind", "turn", "role", "text").select(
+        "id", "section", "kind", "role", "text").mapInArrow(
+        run, f"`{id_col}` {id_type}, section long, window long, text string, repeated int, turns int, tokens long, loss_mask array<struct<start:bigint,end:bigint>>")
 
 
 def read_window(text: str) -> list[tuple[str, str]]:
@@ -152,7 +184,7 @@ def digest_chats(windows: DataFrame, id_col: str = "conv_id") -> DataFrame:
 
         for batch in batches:
             id_arrow, done = batch.column(0).type, []
-            for conv, text, repeated, mask in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3, 4)), strict=True):
+            for conv, text, repeated, mask in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
                 if state is None or conv != current:
                     if state is not None:
                         done.append(state)
@@ -169,6 +201,6 @@ def digest_chats(windows: DataFrame, id_col: str = "conv_id") -> DataFrame:
         if state is not None:
             yield closed([state])
 
-    kept = windows.select(id_col, "window", "text", "repeated", "loss_mask").repartition(id_col).sortWithinPartitions(id_col, "window")
+    kept = windows.select(id_col, "text", "repeated", "loss_mask", "section", "window").repartition(id_col).sortWithinPartitions(id_col, "section", "window")
     return kept.mapInArrow(run, f"`{id_col}` {windows.schema[id_col].dataType.simpleString()}, n_turns long, turns_sha256 string, "
                                 "loss_chars long, loss_sha256 string, formatted_chars long")

@@ -11,6 +11,7 @@ that edits crowded at one end don't hide an item.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -213,7 +214,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     kinds = {"bigint": pa.int64(), "int": pa.int32(), "smallint": pa.int16()}
     found, block, size = None, ([], []), 0
     items = benchmark.select(item_id_col, item_text_col).where(F.col(item_text_col).isNotNull())
-    for i, text in [*items.toLocalIterator(), (None, None)]:
+    for i, text in chain(items.toLocalIterator(), [(None, None)]):
         if text is not None:
             block[0].append(i)
             block[1].append(text)

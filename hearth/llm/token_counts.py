@@ -12,6 +12,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ class WordCounter:
         self._tokenizer.no_padding()
         if self._lengths([f"a{s}a" for s in " \t\n\r\v\f"]) != [2 * self._lengths(["a"])[0]] * 6:
             raise ValueError("white space has to separate words in this vocabulary and to have no tokens of its own")
+        normalizer = self._tokenizer.normalizer
+        self._caseless = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
         words = [w.removesuffix(_WORD_END) for w in self._tokenizer.get_vocab() if w.endswith(_WORD_END) and w.isascii()]
         words = [w for w in words if w and not w.isspace()]
         self._proven = {w.encode(): 1 for w, n in zip(words, self._lengths(words), strict=True) if n == 1}
@@ -64,7 +67,7 @@ class WordCounter:
         """Adds words: proven ones in other letter case count one, the rest is merged."""
         rest = []
         for w in words:
-            if w.isascii() and w.lower() in self._proven:
+            if self._caseless and w.isascii() and w.lower() in self._proven:
                 self._counts[w] = 1
             else:
                 rest.append(w)
