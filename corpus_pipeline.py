@@ -2,6 +2,7 @@
 
 ``STAGES`` lists the stages in order; each function takes ``(spark, docs, sf_dir)`` and works on
 all documents that the stages before it kept.  All but the last return the columns of ``documents``.
+What a stage decides holds for a row, not for an id, so null and repeated ids are treated like any other.
 """
 
 from __future__ import annotations
@@ -20,28 +21,40 @@ from hearth.llm.simhash_groups import near_duplicate_groups
 from hearth.session import checkpoint_root
 
 
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``row_key``; written out, so that every later read finds the same keys."""
+    folder = f"{checkpoint_root(spark)}/rows-{uuid.uuid4().hex}"
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     return keep_good_documents(docs, quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    others = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every group of near-duplicates; one of them if several rows have that id."""
+    rows = _with_row_keys(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")  # documents without an id come last
+    groups = near_duplicate_groups(rows.select(place.alias("place"), "text"), id_col="place")
+    others = groups.where("place.row_key != component_id.row_key").select("place.row_key")
+    return rows.join(others, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row_keys(spark, docs)
+    leaks = find_benchmark_items(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="row_key").select("row_key").distinct()
+    return rows.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of every credential; ``n_chars`` follows the new text."""
-    found = scan_secrets(docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("spans"))
+    rows = _with_row_keys(spark, docs)
+    found = scan_secrets(rows, id_col="row_key").where(F.size("spans") > 0)
     text = redact("text", "spans")
-    return docs.join(found, "doc_id", "left").withColumn("text", text).withColumn(
+    return rows.join(found, "row_key", "left").withColumn("text", text).withColumn(
         "n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
 
 
