@@ -2,7 +2,8 @@
 
 Three patterns find credentials by their form alone.  Beyond them, any long key-like string is a candidate, and how
 widely it is copied over the corpus decides: example keys from manuals turn up with many
-owners and in many repositories, a live credential stays with its owner.
+owners and in many repositories, a live credential stays with its owner, however often that owner repeats it.
+Copies of a text say nothing new about the keys in it and count once.
 All of it is column expressions, joins and aggregations.
 """
 
@@ -20,7 +21,7 @@ CREDENTIALS = (
     ("hex", r"[0-9a-f]+", 0, 16),
 )
 
-#: A candidate has letters and digits and this many characters; it counts as owned with so many owners and repositories at most.
+#: A candidate has letters and digits and this many characters; it counts as owned with one known owner, or with so many owners and repositories at most.
 KEY_LENGTH, MAX_OWNERS, MAX_REPOSITORIES = 20, 1, 3
 
 _KEY = rf"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])(?=[0-9_+/-]*[A-Za-z])[A-Za-z0-9_+/-]{{{KEY_LENGTH},}}"
@@ -50,34 +51,42 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """One row per row of ``docs``: ``id_col`` and ``spans``, an array of ``(start, rank, end, kind, owners, repositories)`` by start and kind.
 
     ``start`` and ``end`` count code points, the end exclusive.  Kinds are those of ``CREDENTIALS`` and ``owned``: a key-like string
-    outside their spans, held by at most ``max_owners`` owners and ``max_repositories`` repositories.  ``owners`` and ``repositories``
-    tell of every span how widely its text is copied, so that examples can be told from live credentials.
-    Null and empty texts have an empty array.  Null owners or repositories count as one more of them.  Repeated rows are scanned
+    outside their spans, held by a single known owner, or by at most ``max_owners`` owners and ``max_repositories`` repositories.  ``owners`` and
+    ``repositories`` tell of every span how widely it is used, so that examples can be told from live credentials.  They are counted over
+    distinct texts: equal texts count for one owner and repository, and one owner who has all the texts is the only one.
+    Null and empty texts have an empty array.  Null or empty owners or repositories count as one more of them, though not as a known owner.  Repeated rows are scanned
     each; other columns are left out, so their names cannot clash.
     """
     checkpoint_root(docs.sparkSession)
     kinds = [c[0] for c in CREDENTIALS] + ["owned"]
     named = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"),
                         F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"), F.col(text_col).alias("text"))
-    rows = find_spans(named).drop("text").withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    pieces = rows.select("row", "repository", "owner", F.explode(F.array(*(
+    rows = find_spans(named).withColumn("copy", F.xxhash64("text")).drop("text").withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    pieces = rows.select("row", "repository", "owner", "copy", F.explode(F.array(*(
         F.struct(F.lit(i).alias("rank"), F.col(f"_{k}").alias("found")) for i, k in enumerate(kinds)))).alias("k")).where("k.found is not null").select(
-        "row", "repository", "owner", "k.rank", F.posexplode("k.found").alias("at", "piece")).where("piece.match is not null")
+        "row", "repository", "owner", "copy", "k.rank", F.posexplode("k.found").alias("at", "piece")).where("piece.match is not null")
     size = F.length("piece.match")
-    spans = pieces.select("row", "repository", "owner", "rank", size.alias("size"), F.col("piece.match").alias("match"), F.expr(
+    spans = pieces.select("row", "repository", "owner", "copy", "rank", size.alias("size"), F.col("piece.match").alias("match"), F.expr(
         "sum(piece.skipped + length(piece.match)) over (partition by row, rank order by at)").alias("end"))
     long_enough = F.lit(True)
     for i, (_, pattern, group, least) in enumerate(CREDENTIALS):
         long_enough = F.when(F.col("rank") == i, F.length(F.regexp_extract("match", pattern, group)) >= least).otherwise(long_enough)
     spans = spans.where(long_enough).select(
-        "row", "repository", "owner", "rank", (F.col("end") - F.col("size")).alias("start"), "end", F.xxhash64("match").alias("digest")).checkpoint()
-    spread = spans.select("digest", "owner", "repository").distinct().groupBy("digest", "owner").agg(F.count("*").alias("n")).groupBy("digest").agg(
-        F.count("*").alias("owners"), F.sum("n").alias("repositories"))
-    of_row = spans.join(spread, "digest").groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
+        "row", "repository", "owner", "copy", "rank", (F.col("end") - F.col("size")).alias("start"), "end", F.xxhash64("match").alias("digest")).checkpoint()
+    texts = spans.groupBy("digest", "copy").agg(F.min(F.struct("owner", "repository")).alias("first")).select("digest", "first.*")
+    counts = texts.groupBy("digest", "owner", "repository").agg(F.count("*").alias("texts")).groupBy("digest", "owner").agg(
+        F.count("*").alias("n"), F.sum("texts").alias("texts")).groupBy("digest").agg(
+        F.count("*").alias("owners"), F.sum("n").alias("repositories"), F.sum("texts").alias("texts"))
+    held = spans.select("digest", "owner", "copy").distinct().groupBy("digest", "owner").agg(F.count("*").alias("n")).groupBy("digest").agg(
+        F.max("n").alias("most"), F.max(F.when(F.col("owner") != "", F.col("n"))).alias("most_named"))
+    spread = counts.join(held, "digest").select(
+        "digest", F.when(F.col("most") == F.col("texts"), F.lit(1).cast("long")).otherwise(F.col("owners")).alias("owners"), "repositories",
+        F.coalesce(F.col("most_named") == F.col("texts"), F.lit(False)).alias("one_owner"))
+    few = F.col("one_owner") | ((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
+    of_row = spans.join(spread, "digest").where((F.col("rank") < len(CREDENTIALS)) | few).groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
         "start", "rank", "end", F.element_at(F.array(*map(F.lit, kinds)), F.col("rank") + 1).alias("kind"), "owners", "repositories"))).alias("spans"))
     fixed = F.filter("spans", lambda s: s["kind"] != "owned")
-    kept = F.filter("spans", lambda s: (s["kind"] != "owned") | (
-        (s["owners"] <= max_owners) & (s["repositories"] <= max_repositories) & ~F.exists("fixed", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))))
+    kept = F.filter("spans", lambda s: (s["kind"] != "owned") | ~F.exists("fixed", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
     of_row = of_row.withColumn("fixed", fixed).select("row", kept.alias("spans"))
     return rows.select("row", F.col("id").alias(id_col)).join(of_row, "row", "left").select(
         id_col, F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
