@@ -5,13 +5,14 @@ with few edits soon read the same words again, so edit distance becomes a count
 differing steps.  A few steps, drawn at random and repeated with new walks, make the keys of a hash
 table of the items; windows of a document are looked up in it, and every hit is verified by its
 exact edit distance.  Walks run forwards from a window's beginning and backwards from its end, so
-that edits crowded at one end don't hide an item.
+that edits crowded at one end don't hide an item.  Long items are looked up in pieces: wherever the edits
+fall, some piece has no more than its share of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ LEAST_WORDS = 5
 #: Walks in each direction, keys drawn from each, and steps in a key.  Measured recall at the full edit allowance is in the tests.
 WALKS, KEYS, STEPS = 8, 4, 2
 
+#: Walks in both directions cover a piece of this many words; longer items are cut into equal pieces.
+PIECE_WORDS = 64
+
 #: Items are searched in blocks of this many words, so that what is sent to the workers has a fixed bound.
 BLOCK_WORDS = 1_000_000
 
@@ -42,7 +46,7 @@ def edits_allowed(words: int, similarity: float = SIMILARITY) -> int:
 
 
 class ItemIndex:
-    """Hash tables of one direction for a block of items, given as hashed words end to end."""
+    """Hash tables of one direction for items of ``PIECE_WORDS`` at most, given as hashed words end to end."""
 
     def __init__(self, words: np.ndarray, first: np.ndarray, similarity: float, seed: int):
         self.words, self.first, self.sizes = words, first, np.diff(first)
@@ -117,7 +121,7 @@ class ItemIndex:
 def _reach(sizes: np.ndarray) -> np.ndarray:
     """How many steps the walks over an item have: its length rounded down to 5, 6, 8, 11, 16, 22, 32, ... words."""
     levels = np.unique((LEAST_WORDS * 2 ** (np.arange(60) / 2)).astype(np.int64))[:48]
-    return np.minimum(levels[np.maximum(0, np.searchsorted(levels, sizes, "right") - 1)], 64)
+    return np.minimum(levels[np.maximum(0, np.searchsorted(levels, sizes, "right") - 1)], PIECE_WORDS)
 
 
 def _run_hashes(words: np.ndarray, n: int) -> np.ndarray:
@@ -154,34 +158,54 @@ class ItemSearch:
         enough = np.diff(first) >= LEAST_WORDS
         self.ids = [x for x, e in zip(ids, enough, strict=True) if e]
         self._items = [words[a:b] for a, b, e in zip(first[:-1], first[1:], enough, strict=True) if e]
-        edges = np.cumsum([0, *map(len, self._items)])
-        self._indexes = [ItemIndex(np.concatenate(x), edges, similarity, seed) for seed, x in enumerate((self._items, [i[::-1] for i in self._items]))] if self._items else []
+        self._sizes = np.array([len(x) for x in self._items], np.int64)
+        cuts = [np.linspace(0, n, -(-n // PIECE_WORDS) + 1).astype(np.int64) for n in self._sizes]
+        pieces = [x[a:b] for x, cut in zip(self._items, cuts, strict=True) for a, b in pairwise(cut)]
+        self._item_of = np.repeat(np.arange(len(cuts)), [len(cut) - 1 for cut in cuts])
+        self._offsets = np.concatenate([np.zeros(0, np.int64), *(cut[:-1] for cut in cuts)])
+        edges = np.cumsum([0, *map(len, pieces)])
+        self._indexes = [ItemIndex(np.concatenate(x), edges, similarity, seed) for seed, x in enumerate((pieces, [i[::-1] for i in pieces]))] if pieces else []
+        self._allowed = np.array([edits_allowed(n, similarity) for n in self._sizes], np.int64)
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """``(row, item, first word, edits)`` for every item a text holds, at the passage with the fewest edits."""
         words, first, _ = hashed_words(pc.utf8_lower(texts))
         for lo, hi in row_groups(first, _WORDS) if self._indexes else ():
             part, edges = words[first[lo]:first[hi]], first[lo:hi + 1] - first[lo]
-            begin, item = self._indexes[0].candidates(part, edges)
+            begin, piece = self._indexes[0].candidates(part, edges)
             back, other = self._indexes[1].candidates(part[::-1], len(part) - edges[::-1])
-            sizes, allowed = self._indexes[0].sizes, self._indexes[0].allowed
             row = np.concatenate([np.searchsorted(edges, begin, "right") - 1, np.searchsorted(edges, len(part) - 1 - back, "right") - 1])
-            begin = np.concatenate([begin, np.maximum(len(part) - back - sizes[other], 0)])
-            item = np.concatenate([item, other])
-            pair = np.unique(np.stack([row, item, np.maximum(begin, edges[row])]), axis=1)
-            best: dict[tuple[int, int], tuple[int, int]] = {}
-            for k in range(0, pair.shape[1], 512):
-                row, item, begin = pair[:, k:k + 512]
-                slack = allowed[item]
-                regions = [part[max(edges[r], b - s):min(edges[r + 1], b + sizes[i] + s)] for r, i, b, s in zip(row, item, begin, slack, strict=True)]
+            begin = np.concatenate([begin, len(part) - back - self._indexes[1].sizes[other]])
+            piece = np.concatenate([piece, other])
+            item, begin = self._item_of[piece], np.maximum(begin - self._offsets[piece], edges[row])
+            # Pieces of one passage place its beginning up to the allowed edits apart; one comparison does for all that are so near.
+            long = self._sizes[item] > PIECE_WORDS
+            near = np.where(long, begin // (self._allowed[item] + 1), begin)
+            found = np.stack([row, item, near, self._offsets[piece], begin])
+            found = found[:, np.lexsort(found[::-1])]
+            found = found[:, np.any(np.diff(found[:3], axis=1, prepend=-1), axis=0)]
+            best: dict[tuple[int, int], tuple[int, int, int]] = {}
+            for some in self._alike(found):
+                row, item, _, offset, begin = some
+                slack = self._allowed[item]
+                around = np.where(self._sizes[item] > PIECE_WORDS, 2 * slack, slack)
+                regions = [part[max(edges[r], b - s):min(edges[r + 1], b + self._sizes[i] + s)] for r, i, b, s in zip(row, item, begin, around, strict=True)]
                 edits = edit_distances([self._items[i] for i in item], regions)
                 for j in np.flatnonzero(edits <= slack):
-                    place = int(edits[j]), int(begin[j] - edges[row[j]])
+                    place = int(edits[j]), int(offset[j]), int(begin[j] - edges[row[j]])
                     key = int(row[j]) + lo, int(item[j])
                     best[key] = min(best.get(key, place), place)
-            for (r, i), (edits, at) in best.items():
+            for (r, i), (edits, _, at) in best.items():
                 yield r, i, at, edits
 
+    def _alike(self, found: np.ndarray) -> Iterator[np.ndarray]:
+        """Candidates in groups of about equally long items, fewer at a time where items are long."""
+        level = np.ceil(np.log2(np.maximum(self._sizes[found[1]], PIECE_WORDS))).astype(np.int64)
+        for n in np.unique(level):
+            of, step = found[:, level == n], max(1, 512 * PIECE_WORDS >> int(n))
+            for k in range(0, of.shape[1], step):
+                yield of[:, k:k + step]
+
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
                          item_text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:

@@ -153,6 +153,24 @@ def test_benchmark_items_are_found_at_the_full_edit_allowance():
     assert len(found) <= 600
 
 
+def test_long_benchmark_items_are_found_wherever_their_edits_fall():
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(3000)]
+    items = [" ".join(rng.choices(words, k=n)) for n in (65, 100, 160, 240, 320, 1000) for _ in range(10)]
+    docs = []
+    for k in range(180):
+        item = items[k % 60].split()
+        n = edits_allowed(len(item))
+        ends = [*range(n // 2), *range(len(item) - n + n // 2, len(item))]
+        for p in sorted((ends, rng.sample(range(len(item)), n), range(n))[k // 60], reverse=True):
+            item[p:p + 1] = [rng.choice(words)] if k % 2 else rng.choice([[], [rng.choice(words)], [item[p], rng.choice(words)]])
+        docs.append(" ".join(rng.choices(words, k=50) + item + rng.choices(words, k=50)))
+    docs += [f"before it {item} after" for item in items]
+    found = {(row, item): (at, edits) for row, item, at, edits in ItemSearch(list(range(60)), pa.array(items), 0.8).find(pa.array(docs))}
+    assert all(sum((k, k % 60) in found for k in range(lo, lo + 60)) >= 0.95 * 60 for lo in (0, 60, 120))
+    assert all(found[180 + i, i] == (2, 0) for i in range(60)) and len(found) <= 240
+
+
 def test_benchmark_search_on_odd_rows(spark):
     item = "Seven small boats left the old harbour before the first bell rang."
     docs = _docs(spark, [*ODD, f"intro text {item.upper()} and more", item.replace("small", "big"), "Seven small boats"])
