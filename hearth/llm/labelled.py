@@ -16,7 +16,7 @@ CUT = 0.3
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, usable: Column | None = None,
                     id_col: str = "doc_id", text_col: str = "text", lang_col: str | None = None) -> pa.Table:
-    """``(text, label, lang)`` of at most ``per_class`` documents of either label, 0 or 1, in the order of a hash of the id.
+    """``(turn, text, label, lang)`` of at most ``per_class`` documents of either label, 0 or 1, in the order of ``turn``, a hash of the id.
 
     ``usable`` limits the labels to learn from.  Only the chosen ids are joined with the texts, so the sample
     and the broadcast stay as small at any size of the corpus.
@@ -28,7 +28,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
                         (F.col(lang_col) if lang_col else F.lit(None)).cast("string").alias("lang"), turn.alias("turn"))
     found = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id").select("turn", "text", "label", "lang").toArrow()
-    return found.sort_by([("turn", "ascending"), ("label", "ascending")]).slice(0, 4 * per_class).drop_columns("turn").combine_chunks()
+    return found.sort_by([("turn", "ascending"), ("label", "ascending")]).slice(0, 4 * per_class).combine_chunks()
 
 
 def best_cut(logits: np.ndarray, labels: np.ndarray) -> float:

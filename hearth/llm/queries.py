@@ -16,8 +16,9 @@ from hearth.llm.secret_scan import CREDENTIALS, scan_secrets
 from hearth.llm.simhash_groups import near_duplicate_groups
 from hearth.llm.token_counts import count_tokens
 from hearth.llm.toxicity import PER_CLASS as TOXICITY_PER_CLASS
-from hearth.llm.toxicity import ToxicityModel, flag_toxic
+from hearth.llm.toxicity import ToxicityModel, flag_toxic, language_thresholds
 from hearth.llm.url_filter import filter_urls
+from hearth.session import checkpoint_root
 
 #: Hosts and paths that are allowed or blocked whatever the model says.
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"), ("block", "net", "/fr/")]
@@ -49,9 +50,12 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document; ``toxic`` decides by the threshold of the document's language."""
-    docs = _table(spark, root, "documents")
-    model = ToxicityModel(labelled_sample(docs, _table(spark, root, "labels"), "toxic", TOXICITY_PER_CLASS, ~_held_out(4, 2), lang_col="lang"))
-    return flag_toxic(score_documents(docs, model, lang_col="lang"), model).select(
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = ToxicityModel(labelled_sample(docs, labels, "toxic", TOXICITY_PER_CLASS, ~_held_out(4, 2), lang_col="lang"))
+    checkpoint_root(spark)
+    scored = score_documents(docs, model, lang_col="lang").checkpoint()
+    model.thresholds = language_thresholds(scored, labels, model, usable=~_held_out(4, 2))
+    return flag_toxic(scored, model).select(
         "doc_id", _held_out(4, 2).alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted"), "toxic")
 
 

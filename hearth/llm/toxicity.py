@@ -2,15 +2,17 @@
 
 Each word has a learned vector of its own and one of its first letters.  Filters over one,
 two and three words run along the text, the best match of each counts, and a logistic layer weighs them.
-Where a text counts as toxic is set for each language by itself, on labelled texts the filters have not learned from.
+Where a text counts as toxic is set for each language by itself, on all labelled texts the filters have not learned from.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm.labelled import CUT, best_cut, to_score
@@ -28,6 +30,9 @@ LEAST_SEEN, LEAST_ODDS = 4, 2.7
 #: A language gets a threshold of its own from this many labelled texts of either label on; else that of all languages holds.
 LEAST_TEXTS = 15
 
+#: Scores are counted in steps of this much of their log odds.
+ODDS_STEP = 0.02
+
 _WORDS = 1 << 16
 
 
@@ -39,12 +44,14 @@ class ToxicityModel:
         self.vectors = np.zeros((2 * BUCKETS, SIZE), np.float32)
         self.filters = [rng.normal(0, 0.3, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
         self.out, self.bias, self.cut = np.zeros(FILTERS * len(WIDTHS), np.float32), 0.0, 0.0
-        self.thresholds: dict[str, float] = {}
-        labels, langs = sample["label"].to_numpy(), np.array(sample["lang"].to_pylist(), object)
+        self.thresholds: dict[str, float] = {}  # see ``language_thresholds``
+        self.learned: list[int] = []  # ``turn`` of the texts that the filters learn from
+        labels = sample["label"].to_numpy()
         if len(set(labels.tolist())) < 2:
             return
         words, first = self._buckets(sample["text"].combine_chunks())
         learn, check = np.flatnonzero(np.arange(len(labels)) % 4 > 0), np.arange(0, len(labels), 4)
+        self.learned = sample["turn"].take(pa.array(learn)).to_pylist() if "turn" in sample.column_names else []
         texts = {i: words[:, first[i]:first[i + 1]] for i in learn if first[i + 1] > first[i]}
         seen = np.zeros((2, 2 * BUCKETS))
         for i, text in texts.items():
@@ -67,10 +74,6 @@ class ToxicityModel:
             check = np.arange(len(labels))
         logits = self._logits(words, first)
         self.cut = best_cut(logits[check], labels[check])
-        for lang in {x for x in langs[check] if x is not None}:
-            of = check[langs[check] == lang]
-            if min(np.bincount(labels[of], minlength=2)) >= LEAST_TEXTS:
-                self.thresholds[lang] = float(to_score(np.array([best_cut(logits[of], labels[of])]), self.cut)[0])
 
     @staticmethod
     def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -130,6 +133,32 @@ class ToxicityModel:
         return to_score(np.concatenate([np.zeros(0), *(self._logits(*self._buckets(part)) for part in slices(texts))]), self.cut)
 
 
+def language_thresholds(scored: DataFrame, labels: DataFrame, model: ToxicityModel, label_col: str = "toxic", usable: Column | None = None,
+                        id_col: str = "doc_id") -> dict[str, float]:
+    """The score from which on a text counts as toxic, for each language with ``LEAST_TEXTS`` labelled texts of either label.
+
+    ``scored`` has ``(id_col, lang, score)``.  All ``usable`` labels count, except those the filters have learned from; only
+    counts by language and step of the score are collected.
+    """
+    rows = labels.where(F.col(label_col).isin(0, 1) & (F.lit(True) if usable is None else usable)).select(
+        F.col(id_col).alias("id"), F.col(label_col).cast("long").alias("label"))
+    learned = scored.sparkSession.createDataFrame([(x,) for x in model.learned], "turn long")
+    least = F.lit(1e-16)
+    step = F.floor(F.log(F.greatest("score", least) / F.greatest(1 - F.col("score"), least)) / ODDS_STEP)
+    fresh = scored.where("lang is not null").select(F.col(id_col).alias("id"), "lang", step.alias("step"), F.xxhash64(id_col).alias("turn")).join(
+        F.broadcast(learned), "turn", "left_anti")
+    counts = fresh.join(rows, "id").groupBy("lang", "step").agg(F.sum(1 - F.col("label")).alias("clean"), F.sum("label").alias("toxic"))
+    thresholds = {}
+    for lang, steps in groupby(counts.orderBy("lang", "step").collect(), key=lambda r: r.lang):
+        x, clean, toxic = np.array([(r.step, r.clean, r.toxic) for r in steps], float).T
+        if min(clean.sum(), toxic.sum()) >= LEAST_TEXTS:
+            rate = np.concatenate([[0], clean.cumsum()]) / clean.sum() - np.concatenate([[0], toxic.cumsum()]) / toxic.sum()
+            edges = np.concatenate([x[:1], (x[:-1] + 1 + x[1:]) / 2, x[-1:] + 1])
+            best = np.flatnonzero(rate >= rate.max() - 1e-12)
+            thresholds[lang] = float(1 / (1 + np.exp(-edges[best[len(best) // 2]] * ODDS_STEP)))
+    return thresholds
+
+
 def flag_toxic(scored: DataFrame, model: ToxicityModel, lang_col: str = "lang", score_col: str = "score") -> DataFrame:
     """Adds ``toxic``: whether the score reaches the threshold of the row's language; unknown and null languages have the common one."""
     least = F.lit(CUT)

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.llm.bpe_codec import ChunkCodec, encode_documents
@@ -16,7 +17,7 @@ from hearth.llm.labelled import CUT, labelled_sample, score_documents
 from hearth.llm.quality import QualityModel, keep_good_documents
 from hearth.llm.text_arrays import ALPHANUMERIC, NOT_SPACE, hashed_words
 from hearth.llm.token_counts import count_tokens
-from hearth.llm.toxicity import ToxicityModel, flag_toxic
+from hearth.llm.toxicity import ToxicityModel, flag_toxic, language_thresholds
 
 DOCS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType()), T.StructField("n_tokens", T.StringType()),
                      T.StructField("score", T.StringType()), T.StructField("lang", T.StringType())])
@@ -119,6 +120,19 @@ def test_sample_is_bounded_and_filter_keeps_columns(spark):
     assert flag_toxic(score_documents(docs, toxic, lang_col="lang"), toxic).where("toxic").count() == 50
 
 
+def test_thresholds_come_from_all_labels_not_learned_from(spark):
+    # Made-up scores: labels part at 0.55 in one language and at 0.15 in the other, which few texts of the sample are in.
+    rows = [(i, lang, low + 0.1 * (i % 2) + i / 1e5, i % 2) for lang, low, ids in (("xx", 0.5, range(200)), ("yy", 0.1, range(200, 260)), ("zz", 0.1, range(260, 280))) for i in ids]
+    rows += [(i, "yy", 0.9, 0) for i in range(300, 400)]  # learned from
+    table = spark.createDataFrame(rows, "doc_id long, lang string, score double, toxic int")
+    sample = labelled_sample(table.withColumn("text", F.lit("some text")), table.where("doc_id >= 300 or doc_id = 1"), "toxic", 200, lang_col="lang")
+    model = ToxicityModel(sample)
+    assert len(model.learned) == 75 and not model.thresholds
+    model.learned = sample["turn"].to_pylist()
+    found = language_thresholds(table.drop("toxic"), table.select("doc_id", "toxic"), model)
+    assert found.keys() == {"xx", "yy"} and 0.502 < found["xx"] < 0.6 and 0.103 < found["yy"] < 0.2
+
+
 def _edits(item: list, region: list) -> int:
     last = [0] * (len(region) + 1)
     for i, x in enumerate(item, 1):
