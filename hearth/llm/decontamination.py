@@ -38,6 +38,7 @@ PIECE_WORDS = 64
 BLOCK_WORDS = 1_000_000
 
 _WORDS = 1 << 18
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,6 +46,11 @@ def edits_allowed(words: int, similarity: float = SIMILARITY) -> int:
     return int((1 - similarity) * words + 1e-9)
 
 
+def _spaced(texts: pa.Array | pa.Scalar) -> pa.Array | pa.Scalar:
+    """Makes a word of every character in scripts that put no spaces between words."""
+    return pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
+
+
 class ItemIndex:
     """Hash tables of one direction for items of ``PIECE_WORDS`` at most, given as hashed words end to end."""
 
@@ -154,7 +160,7 @@ class ItemSearch:
     """Finds the items of one block in the documents of a batch."""
 
     def __init__(self, ids: list, texts: pa.Array, similarity: float):
-        words, first, _ = hashed_words(pc.utf8_lower(texts))
+        words, first, _ = hashed_words(_spaced(pc.utf8_lower(texts)))
         enough = np.diff(first) >= LEAST_WORDS
         self.ids = [x for x, e in zip(ids, enough, strict=True) if e]
         self._items = [words[a:b] for a, b, e in zip(first[:-1], first[1:], enough, strict=True) if e]
@@ -169,7 +175,7 @@ class ItemSearch:
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """``(row, item, first word, edits)`` for every item a text holds, at the passage with the fewest edits."""
-        words, first, _ = hashed_words(pc.utf8_lower(texts))
+        words, first, _ = hashed_words(_spaced(pc.utf8_lower(texts)))
         for lo, hi in row_groups(first, _WORDS) if self._indexes else ():
             part, edges = words[first[lo]:first[hi]], first[lo:hi + 1] - first[lo]
             begin, piece = self._indexes[0].candidates(part, edges)
@@ -211,7 +217,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                          item_text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``(id_col, item_id_col, first_word, n_words, edits)``: the items that documents hold, each at its closest passage.
 
-    Words are runs of letters and digits, upper and lower case alike.  An item of n words is found where at most
+    Words are runs of letters and digits, upper and lower case alike; in scripts without spaces every character is one.  An item of n words is found where at most
     (1 - ``similarity``) n words have to be inserted, deleted or replaced.  Items and documents that are null, empty or under ``LEAST_WORDS`` words
     are never found.  Repeated rows of either table give repeated rows; other columns are left out, so their names cannot
     clash.  Documents are read once for each ``BLOCK_WORDS`` words of the benchmark and never shuffled.
@@ -242,7 +248,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
         if text is not None:
             block[0].append(i)
             block[1].append(text)
-            size += len(text.split())
+            size += len(_spaced(pa.scalar(text)).as_py().split())
         if text is None and (block[0] or found is None) or size >= BLOCK_WORDS:
             part = docs.select(id_col, text_col).mapInArrow(search_for(block), schema)
             found, block, size = part if found is None else found.union(part), ([], []), 0

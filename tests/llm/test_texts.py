@@ -185,6 +185,13 @@ def test_long_benchmark_items_are_found_wherever_their_edits_fall():
     assert all(found[180 + i, i] == (2, 0) for i in range(60)) and len(found) <= 240
 
 
+def test_benchmark_items_without_spaces_are_found():
+    items = ["七艘小船在第一声钟响之前离开了旧港口", "最初の鐘が鳴る前に七隻の小舟が古い港を出た", "เรือเล็กเจ็ดลำออกจากท่าเรือเก่า"]
+    docs = [f"前文{item}后文 and more" for item in items] + [items[0].replace("小", "大"), "七艘小船"]
+    found = {(row, item, edits) for row, item, _, edits in ItemSearch([0, 1, 2], pa.array(items), 0.8).find(pa.array(docs))}
+    assert found == {(0, 0, 0), (1, 1, 0), (2, 2, 0), (3, 0, 1)}
+
+
 def test_benchmark_search_on_odd_rows(spark):
     item = "Seven small boats left the old harbour before the first bell rang."
     docs = _docs(spark, [*ODD, f"intro text {item.upper()} and more", item.replace("small", "big"), "Seven small boats"])
