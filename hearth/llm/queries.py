@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +13,14 @@ from hearth.llm.bpe_codec import encode_documents
 from hearth.llm.chat_format import digest_chats, format_chats
 from hearth.llm.decontamination import find_benchmark_items
 from hearth.llm.embedding_links import linked_vectors
+from hearth.llm.inner_products import largest_inner_products
 from hearth.llm.labelled import CUT, labelled_sample, score_documents
+from hearth.llm.prefix_trie import prefix_trie
 from hearth.llm.quality import PER_CLASS as QUALITY_PER_CLASS
 from hearth.llm.quality import QualityModel
 from hearth.llm.secret_scan import CREDENTIALS, scan_secrets
 from hearth.llm.simhash_groups import near_duplicate_groups
+from hearth.llm.spelling_variants import spelling_variants
 from hearth.llm.token_counts import count_tokens
 from hearth.llm.toxicity import PER_CLASS as TOXICITY_PER_CLASS
 from hearth.llm.toxicity import ToxicityModel, flag_toxic, language_thresholds
@@ -103,3 +110,48 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Formats conversations for training and reports what can be read back from the result."""
     return digest_chats(format_chats(conversations))
+
+
+def word_variants(docs: DataFrame) -> DataFrame:
+    """Every word of the documents with the commoner word that it is probably a misspelling of."""
+    return spelling_variants(docs)
+
+
+def nearest_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """For every fiftieth embedding the five others with the largest inner products, in steps of 1/256 a component."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    steps = F.when(finite, F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
+    vectors = _table(spark, root, "embeddings").select("vec_id", steps.alias("steps"))
+    return largest_inner_products(vectors, F.col("vec_id") % 50 == 0, 5, vector_col="steps")
+
+
+def _id_digests(ends: DataFrame) -> DataFrame:
+    """``(sequence, ends_sha256)``: a digest of the ids of all conversations that end alike, in ascending order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, digest = None, hashlib.sha256()
+        for batch in batches:
+            names, ids = batch.column(0).to_pylist(), batch.column(1).to_numpy()
+            starts = [0, *(i for i in range(1, len(names)) if names[i] != names[i - 1])] if names else []
+            done = []
+            for lo, hi in zip(starts, [*starts[1:], len(names)], strict=True):
+                listed = ",".join(map(str, ids[lo:hi].tolist()))
+                if names[lo] == current:
+                    digest.update(f",{listed}".encode())
+                    continue
+                done.append((current, digest.hexdigest()))
+                current, digest = names[lo], hashlib.sha256(listed.encode())
+            done = [d for d in done if d[0] is not None]
+            yield pa.RecordBatch.from_arrays([pa.array([d[i] for d in done], pa.string()) for i in (0, 1)], ["sequence", "ends_sha256"])
+        if current is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([current]), pa.array([digest.hexdigest()])], ["sequence", "ends_sha256"])
+
+    return ends.where("conv_id is not null").select("sequence", "conv_id").repartition("sequence").sortWithinPartitions("sequence", "conv_id").mapInArrow(
+        run, "sequence string, ends_sha256 string")
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations, how much repeated text it stands for, and a digest of the conversations that end there."""
+    trie = prefix_trie(turns, conversations)
+    return trie.nodes.join(_id_digests(trie.ends), "sequence", "left").withColumn(
+        "ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256))).select(
+        "conv_id", F.col("depth").cast("long"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
