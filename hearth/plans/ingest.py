@@ -1,14 +1,21 @@
-"""Loading the landed source files: every source in the shape its provider ships, checked in as a typed table."""
+"""Loading the landed source files: every source in the shape its provider ships, checked in as a typed table.
+
+A delivery is checked before it is loaded.  A table is replaced only if all files of its source can be read in full; otherwise
+it stays as it was, and what is damaged goes to a quarantine with its file and the reason.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.session import output_root
+from hearth.sources.damage import damaged_header_arrays, damaged_lines, damaged_record_documents
 from hearth.sources.files import cast_to, read_delimited, read_header_array_json, read_json_records
 from hearth.sources.schemas import SCHEMAS
 from hearth.sources.sinks import VersionedTable
@@ -16,30 +23,72 @@ from hearth.sources.sinks import VersionedTable
 Reader = Callable[[SparkSession, str, T.StructType], DataFrame]
 
 
-def _records(field: str) -> Reader:
-    return lambda spark, path, schema: read_json_records(spark, path, field, schema)
+class DamagedSources(RuntimeError):
+    """Files of a delivery cannot be read in full."""
+
+
+class Shape(NamedTuple):
+    """How the files of a source are read, and how what is damaged in them is found."""
+
+    read: Reader
+    damaged: Reader
 
 
-def _header_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return cast_to(read_header_array_json(spark, path, schema.names), schema)
+def _records(field: str) -> Shape:
+    return Shape(lambda spark, path, schema: read_json_records(spark, path, field, schema), lambda spark, path, schema: damaged_record_documents(spark, path, field))
 
 
-def _delimited(sep: str, header: bool) -> Reader:
-    return lambda spark, path, schema: read_delimited(spark, path, schema, sep, header, line_breaks=True)
+def _delimited(sep: str, header: bool) -> Shape:
+    return Shape(partial(read_delimited, sep=sep, header=header, line_breaks=True), partial(damaged_lines, sep=sep, header=header, line_breaks=True))
 
 
-#: How each source arrives.
-SOURCE_SHAPES: dict[str, Reader] = {
+_HEADER_ARRAY = Shape(lambda spark, path, schema: cast_to(read_header_array_json(spark, path, schema.names), schema), lambda spark, path, schema: damaged_header_arrays(spark, path))
+
+_SHAPES = {
     "region_catalog": _delimited(",", header=True),
     "indicator_catalog": _delimited(",", header=True),
     "zip_crosswalk": _records("data.results"),
     "county_codes": _delimited(",", header=False),
     "metro_map": _delimited("\t", header=True),
-    "acs_vacancy": _header_array,
-    "acs_tenure": _header_array,
+    "acs_vacancy": _HEADER_ARRAY,
+    "acs_tenure": _HEADER_ARRAY,
     "price_index": _records("observations"),
 }
 
+#: How each source is read.
+SOURCE_SHAPES: dict[str, Reader] = {source: shape.read for source, shape in _SHAPES.items()}
+
+
+def source_table(spark: SparkSession, tables: str, source: str) -> VersionedTable:
+    """The table that a source is loaded into."""
+    return VersionedTable(spark, f"{tables}/{source}")
+
+
+def quarantine(spark: SparkSession, tables: str, source: str) -> VersionedTable:
+    """``(file, reason, record)`` for what was damaged in the last delivery of a source that had damage."""
+    return VersionedTable(spark, f"{tables}/quarantine/{source}")
+
+
+def load_delivery(spark: SparkSession, landed: str, tables: str, sources: Iterable[str] = tuple(_SHAPES)) -> DataFrame:
+    """Loads ``<landed>/<source>`` of each source over its table in ``tables``, unless something in it is damaged.
+
+    Returns ``(source, status, reason, row_count)``: ``replaced``, or ``kept`` with the reason (the first in alphabetical order) and the table as it was before;
+    ``row_count`` is null for a source that was never loaded.
+    """
+    outcome = []
+    for source in sources:
+        shape, schema, path = _SHAPES[source], SCHEMAS[source], f"{landed}/{source}"
+        table, damaged = source_table(spark, tables, source), shape.damaged(spark, path, schema)
+        reason = damaged.agg(F.min("reason")).first()[0]
+        if reason is None:
+            table.replace(shape.read(spark, path, schema), note=landed)
+        else:
+            quarantine(spark, tables, source).replace(damaged, note=landed)
+        held = table.latest()
+        rows = None if held is None else spark.read.schema(schema).parquet(held["path"]).count()
+        outcome.append((source, "kept" if reason else "replaced", reason, rows))
+    return spark.createDataFrame(outcome, "source string, status string, reason string, row_count long")
+
 
 def control_totals(source: str, rows: DataFrame) -> DataFrame:
     """One row: the table's rows, its null cells (NaN is null), and the characters of all its text columns."""
@@ -54,12 +103,15 @@ def control_totals(source: str, rows: DataFrame) -> DataFrame:
 def ingest_sources(spark: SparkSession, landed: str) -> DataFrame:
     """Load the files of every source from ``<landed>/<source>`` and publish each as a table of its own.
 
-    Returns the control totals ``(source, row_count, null_cells, text_chars)``, counted on what was written.
+    Returns the control totals ``(source, row_count, null_cells, text_chars)``, counted on what was written.  Raises
+    :class:`DamagedSources` if any file cannot be read in full; sound sources are loaded all the same.
     """
+    tables = output_root(spark, landed, "sources")
+    kept = [f"{r.source} ({r.reason})" for r in load_delivery(spark, landed, tables).where("status = 'kept'").collect()]
+    if kept:
+        raise DamagedSources(f"not loaded from {landed}: {', '.join(kept)}")
     totals = None
-    for source, read in SOURCE_SHAPES.items():
-        table = VersionedTable(spark, output_root(spark, landed, source))
-        written = spark.read.schema(SCHEMAS[source]).parquet(table.replace(read(spark, f"{landed}/{source}", SCHEMAS[source])))
-        row = control_totals(source, written)
+    for source in _SHAPES:
+        row = control_totals(source, spark.read.schema(SCHEMAS[source]).parquet(source_table(spark, tables, source).current_path()))
         totals = row if totals is None else totals.union(row)
     return totals

@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 #: Read as null.  Stands for an empty field without quotes, so that an empty text in quotes stays a text; files do not hold it.
-_NO_FIELD = "\u0001"
+NO_FIELD = "\u0001"
 
 
 def read_catalog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -34,9 +34,14 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     Empty fields are null, ``""`` is an empty text, and a quote inside quotes is doubled.  With
     ``line_breaks`` quoted text may hold some, lines end in a line feed, and one task reads each file.
     """
+    return delimited_reader(spark, schema, sep, header, line_breaks).csv(path)
+
+
+def delimited_reader(spark: SparkSession, schema: T.StructType, sep: str, header: bool, line_breaks: bool) -> DataFrameReader:
+    """How delimited text is read, see :func:`read_delimited`."""
     reader = spark.read.schema(schema).option("sep", sep).option("header", header).option("quote", '"').option("escape", '"').option(
-        "nullValue", _NO_FIELD).option("mode", "PERMISSIVE")
-    return (reader.option("multiLine", True).option("lineSep", "\n") if line_breaks else reader).csv(path)
+        "nullValue", NO_FIELD).option("mode", "PERMISSIVE")
+    return reader.option("multiLine", True).option("lineSep", "\n") if line_breaks else reader
 
 
 def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.plans.ingest import SOURCE_SHAPES, ingest_sources
+from hearth.plans.ingest import SOURCE_SHAPES, DamagedSources, ingest_sources, load_delivery, quarantine, source_table
 from hearth.sources import files
 from hearth.sources.schemas import COUNTY_CODES, REGION_CATALOG, VALUE_HISTORY
 from hearth.sources.sinks import publish_view, write_parquet, write_partitioned
@@ -73,6 +74,39 @@ def test_ingest_publishes_typed_tables_with_totals(spark, tmp_path):
                    "acs_tenure": (0, 0, 0), "county_codes": (0, 0, 0), "region_catalog": (0, 0, 0), "indicator_catalog": (0, 0, 0)}
 
 
+def test_damaged_files_never_replace_a_table(spark, tmp_path):
+    # Deliveries and their damage are made up for this test.
+    index, header = {"observations": [{"date": "2020-01-01", "value": "1"}]}, ["NAME", "vintage"]
+    sound = {"price_index": json.dumps(index), "acs_tenure": json.dumps([header, ["a", 1], ["b", 2]]), "county_codes": 'CA,06,001,"x,\ny",H1\n', "metro_map": "RegionID\tSizeRank\n7\t1\n"}
+    damage = [("price_index", sound["price_index"][:-20], "incomplete"), ("price_index", '{"error": "busy"}', "incomplete"), ("price_index", "", "incomplete"),
+              ("acs_tenure", sound["acs_tenure"][:-4], "incomplete"), ("acs_tenure", json.dumps([header, ["a", 1, "more"]]), "fields"), ("acs_tenure", "[]", "incomplete"),
+              ("county_codes", "CA,06,001,x,H1\nCA,06,001,x,H1,\n", "fields"), ("county_codes", 'CA,06,001,"x,H1\nCA,06,002,y,H1\n', "incomplete"), ("metro_map", "a\n" + "1\t" * 9 + "\n", "fields")]
+
+    def load(name: str, files: dict) -> dict:
+        for source, texts in files.items():
+            (tmp_path / name / source).mkdir(parents=True)
+            for i, text in enumerate(texts):
+                (tmp_path / name / source / str(i)).write_text(text)
+        return {r.source: tuple(r)[1:] for r in load_delivery(spark, str(tmp_path / name), str(tmp_path / "tables"), files).collect()}
+
+    assert load("first", {s: [text] for s, text in sound.items()}) == {s: ("replaced", None, 2 if s == "acs_tenure" else 1) for s in sound}
+    before = {s: source_table(spark, str(tmp_path / "tables"), s).current_path() for s in sound}
+    for k, (source, text, reason) in enumerate(damage):
+        assert load(f"damaged{k}", {source: [sound[source], text]}) == {source: ("kept", reason, 2 if source == "acs_tenure" else 1)}, text
+        assert source_table(spark, str(tmp_path / "tables"), source).current_path() == before[source]
+        found = quarantine(spark, str(tmp_path / "tables"), source).read().collect()
+        assert [(r.file.rsplit("/", 1)[1], r.reason) for r in found] == [("1", reason)], text
+    assert load("good", {s: [text, text] for s, text in sound.items()}) == {s: ("replaced", None, 4 if s == "acs_tenure" else 2) for s in sound}
+
+
+def test_ingest_stops_at_damaged_files(spark, tmp_path):
+    for name in SOURCE_SHAPES:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "0").write_text('{"observations": [' if name == "price_index" else '{"data": {"results": []}}' if name == "zip_crosswalk" else '[["NAME"]]' if "acs" in name else "")
+    with pytest.raises(DamagedSources, match="price_index"):
+        ingest_sources(spark, str(tmp_path))
+
+
 def test_history_scan_filters(spark, tmp_path):
     df = spark.createDataFrame(
         [("ZSFH", "1", None, 1.0), ("ZCON", "2", None, 2.0), ("ZALH", "1", None, 3.0)],
