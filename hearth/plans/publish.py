@@ -80,14 +80,14 @@ def load_warehouse(spark: SparkSession, root: str, fact_version: str, fingerprin
     """
     rows = wh.warehouse_rows(spark.read.parquet(fact_version))
     table_version = _table(spark, root, "warehouse", scope).replace(rows, note=fingerprint)
-    published = publish_table(spark, relation_name(root, "warehouse", scope), table_version)
+    published = publish_table(spark, relation_name(root, "warehouse", scope), table_version, rows.schema)
 
     def write_copy(path: str) -> None:
         (clustered_by_day(published, "date", "zip_code").write.mode("overwrite")
          .option("compression", "gzip").partitionBy("date").parquet(path))
 
     copy_version = _table(spark, root, "warehouse_by_day", scope).publish(write_copy, note=fingerprint)
-    publish_table(spark, relation_name(root, "partitioned", scope), copy_version)
+    publish_table(spark, relation_name(root, "partitioned", scope), copy_version, rows.schema, ["date"])
     return table_version, copy_version
 
 
@@ -117,7 +117,7 @@ def build_core_mart(spark: SparkSession, root: str, legacy_numerator: bool = Fal
     mart = wh.core_mart(staged, SourceTables(spark, root).state_divisions, growth).orderBy("date", "zip_code")
     name = "core_mart_legacy" if legacy_numerator else "core_mart"
     path = _table(spark, root, name, scope).replace(mart, note=fingerprint)
-    publish_table(spark, relation_name(root, "mart_legacy" if legacy_numerator else "mart", scope), path)
+    publish_table(spark, relation_name(root, "mart_legacy" if legacy_numerator else "mart", scope), path, mart.schema)
     return path
 
 
@@ -162,13 +162,15 @@ def monthly_refresh(spark: SparkSession, root: str, stop_after: str | None = Non
     fact_path(spark, root, fingerprint, scope)
     done("fact")
     copy = published_copy(spark, root, fingerprint, scope)
-    publish_table(spark, relation_name(root, "warehouse", scope), _table(spark, root, "warehouse", scope).current_path())
-    publish_table(spark, relation_name(root, "partitioned", scope), copy)
+    whole = _table(spark, root, "warehouse", scope).current_path()
+    columns = spark.read.parquet(whole).schema
+    publish_table(spark, relation_name(root, "warehouse", scope), whole, columns)
+    publish_table(spark, relation_name(root, "partitioned", scope), copy, columns, ["date"])
     done("warehouse_by_day")
     mart = _table(spark, root, "core_mart", scope).current_for(fingerprint)
     if mart is None:
         mart = build_core_mart(spark, root, False, fingerprint, scope)
     else:
         staging_view(spark, root, fingerprint, scope)
-        publish_table(spark, relation_name(root, "mart", scope), mart)
+        publish_table(spark, relation_name(root, "mart", scope), mart, spark.read.parquet(mart).schema)
     return read_mart(spark, mart)

@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Compression of published Parquet files.
 COMPRESSION = "gzip"
@@ -60,15 +61,29 @@ def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     return spark.table(name)
 
 
-def publish_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+def publish_table(spark: SparkSession, name: str, path: str, columns: StructType, partition_by: Sequence[str] = ()) -> DataFrame:
     """Point the catalogue table ``name`` at the Parquet files of a committed version.
 
-    The table is external: replacing its entry never deletes files.
+    A table that exists has its location changed, which is one step in the catalogue: readers find all old rows or all new ones, and
+    a stop leaves the old ones.  A name that already points there is left alone.  Only a change of columns creates the table anew.
+    Partitions are found in the folders and not listed in the catalogue, so a location says everything there is to know about a version.
+    The table is external: replacing its entry never deletes files.  A session that has read the name before may keep
+    reading the version it knows until it runs ``REFRESH TABLE``.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    if any(c.isPartition for c in spark.catalog.listColumns(name)):
-        spark.catalog.recoverPartitions(name)
+    fields = sorted(columns.fields, key=lambda f: f.name in partition_by)
+    if spark.catalog.tableExists(name):
+        held = [(c.name, c.dataType, c.isPartition) for c in spark.catalog.listColumns(name)]
+        if held == [(f.name, f.dataType.simpleString(), f.name in partition_by) for f in fields]:
+            place = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()[1]
+            if place.rstrip("/").rsplit("/", 1)[-1] != path.rstrip("/").rsplit("/", 1)[-1]:  # a version's folder has a name of its own
+                spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+    listed = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    maker = spark.newSession()
+    maker.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+    maker.sql(f"CREATE TABLE {name} ({listed}) USING parquet {parts} LOCATION '{path}'")
     return spark.table(name)
 
 

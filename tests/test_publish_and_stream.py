@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import shutil
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from hearth import queries
 from hearth.operators.grid import grid_cells
 from hearth.plans import publish as pub
 from hearth.plans.history import month_end_values
-from hearth.sources.sinks import VersionedTable
+from hearth.sources.sinks import VersionedTable, publish_table, write_parquet
 from hearth.sources.tables import read_table
 from hearth.streaming.month_end import current_month_end, run_month_end_stream
 from tests.compare import same_rows, spark_rows
@@ -70,6 +71,34 @@ def test_refresh_follows_its_inputs(spark, small_root, moving_root):
     assert _value(other.table(names["mart"])) == _value(other.table(names["staging"])) == first
 
 
+@pytest.mark.parametrize("parts", [[], ["day"]])
+def test_readers_by_name_always_find_one_whole_version(spark, tmp_path, parts):
+    """A reader in a loop meets neither a missing nor an empty nor a mixed table while versions are swapped."""
+    name, seen, done = f"swapped_{len(parts)}", [], threading.Event()
+    versions = [spark.range(100 + v).select("id", F.lit(v).alias("version"), (F.col("id") % (2 + v)).alias("day")) for v in range(6)]
+    for v, rows in enumerate(versions):
+        write_parquet(rows, str(tmp_path / str(v)), partition_by=parts)
+    publish_table(spark, name, str(tmp_path / "0"), versions[0].schema, parts)
+
+    def read() -> None:
+        while not done.is_set():
+            try:
+                seen.append(tuple(spark.newSession().table(name).agg(F.min("version"), F.max("version"), F.count("*"), F.max("day")).first()))
+            except Exception as error:  # kept for the assertion below, since a thread's errors are lost
+                seen.append(error)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for v, rows in [*enumerate(versions), *enumerate(versions)]:
+        got = publish_table(spark, name, str(tmp_path / str(v)), rows.schema, parts)
+        assert tuple(got.agg(F.min("version"), F.max("version"), F.count("*")).first()) == (v, v, 100 + v)
+    done.set()
+    reader.join()
+    assert len(seen) > 3 and set(seen) <= {(v, v, 100 + v, 1 + v) for v in range(6)}
+    wider = publish_table(spark, name, str(tmp_path / "0"), versions[0].withColumn("more", F.lit(1)).schema, parts)
+    assert wider.where("more is null").count() == 100
+
+
 def test_relations_agree(spark, small_root):
     rows = queries.published_relations(spark, small_root).collect()
     assert [(r.relation, r.kind, r.column_count) for r in rows] == [("warehouse", "table", 26), ("partitioned", "table", 26), ("staging", "view", 25), ("mart", "table", 35)]
