@@ -1,35 +1,57 @@
-"""Completing a sparse panel to a dense grid of its observed members."""
+"""Completing a sparse panel to a dense grid of its observed members.
+
+The grid itself is never shuffled.  Each unit (ZIP) gathers the numbers of the cells it has been observed in, one
+compact row a unit, and the task that holds this row writes out the cells that are missing from it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.operators.joins import broadcast_lookup
 
 
+def _members(df: DataFrame, dim: str) -> DataFrame:
+    return df.select(dim).where(F.col(dim).isNotNull()).distinct()
+
+
+def _spread(units: DataFrame, large_dim: str) -> DataFrame:
+    """Deals units over all shuffle partitions.
+
+    They are few bytes, which adaptive execution would merge into one task that then writes every cell.  (They are dealt by a hash:
+    dealt by the column itself they would count as dealt already, by the aggregation.)
+    """
+    parts = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return units.repartition(parts, F.xxhash64(large_dim))
+
+
 def grid_cells(df: DataFrame, small_dims: Sequence[str], large_dim: str) -> DataFrame:
     """Every combination of the distinct non-null values of the grid dimensions.
 
     No member is invented: a date observed for one ZIP enters the grid for all.  The
     small dimensions are bounded, dates by the calendar and indicators by the requested
-    list, and are broadcast one after the other.  The large dimension (ZIPs) is dealt over all
-    shuffle partitions first: its distinct members are few bytes, which adaptive
-    execution would merge into one task that then emits every cell.  (They are dealt by a hash:
-    dealt by the column itself they would count as dealt already, by the aggregation.)
+    list, and are broadcast one after the other.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = df.select(large_dim).where(F.col(large_dim).isNotNull()).distinct().repartition(parts, F.xxhash64(large_dim))
+    cells = _spread(_members(df, large_dim), large_dim)
     for d in small_dims:
-        cells = cells.crossJoin(broadcast_lookup(df.select(d).where(F.col(d).isNotNull()).distinct()))
+        cells = cells.crossJoin(broadcast_lookup(_members(df, d)))
     return cells.select(*small_dims, large_dim)
 
 
-def missing_cells(grid: DataFrame, observed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Grid cells with no observed row (an anti-join on the cell keys; nulls never match)."""
-    return grid.join(observed.select(*keys), on=list(keys), how="left_anti")
+def missing_cells(df: DataFrame, small_dims: Sequence[str], large_dim: str, observed: Column) -> DataFrame:
+    """Grid cells of ``df`` without a row for which ``observed`` holds."""
+    combined = reduce(DataFrame.crossJoin, (broadcast_lookup(_members(df, d)) for d in small_dims))
+    numbered = broadcast_lookup(combined.withColumn("_cell", F.row_number().over(Window.orderBy(*small_dims))))
+    seen = df.where(F.col(large_dim).isNotNull()).join(numbered, list(small_dims), "left").groupBy(large_dim).agg(
+        F.collect_set(F.when(observed, F.col("_cell"))).alias("_seen"))
+    last = numbered.agg(F.max("_cell").alias("_last"))
+    absent = F.array_except(F.sequence(F.lit(1), F.col("_last")), F.col("_seen"))
+    return _spread(seen, large_dim).crossJoin(broadcast_lookup(last)).where("_last is not null").select(
+        large_dim, F.explode(absent).alias("_cell")).join(numbered, "_cell").select(*small_dims, large_dim)
 
 
 def complete_grid(df: DataFrame, small_dims: Sequence[str], large_dim: str, value: str) -> DataFrame:
@@ -38,12 +60,9 @@ def complete_grid(df: DataFrame, small_dims: Sequence[str], large_dim: str, valu
     keys = [*small_dims, large_dim]
     clean = F.when(~F.isnan(F.col(value)), F.col(value))
     observed = (
-        df.where(clean.isNotNull())
+        df.where(clean.isNotNull()).dropna(subset=keys)
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("observed_rows"), F.avg(clean).alias(value))
     )
-    return (
-        grid_cells(df, small_dims, large_dim)
-        .join(observed, on=keys, how="left")
-        .select(*keys, F.coalesce("observed_rows", F.lit(0)).alias("observed_rows"), value)
-    )
+    absent = missing_cells(df, small_dims, large_dim, clean.isNotNull())
+    return observed.union(absent.select(*keys, F.lit(0).cast("long"), F.lit(None).cast(observed.schema[value].dataType)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.operators.dedup import keep_first
-from hearth.operators.grid import grid_cells, missing_cells
+from hearth.operators.grid import missing_cells
 
 
 def group_means(observed: DataFrame, cell_keys: Sequence[str], levels: Sequence[tuple[str, Sequence[str]]],
@@ -84,12 +84,11 @@ def impute_hierarchical(
       whose keys are all non-null and that has observations; ``flag`` names the level.
       Cells no level can fill are dropped.  Filled values never feed the means.
     """
-    cell = [*small_dims, unit]
     clean = F.when(~F.isnan(F.col(value)), F.col(value))
     observed = panel.where(clean.isNotNull())
     means = group_means(observed, small_dims, levels, value)
 
-    missing = missing_cells(grid_cells(panel, small_dims, unit), observed, cell)
+    missing = missing_cells(panel, small_dims, unit, clean.isNotNull())
     filled = carry_attributes(missing, panel, unit, newest_order, [*small_dims, value]).where(F.col(require).isNotNull())
 
     fill_value: Column | None = None

@@ -109,12 +109,14 @@ def staging_view(spark: SparkSession, root: str, fingerprint: str | None = None,
 
 def build_core_mart(spark: SparkSession, root: str, legacy_numerator: bool = False, fingerprint: str | None = None,
                     scope: Scope | None = None) -> str:
-    """Build the core mart over the published staging view and materialise it as a table,
-    written in date and ZIP order.  Returns the committed version's path."""
+    """Build the core mart over the published staging view and materialise it as a table.
+
+    Every file is sorted by date and ZIP, which narrows later scans; the order over all files is made once, when the mart is
+    read.  Returns the committed version's path."""
     fingerprint = fingerprint or input_fingerprint(spark, root, scope=scope)
     staged = staging_view(spark, root, fingerprint, scope)
     growth = wh.aggregate_growth(wh.zip_month_wealth(staged), legacy_numerator=legacy_numerator)
-    mart = wh.core_mart(staged, SourceTables(spark, root).state_divisions, growth).orderBy("date", "zip_code")
+    mart = wh.core_mart(staged, SourceTables(spark, root).state_divisions, growth).sortWithinPartitions("date", "zip_code")
     name = "core_mart_legacy" if legacy_numerator else "core_mart"
     path = _table(spark, root, name, scope).replace(mart, note=fingerprint)
     publish_table(spark, relation_name(root, "mart_legacy" if legacy_numerator else "mart", scope), path, mart.schema)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import Row
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from hearth.functions.names import ColumnNameCollision, safe_name, sanitize_columns
 from hearth.operators.asof import asof_nearest
 from hearth.operators.dedup import latest_per_period
+from hearth.operators.grid import complete_grid, missing_cells
 from hearth.operators.growth import row_lag_growth
 from hearth.plans import geography as geo
 from hearth.plans import survey as sv
@@ -270,3 +272,21 @@ def test_fill_undefined_shares_uses_weighted_vintage_mean(spark):
     assert filled["a"].units_sf == pytest.approx(plain["a"].units_sf)
     shares = {r.zip_code: (r.p_own, r.p_sf) for r in sv.tenure_shares_filled(survey).collect()}
     assert shares["b"] == (pytest.approx(0.8), pytest.approx(1.0))
+
+
+def test_missing_cells_are_found_without_shuffling_the_grid(spark):
+    rng = random.Random(5)
+    days = [D(2020, m, 28) for m in range(1, 7)]
+    rows = [(rng.choice([*"abcdefgh", None]), rng.choice([*days, None]), rng.choice(["x", "y", None]), rng.choice([1.0, 3.0, None, float("nan")])) for _ in range(60)]
+    panel = spark.createDataFrame(rows, "zip string, date date, kind string, value double")
+    seen = defaultdict(list)
+    for z, d, k, v in rows:
+        if v and v == v and None not in (z, d, k):
+            seen[d, k, z].append(v)
+    grid = [(d, k, z) for d in {r[1] for r in rows} - {None} for k in ("x", "y") for z in {r[0] for r in rows} - {None}]
+    got = complete_grid(panel, ["date", "kind"], "zip", "value")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(((*c, len(seen[c]), sum(seen[c]) / len(seen[c]) if seen[c] else None) for c in grid), key=str)
+    absent = missing_cells(panel, ["date", "kind"], "zip", F.col("value") > 0)
+    plan = absent._jdf.queryExecution().executedPlan().toString()
+    assert "explode" in plan.split("REPARTITION_BY_NUM")[0] and "SortMergeJoin" not in plan  # cells arise after the last shuffle
+    assert missing_cells(panel.limit(0), ["date", "kind"], "zip", F.lit(True)).count() == 0
