@@ -18,7 +18,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.llm.bpe_codec import shared_codec
@@ -26,7 +26,7 @@ from hearth.llm.bpe_codec import shared_codec
 #: Tokens in a window, and how many of them may repeat earlier turns.
 BUDGET, HISTORY = 2048, 512
 
-#: Turn numbers in a section, and how many of the last ones the next section is handed too.
+#: Turns in a section, and how many of the last ones the next section is handed too.
 SECTION_TURNS, HANDED_TURNS = 2048, 64
 
 LEARNED_ROLE, RETAINED_ROLE = "assistant", "system"
@@ -62,8 +62,8 @@ class _Chat:
 
     def add(self, turn: tuple[str, str, int], kind: int) -> None:
         if kind == _LEAD:
-            self.goes_on, self.lead = True, [turn] if turn[2] <= self.budget // 2 else []
-        elif kind == _OWN and turn[0] == RETAINED_ROLE and not (self.goes_on or self.window or self.turns or self.lead) and turn[2] <= self.budget // 2:
+            self.goes_on, self.lead = True, [turn]
+        elif kind == _OWN and turn[0] == RETAINED_ROLE and not (self.goes_on or self.window or self.turns or self.lead):
             self.lead = [turn]
         elif kind == _OWN or self.turns or turn not in self.lead:
             self.turns.append(turn)
@@ -71,7 +71,7 @@ class _Chat:
 
     def windows(self, ended: bool) -> Iterator[dict]:
         total = np.concatenate([[0], np.cumsum([t[2] for t in self.turns], dtype=np.int64)])
-        count, room = len(self.turns), self.budget - sum(t[2] for t in self.lead)
+        count, room = len(self.turns), max(self.budget - sum(t[2] for t in self.lead), self.budget // 2)
         while self.new < count or (ended and self.lead and not self.window and not self.goes_on):
             back = int(np.searchsorted(total, total[self.new] - min(self.history, room)))
             if total[min(self.new + 1, count)] - total[back] > room:
@@ -99,8 +99,15 @@ class _Chat:
 
 def _in_sections(turns: DataFrame, section_turns: int) -> DataFrame:
     """``(id, section, kind, turn, role, text)``: all turns, and copies of those that later sections are handed."""
-    section = F.coalesce(F.floor(F.col("turn") / section_turns), F.lit(-(1 << 62)))  # turns without a number come first
-    rows = turns.withColumn("section", section)
+    # Turns are counted by ranges of their numbers; a section takes ranges until it has enough turns, whatever gaps the numbers have.
+    ranged = turns.withColumn("range", F.coalesce(F.floor(F.col("turn") / section_turns), F.lit(-(1 << 62))))  # turns without a number come first
+    of = Window.partitionBy("of")
+    ranges = ranged.groupBy(F.col("id").alias("of"), F.col("range").alias("within")).agg(F.count("*").alias("n")).withColumn("ranges", F.count("*").over(of)).where("ranges > 1")
+    full = ranges.withColumn("full", F.floor((F.sum("n").over(of.orderBy("within")) - F.col("n")) / section_turns))
+    placed = full.withColumn("section", (F.dense_rank().over(of.orderBy("full")) - 1).cast("long")).withColumn(
+        "next", F.when(F.col("section") < F.max("section").over(of), F.col("section") + 1))
+    rows = ranged.join(placed, F.col("id").eqNullSafe(F.col("of")) & (F.col("range") == F.col("within")), "left").select(
+        *turns.columns, F.coalesce("section", F.lit(0).cast("long")).alias("section"), "next")
     spans = rows.groupBy("id").agg(F.min("section").alias("first"), F.max("section").alias("last"), F.min(F.struct("turn", "role")).alias("start"))
     long = spans.where((F.col("last") > F.col("first")) & (F.col("start.role") == RETAINED_ROLE)).select(F.col("id").alias("of"), "first", "start.turn")
     same = F.col("id").eqNullSafe(F.col("of"))
@@ -108,10 +115,10 @@ def _in_sections(turns: DataFrame, section_turns: int) -> DataFrame:
         "of", "first").agg(F.min(F.struct("turn", "role", "text")).alias("lead"))
     led = rows.select("id", "section").distinct().join(lead, same & (F.col("section") > F.col("first"))).select(
         "id", "section", F.lit(_LEAD).alias("kind"), "lead.*")
-    own, copy = (F.struct(at.alias("section"), F.lit(kind).alias("kind")) for at, kind in ((F.col("section"), _OWN), (F.col("section") + 1, _EARLIER)))
-    handed = F.pmod("turn", F.lit(section_turns)) >= section_turns - HANDED_TURNS
-    dealt = rows.withColumn("place", F.explode(F.when(handed, F.array(own, copy)).otherwise(F.array(own)))).select("id", "place.*", "turn", "role", "text")
-    return dealt.union(led)
+    latest = F.row_number().over(Window.partitionBy("id", "section").orderBy(F.desc("turn"), F.desc("role"), F.desc("text")))
+    handed = rows.where("next is not null").withColumn("back", latest).where(F.col("back") <= HANDED_TURNS)
+    return rows.select("id", "section", F.lit(_OWN).alias("kind"), "turn", "role", "text").union(
+        handed.select("id", "next", F.lit(_EARLIER), "turn", "role", "text")).union(led)
 
 
 def format_chats(turns: DataFrame, vocabulary_path: str | None = None, budget: int = BUDGET, history: int = HISTORY, id_col: str = "conv_id",
@@ -119,10 +126,11 @@ def format_chats(turns: DataFrame, vocabulary_path: str | None = None, budget: i
     """``(id_col, section, window, text, repeated, turns, tokens, loss_mask)``, one row per window, in this order.
 
     A window repeats ``repeated`` turns, goes on with ``turns`` new ones, and holds ``budget`` tokens at most unless a single turn
-    is longer.  A turn is never cut.  A system turn over half of the budget is not repeated.  ``loss_mask`` has the
+    is longer.  A turn is never cut.  The system turn that opens a conversation opens every window; one over half of the budget still leaves the other half to
+    other turns, and the window is longer by as much.  ``loss_mask`` has the
     characters ``(start, end)`` of new assistant texts.  Null roles and texts count as empty; turns with equal numbers are ordered by role and text and
     all kept, repeated rows too; null turn numbers come first.  Other columns are left out, so their names cannot clash.
-    A task works on ``section_turns`` turn numbers of a conversation and holds no more than a window of them.
+    A task works on about ``section_turns`` turns of a conversation and holds no more than a window of them.
     """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     mask = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))

@@ -12,7 +12,8 @@ fall, some piece has no more than its share of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from hearth.llm.text_arrays import hashed_words, row_groups, slices
 #: A document holds an item if some passage has at least this share of its words unedited.
 SIMILARITY = 0.8
 
-#: Items with fewer words identify nothing and are never found.
+#: Items with fewer words allow no edit and are looked up word for word.
 LEAST_WORDS = 5
 
 #: Walks in each direction, keys drawn from each, and steps in a key.  Measured recall at the full edit allowance is in the tests.
@@ -164,7 +165,13 @@ class ItemSearch:
         enough = np.diff(first) >= LEAST_WORDS
         self.ids = [x for x, e in zip(ids, enough, strict=True) if e]
         self._items = [words[a:b] for a, b, e in zip(first[:-1], first[1:], enough, strict=True) if e]
+        self._short: dict[int, list[tuple[int, int]]] = {}  # by number of words: hash and number of each item
+        for x, a, b in zip(ids, first[:-1], first[1:], strict=True):
+            if 0 < b - a < LEAST_WORDS:
+                self._short.setdefault(int(b - a), []).append((int(_run_hashes(words[a:b], int(b - a))[0]), len(self.ids)))
+                self.ids.append(x)
         self._sizes = np.array([len(x) for x in self._items], np.int64)
+        self._lengths = dict(enumerate(self._sizes.tolist())) | {i: n for n, short in self._short.items() for _, i in short}
         cuts = [np.linspace(0, n, -(-n // PIECE_WORDS) + 1).astype(np.int64) for n in self._sizes]
         pieces = [x[a:b] for x, cut in zip(self._items, cuts, strict=True) for a, b in pairwise(cut)]
         self._item_of = np.repeat(np.arange(len(cuts)), [len(cut) - 1 for cut in cuts])
@@ -176,6 +183,8 @@ class ItemSearch:
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """``(row, item, first word, edits)`` for every item a text holds, at the passage with the fewest edits."""
         words, first, _ = hashed_words(_spaced(pc.utf8_lower(texts)))
+        for n in self._short:
+            yield from self._word_for_word(words, first, n)
         for lo, hi in row_groups(first, _WORDS) if self._indexes else ():
             part, edges = words[first[lo]:first[hi]], first[lo:hi + 1] - first[lo]
             begin, piece = self._indexes[0].candidates(part, edges)
@@ -204,6 +213,26 @@ class ItemSearch:
             for (r, i), (edits, _, at) in best.items():
                 yield r, i, at, edits
 
+    def _word_for_word(self, words: np.ndarray, first: np.ndarray, n: int) -> Iterator[tuple[int, int, int, int]]:
+        """The first place of every item of ``n`` words in each text; the hashes of single words and of runs are as long as those of all other comparisons."""
+        hashes, items = (np.array(x) for x in zip(*sorted(self._short[n]), strict=True))
+        if len(words) < n:
+            return
+        hashes, runs = hashes.astype(np.uint64), _run_hashes(words, n)
+        at = np.flatnonzero(np.isin(runs, hashes))
+        row = np.searchsorted(first, at, "right") - 1
+        at, row = (x[at + n <= first[row + 1]] for x in (at, row))
+        low, high = np.searchsorted(hashes, runs[at]), np.searchsorted(hashes, runs[at], "right")
+        seen: set[tuple[int, int]] = set()
+        for r, place, a, b in zip(row.tolist(), (at - first[row]).tolist(), low, high, strict=True):
+            for item in items[a:b].tolist():
+                if (r, item) not in seen:
+                    seen.add((r, item))
+                    yield r, item, place, 0
+
+    def words_of(self, item: int) -> int:
+        return self._lengths[item]
+
     def _alike(self, found: np.ndarray) -> Iterator[np.ndarray]:
         """Candidates in groups of about equally long items, fewer at a time where items are long."""
         level = np.ceil(np.log2(np.maximum(self._sizes[found[1]], PIECE_WORDS))).astype(np.int64)
@@ -213,43 +242,69 @@ class ItemSearch:
                 yield of[:, k:k + step]
 
 
+def _blocks(benchmark: DataFrame, item_id_col: str, item_text_col: str) -> Iterator[tuple[list, list]]:
+    """Ids and texts of the benchmark, ``BLOCK_WORDS`` words at a time; one empty block if there are none."""
+    block, size, any_block = ([], []), 0, False
+    for i, text in benchmark.select(item_id_col, item_text_col).where(F.col(item_text_col).isNotNull()).toLocalIterator():
+        block[0].append(i)
+        block[1].append(text)
+        size += len(_spaced(pa.scalar(text)).as_py().split())
+        if size >= BLOCK_WORDS:
+            yield block
+            block, size, any_block = ([], []), 0, True
+    if block[0] or not any_block:
+        yield block
+
+
+def _found(search: ItemSearch, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
+    before = 0
+    for part in slices(texts):
+        yield from ((before + row, *rest) for row, *rest in search.find(part))
+        before += len(part)
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
                          item_text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``(id_col, item_id_col, first_word, n_words, edits)``: the items that documents hold, each at its closest passage.
 
     Words are runs of letters and digits, upper and lower case alike; in scripts without spaces every character is one.  An item of n words is found where at most
-    (1 - ``similarity``) n words have to be inserted, deleted or replaced.  Items and documents that are null, empty or under ``LEAST_WORDS`` words
-    are never found.  Repeated rows of either table give repeated rows; other columns are left out, so their names cannot
+    (1 - ``similarity``) n words have to be inserted, deleted or replaced; one under ``LEAST_WORDS`` words where it stands word for word.
+    Null and empty items and documents match nothing.  Repeated rows of either table give repeated rows; other columns are left out, so their names cannot
     clash.  Documents are read once for each ``BLOCK_WORDS`` words of the benchmark and never shuffled.
     """
     id_type, item_type = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_id_col].dataType.simpleString()
     schema = f"`{id_col}` {id_type}, `{item_id_col}` {item_type}, first_word int, n_words int, edits int"
-    item_arrow = pa.string() if item_type == "string" else None
+
+    kinds = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "smallint": pa.int16()}
 
     def search_for(block: tuple[list, list]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             search = ItemSearch(block[0], pa.array(block[1], pa.string()), similarity)
             for batch in batches:
-                found, before = [], 0
-                for part in slices(batch.column(1)):
-                    found += [(before + row, *rest) for row, *rest in search.find(part)]
-                    before += len(part)
+                found = list(_found(search, batch.column(1)))
                 row, item, at, edits = zip(*found, strict=True) if found else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row, pa.int64())), pa.array([search.ids[i] for i in item], item_arrow or kinds[item_type]), pa.array(at, pa.int32()),
-                     pa.array([len(search._items[i]) for i in item], pa.int32()), pa.array(edits, pa.int32())],
+                    [batch.column(0).take(pa.array(row, pa.int64())), pa.array([search.ids[i] for i in item], kinds[item_type]), pa.array(at, pa.int32()),
+                     pa.array([search.words_of(i) for i in item], pa.int32()), pa.array(edits, pa.int32())],
                     [id_col, item_id_col, "first_word", "n_words", "edits"])
         return run
 
-    kinds = {"bigint": pa.int64(), "int": pa.int32(), "smallint": pa.int16()}
-    found, block, size = None, ([], []), 0
-    items = benchmark.select(item_id_col, item_text_col).where(F.col(item_text_col).isNotNull())
-    for i, text in chain(items.toLocalIterator(), [(None, None)]):
-        if text is not None:
-            block[0].append(i)
-            block[1].append(text)
-            size += len(_spaced(pa.scalar(text)).as_py().split())
-        if text is None and (block[0] or found is None) or size >= BLOCK_WORDS:
-            part = docs.select(id_col, text_col).mapInArrow(search_for(block), schema)
-            found, block, size = part if found is None else found.union(part), ([], []), 0
-    return found
+    parts = [docs.select(id_col, text_col).mapInArrow(search_for(block), schema) for block in _blocks(benchmark, item_id_col, item_text_col)]
+    return reduce(DataFrame.union, parts)
+
+
+def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
+                            similarity: float = SIMILARITY) -> DataFrame:
+    """The documents in which :func:`find_benchmark_items` finds nothing, with all their columns; every task drops its own, so nothing is shuffled."""
+    at = docs.columns.index(text_col)
+
+    def keep_for(block: tuple[list, list]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            search = ItemSearch(block[0], pa.array(block[1], pa.string()), similarity)
+            for batch in batches:
+                keep = np.ones(len(batch), bool)
+                keep[[row for row, *_ in _found(search, batch.column(at))]] = False
+                yield batch.filter(pa.array(keep))
+        return run
+
+    return reduce(lambda kept, block: kept.mapInArrow(keep_for(block), docs.schema), _blocks(benchmark, item_id_col, item_text_col), docs)

@@ -27,7 +27,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
         F.xxhash64("id"), "id").limit(per_class) for k in (0, 1)]
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
                         (F.col(lang_col) if lang_col else F.lit(None)).cast("string").alias("lang"), turn.alias("turn"))
-    found = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id").select("turn", "text", "label", "lang").toArrow()
+    joined = texts.join(F.broadcast(chosen[0].union(chosen[1]).distinct()), "id")
+    one = joined.groupBy("id", "turn", "label").agg(F.min(F.struct("text", "lang")).alias("doc"))  # however often an id is repeated
+    found = one.select("turn", "doc.text", "label", "doc.lang").toArrow()
     return found.sort_by([("turn", "ascending"), ("label", "ascending")]).slice(0, 4 * per_class).combine_chunks()
 
 

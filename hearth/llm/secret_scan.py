@@ -9,7 +9,7 @@ All of it is column expressions, joins and aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.session import checkpoint_root
@@ -29,7 +29,10 @@ _KEY = rf"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])(?=[0-9_+/-]*[A-Za-z])[A-Za-
 #: Runs too short for their kind are passed over inside the pattern where that finds the same matches.
 _QUICK = {"access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}"}
 
-_SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string,owners:bigint,repositories:bigint>>"
+_SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string,owners:bigint,repositories:bigint,after:bigint>>"
+
+#: Texts are masked in blocks of this many characters.
+_BLOCK = 1024
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -48,9 +51,9 @@ def find_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source",
                  max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
-    """One row per row of ``docs``: ``id_col`` and ``spans``, an array of ``(start, rank, end, kind, owners, repositories)`` by start and kind.
+    """One row per row of ``docs``: ``id_col`` and ``spans``, an array of ``(start, rank, end, kind, owners, repositories, after)`` by start and kind.
 
-    ``start`` and ``end`` count code points, the end exclusive.  Kinds are those of ``CREDENTIALS`` and ``owned``: a key-like string
+    ``start`` and ``end`` count code points, the end exclusive; ``after`` is where the spans before it have ended.  Kinds are those of ``CREDENTIALS`` and ``owned``: a key-like string
     outside their spans, held by a single known owner, or by at most ``max_owners`` owners and ``max_repositories`` repositories.  ``owners`` and
     ``repositories`` tell of every span how widely it is used, so that examples can be told from live credentials.  They are counted over
     distinct texts: equal texts count for one owner and repository, and one owner who has all the texts is the only one.
@@ -83,23 +86,38 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "digest", F.when(F.col("most") == F.col("texts"), F.lit(1).cast("long")).otherwise(F.col("owners")).alias("owners"), "repositories",
         F.coalesce(F.col("most_named") == F.col("texts"), F.lit(False)).alias("one_owner"))
     few = F.col("one_owner") | ((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
-    of_row = spans.join(spread, "digest").where((F.col("rank") < len(CREDENTIALS)) | few).groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
-        "start", "rank", "end", F.element_at(F.array(*map(F.lit, kinds)), F.col("rank") + 1).alias("kind"), "owners", "repositories"))).alias("spans"))
-    fixed = F.filter("spans", lambda s: s["kind"] != "owned")
-    kept = F.filter("spans", lambda s: (s["kind"] != "owned") | ~F.exists("fixed", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
-    of_row = of_row.withColumn("fixed", fixed).select("row", kept.alias("spans"))
+    # What overlaps a span of a fixed kind is one of them already: running ends of those before, running starts of those behind.
+    fixed, before = F.col("rank") < len(CREDENTIALS), Window.partitionBy("row").orderBy("start", "rank", "end")
+    covered = F.max(F.when(fixed, F.col("end"))).over(before) > F.col("start")
+    reached = F.min(F.when(fixed, F.col("start"))).over(Window.partitionBy("row").orderBy(F.desc("start"), F.desc("rank"), F.desc("end"))) < F.col("end")
+    free = ~F.coalesce(covered, F.lit(False)) & ~F.coalesce(reached, F.lit(False))
+    kept = spans.join(spread, "digest").where(fixed | few).withColumn("free", free).where(fixed | F.col("free"))
+    after = F.coalesce(F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long"))
+    of_row = kept.withColumn("after", after).groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
+        "start", "rank", "end", F.element_at(F.array(*map(F.lit, kinds)), F.col("rank") + 1).alias("kind"), "owners", "repositories", "after"))).alias("spans"))
     return rows.select("row", F.col("id").alias(id_col)).join(of_row, "row", "left").select(
         id_col, F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 
 def redact(text: str | Column, spans: str | Column, mark: str = "[secret]") -> Column:
-    """The text with every span replaced by ``mark``; overlapping spans become one."""
+    """The text with every span of :func:`scan_secrets` replaced by ``mark``; overlapping spans become one.
+
+    The text is cut into blocks once, and what lies between two spans is put together from these, so the work grows with the text and not with its square.
+    """
     text, spans = (F.col(c) if isinstance(c, str) else c for c in (text, spans))
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    def step(done: Column, s: Column) -> Column:
-        new = s["start"] >= done["at"]
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(
-            new, F.concat(done["parts"], F.array(gap, F.lit(mark)))).otherwise(done["parts"]).alias("parts"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))).otherwise(text)
+
+    def masked(blocks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first, last = ((at / _BLOCK).cast("int") for at in (start, end))
+            begin, stop = ((at % _BLOCK).cast("int") for at in (start, end))
+            head = F.coalesce(F.get(blocks, first), F.lit(""))
+            tail = F.substring(F.coalesce(F.get(blocks, last), F.lit("")), F.lit(1), stop)
+            return F.when(first == last, F.substring(head, begin + 1, stop - begin)).otherwise(F.concat(
+                F.substring(head, begin + 1, F.lit(_BLOCK)), F.array_join(F.slice(blocks, first + 2, F.greatest(last - first - 1, F.lit(0))), ""), tail))
+
+        parts = F.transform(spans, lambda s: F.when(s["start"] >= s["after"], F.concat(between(s["after"], s["start"]), F.lit(mark))).otherwise(""))
+        end = F.greatest(F.element_at(spans, -1)["after"], F.element_at(spans, -1)["end"])
+        return F.concat(F.array_join(parts, ""), between(end, F.length(text).cast("long")))
+
+    blocks = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0)))  # in an array, so that they are made once for all spans
+    return F.when(F.size(spans) > 0, F.get(F.transform(blocks, masked), 0)).otherwise(text)

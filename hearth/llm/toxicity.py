@@ -27,8 +27,8 @@ PER_CLASS = 1500
 #: Words and beginnings in fewer texts than this are not told apart.
 LEAST_SEEN, LEAST_ODDS = 4, 2.7
 
-#: A language gets a threshold of its own from this many labelled texts of either label on; else that of all languages holds.
-LEAST_TEXTS = 15
+#: The common threshold counts as much as so many labelled texts of either label in a language.
+COMMON_TEXTS = 10
 
 #: Scores are counted in steps of this much of their log odds.
 ODDS_STEP = 0.02
@@ -135,7 +135,9 @@ class ToxicityModel:
 
 def language_thresholds(scored: DataFrame, labels: DataFrame, model: ToxicityModel, label_col: str = "toxic", usable: Column | None = None,
                         id_col: str = "doc_id") -> dict[str, float]:
-    """The score from which on a text counts as toxic, for each language with ``LEAST_TEXTS`` labelled texts of either label.
+    """The score from which on a text counts as toxic, for each language with labelled texts of both labels.
+
+    It lies between what separates the language's own labels best and the common threshold, nearer to the former the more labels there are.
 
     ``scored`` has ``(id_col, lang, score)``.  All ``usable`` labels count, except those the filters have learned from; only
     counts by language and step of the score are collected.
@@ -151,11 +153,12 @@ def language_thresholds(scored: DataFrame, labels: DataFrame, model: ToxicityMod
     thresholds = {}
     for lang, steps in groupby(counts.orderBy("lang", "step").collect(), key=lambda r: r.lang):
         x, clean, toxic = np.array([(r.step, r.clean, r.toxic) for r in steps], float).T
-        if min(clean.sum(), toxic.sum()) >= LEAST_TEXTS:
+        if texts := min(clean.sum(), toxic.sum()):
             rate = np.concatenate([[0], clean.cumsum()]) / clean.sum() - np.concatenate([[0], toxic.cumsum()]) / toxic.sum()
             edges = np.concatenate([x[:1], (x[:-1] + 1 + x[1:]) / 2, x[-1:] + 1])
             best = np.flatnonzero(rate >= rate.max() - 1e-12)
-            thresholds[lang] = float(1 / (1 + np.exp(-edges[best[len(best) // 2]] * ODDS_STEP)))
+            odds = (texts * edges[best[len(best) // 2]] * ODDS_STEP + COMMON_TEXTS * np.log(CUT / (1 - CUT))) / (texts + COMMON_TEXTS)
+            thresholds[lang] = float(1 / (1 + np.exp(-odds)))
     return thresholds
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.llm.bpe_codec import ChunkCodec, encode_documents
-from hearth.llm.decontamination import ItemSearch, edit_distances, edits_allowed, find_benchmark_items
+from hearth.llm.decontamination import ItemSearch, edit_distances, edits_allowed, find_benchmark_items, without_benchmark_items
 from hearth.llm.labelled import CUT, labelled_sample, score_documents
 from hearth.llm.quality import QualityModel, keep_good_documents
 from hearth.llm.text_arrays import ALPHANUMERIC, NOT_SPACE, hashed_words
@@ -130,7 +130,8 @@ def test_thresholds_come_from_all_labels_not_learned_from(spark):
     assert len(model.learned) == 75 and not model.thresholds
     model.learned = sample["turn"].to_pylist()
     found = language_thresholds(table.drop("toxic"), table.select("doc_id", "toxic"), model)
-    assert found.keys() == {"xx", "yy"} and 0.502 < found["xx"] < 0.6 and 0.103 < found["yy"] < 0.2
+    assert found.keys() == {"xx", "yy", "zz"} and 0.502 < found["xx"] < 0.6 and 0.103 < found["yy"] < 0.2
+    assert found["yy"] < found["zz"] < CUT  # few labels: between its own and the common threshold
 
 
 def _edits(item: list, region: list) -> int:
@@ -192,6 +193,20 @@ def test_benchmark_items_without_spaces_are_found():
     assert found == {(0, 0, 0), (1, 1, 0), (2, 2, 0), (3, 0, 1)}
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = ["The answer is forty", "forty", "seven small boats left the harbour", "no"]
+    docs = ["so the ANSWER, is: forty!", "the answer is four", "seven small boats left the harbour", "is forty", "", "the answer", "forty forty"]
+    found = sorted((row, item, at, edits) for row, item, at, edits in ItemSearch([0, 1, 2, 3], pa.array(items), 0.8).find(pa.array(docs)))
+    ids = ItemSearch([0, 1, 2, 3], pa.array(items), 0.8).ids
+    assert [(r, ids[i], at, e) for r, i, at, e in found if ids[i] != 0] == [(0, 1, 4, 0), (2, 2, 0, 0), (3, 1, 1, 0), (6, 1, 0, 0)]
+    assert [(r, at, e) for r, i, at, e in found if ids[i] == 0] == [(0, 1, 0)]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = _docs(spark, docs)
+    assert {(r.doc_id, r.item_id, r.n_words) for r in find_benchmark_items(rows, table).collect()} == {(0, 0, 4), (0, 1, 1), (2, 2, 6), (3, 1, 1), (6, 1, 1)}
+    kept = without_benchmark_items(rows, table)
+    assert kept.columns == rows.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4, 5]
+
+
 def test_benchmark_search_on_odd_rows(spark):
     item = "Seven small boats left the old harbour before the first bell rang."
     docs = _docs(spark, [*ODD, f"intro text {item.upper()} and more", item.replace("small", "big"), "Seven small boats"])
