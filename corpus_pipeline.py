@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.bpe_codec import encode_documents
-from hearth.llm.decontamination import find_benchmark_items
+from hearth.llm.decontamination import without_benchmark_items
 from hearth.llm.quality import keep_good_documents
 from hearth.llm.queries import quality_model
 from hearth.llm.secret_scan import redact, scan_secrets
@@ -44,9 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    rows = _with_row_keys(spark, docs)
-    leaks = find_benchmark_items(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="row_key").select("row_key").distinct()
-    return rows.join(leaks, "row_key", "left_anti").select(docs.columns)
+    return without_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
