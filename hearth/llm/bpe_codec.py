@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -31,6 +32,10 @@ CHUNK_BYTES, WINDOW = 1024, 16
 #: Bytes of text whose encoded chunks a worker keeps; then it starts anew.
 KEPT_BYTES = 16 << 20
 
+#: Where a word always begins: at a space before anything but white space, and at a comma or full stop after a Chinese character.
+#: In bytes; leaves out the first bytes that white space beyond ASCII shares, and blocks that hold signs beside letters.
+_BREAK = re.compile(rb" (?=[!-~\xc3-\xe0\xe4-\xf4])|(?<=[\xe5-\xe8][\x80-\xbf][\x80-\xbf])(?=\xe3\x80[\x81\x82]|\xef\xbc[\x81\x8c\x9f])")
+
 _MIX = np.random.default_rng(7).integers(1, 1 << 32, 256, dtype=np.uint32)
 _EVERY = np.ones(256, bool)
 
@@ -121,16 +126,12 @@ class ChunkCodec:
 
 
 def _word_break(text: bytes, start: int, end: int, last: bool) -> int | None:
-    """The first or last place inside a range where an ASCII letter, one space and an ASCII letter follow each other.
-
-    The encoder always ends a word before such a space, whatever stands around it.
-    """
-    at = text.rfind(b" ", start + 1, end - 1) if last else text.find(b" ", start + 1, end - 1)
-    while at >= 0:
-        if text[at - 1:at].isalpha() and text[at + 1:at + 2].isalpha():
-            return at
-        at = text.rfind(b" ", start + 1, at) if last else text.find(b" ", at + 1, end - 1)
-    return None
+    """The first or last place inside a range where the encoder starts a new word, whatever stands around it."""
+    found = None
+    for found in _BREAK.finditer(text, start + 1, end):
+        if not last:
+            break
+    return found and found.start()
 
 
 def cut_points(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> list[list[int]]:

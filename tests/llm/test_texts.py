@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.llm.bpe_codec import ChunkCodec, encode_documents
+from hearth.llm.bpe_codec import ChunkCodec, cut_points, encode_documents
 from hearth.llm.decontamination import ItemSearch, edit_distances, edits_allowed, find_benchmark_items, without_benchmark_items
 from hearth.llm.labelled import CUT, labelled_sample, score_documents
 from hearth.llm.quality import QualityModel, keep_good_documents
@@ -58,6 +58,33 @@ def test_chunk_joins_are_repaired_wherever_a_text_is_cut():
         assert list(codec.encode(raw, cuts)) == codec.plain(text)
 
 
+def test_chunks_are_reused_in_every_script(monkeypatch):
+    # Made-up passages.
+    codec, rng = ChunkCodec(_file("byte_bpe_50k.json"), 64), random.Random(8)
+    for letters, gap in (("абвгдежзик", " "), ("αβγδεζηθ", " "), ("ابتثجحخ", " "), ("가나다라마바", " "), ("七艘小船在第一声钟响", "，"), ("abcdefgh", ", ")):
+        passage = gap.join("".join(rng.choices(letters, k=5)) for _ in range(600))
+        encoded = []
+        plain = codec.plain
+        monkeypatch.setattr(codec, "plain", lambda text, plain=plain, encoded=encoded: encoded.append(len(text)) or plain(text))
+        for k, text in enumerate((passage, f"{passage}{gap}{passage[:9]}", f"{letters}{gap}{passage}")):
+            encoded.clear()
+            raw = np.frombuffer(text.encode(), np.uint8)
+            got = codec.encode(text.encode(), cut_points(raw, np.array([0, len(raw)]), 64)[0])
+            assert k == 0 or sum(encoded) < 0.6 * len(text), letters
+            assert list(got) == plain(text)
+        monkeypatch.undo()
+
+
+def test_joins_between_scripts_and_white_space():
+    codec, rng = ChunkCodec(_file("byte_bpe_50k.json")), random.Random(6)
+    parts = ["я", " ", "  ", "\u00a0", "\u3000", "\u2003", "船", "䷀", "，", "。", "٣", "ก", "'s", "\n", "<|endoftext|>", "é", "x", "7", "\x1f", "\ufeff"]
+    for _ in range(1500):
+        text = "".join(rng.choices(parts, k=rng.randrange(60)))
+        raw = text.encode()
+        cuts = sorted({i for i in rng.sample(range(1, len(raw) + 1), min(5, len(raw))) if i < len(raw) and raw[i] & 0xC0 != 0x80})
+        assert list(codec.encode(raw, cuts)) == codec.plain(text), text
+
+
 def test_token_counts_equal_library(spark):
     rows = count_tokens(_docs(spark, ODD), limit=100).orderBy("doc_id").collect()
     want = [len(i) for i in _library("word_bpe_49k.json", ODD)]
