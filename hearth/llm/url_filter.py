@@ -6,33 +6,31 @@ of labelled URLs; its features are computed by the same expressions.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Buckets that n-grams are hashed to, and the n-gram lengths.
-BUCKETS, GRAMS = 1024, (3, 4)
+BUCKETS, GRAMS = 4096, (3, 4)
 
 #: Labelled tables may have this many rows; the model is fitted on the driver.
 MAX_LABELLED = 10_000
 
-#: Invented URLs that show the two kinds: advertising, adult, gambling and link-farm pages to block, ordinary pages to allow.
-#: Both kinds use the same top-level domains, languages and page numbers, so that none of these counts.
-LABELLED_URLS = (
-    ("allow", ("https://www.example.org/about", "https://docs.example.net/en/guide/install.html", "http://library.example.org/en/12",
-               "https://news.example.net/2024/05/city-council", "https://blog.example.org/en/341", "https://en.example.net/wiki/River",
-               "https://m.example.org/de/55", "http://museum.example.net/exhibits", "https://forum.example.net/thread/881?page=2",
-               "https://school.example.org/course/history", "https://www.example.net/fr/44", "https://data.example.net/en/9",
-               "https://weather.example.org/es/196", "https://code.example.net/project/readme", "https://shop.example.org/books/304",
-               "https://health.example.net/en/advice/sleep", "https://m.example.net/en/671", "http://garden.example.net/de/533/")),
-    ("block", ("http://spam-farm.example.org/en/1", "https://casino-bonus.example.net/win", "http://free-pills.example.org/buy-now",
-               "https://adult-cams.example.net/en/341", "http://best-loans.example.org/apply?aff=77", "https://spam-links.example.net/en/9",
-               "http://click-ads.example.org/track?id=1", "https://m.adult-xxx.example.net/de/55", "http://www.poker-slots.example.org/bonus",
-               "https://link-farm.example.net/seo/backlinks", "http://cheap-replica.example.org/es/196", "https://blog.hot-deals-spam.example.net/offer",
-               "http://malware-download.example.org/setup.exe", "https://casino-spins.example.org/en/671", "http://spam-farm.example.net/fr/44",
-               "https://porn-tube.example.org/watch", "http://crypto-doubler.example.net/de/533/", "https://farm-of-links.example.org/seo/12")),
-)
+#: Words of ordinary sites, and words of gambling, adult, pharmacy, loan, advertising and link-farm sites.
+ALLOWED_WORDS = """about academy animals archive art atlas bakery bank bicycle biology books bread bridge camera chess children church cinema city climate
+ coffee college county course dance design dictionary doctor earth energy essay events family farmers film fishing flowers football forest forum garden
+ geography grammar guitar harbour health heritage history hiking hospital hotel house island journal kitchen language lawyer letters library lighthouse
+ magazine maps market medicine memory mountain museum music nature news northern observatory ocean opera orchard painting parish people philosophy photo
+ physics piano pottery project radio railway recipes research river sailing school science society southern sports station stories student theatre thread
+ tourism town transport travel university valley village violin water weather western wiki winter women writers""".split()
+BLOCKED_WORDS = """ad-clicks ad-server ads adult affiliate backlinks banner-ads betting bets bingo bitcoin-doubler bonus cams casino cheap-meds cialis clickbait
+ crypto-profit diet-pills doorway erotic escort fake-watches fast-cash forex-signals free-money free-spins gambling get-rich hookup hot-deals jackpot
+ keygen link-farm lottery malware miracle-cure naked nude online-casino payday-loans pharma-discount pills poker popunder porn replica roulette seo-links sex
+ sexcams slots spam sportsbet steroids tracking-pixel traffic-exchange viagra warez webcam-girls win-big xxx""".split()
+
+#: Parts that both kinds of URL share, so that none of them counts.
+_SUBDOMAINS, _ENDINGS = ("", "www.", "m.", "blog.", ""), ("com", "net", "org")
+_PATHS = ("/", "/en/{n}", "/de/{n}.html", "/fr/{n}/", "/es/{n}", "/{word}", "/{word}/{n}", "/2024/05/{word}", "/en/{word}.html", "/page/{n}")
 
 
 def url_host(url: str | Column) -> Column:
@@ -57,28 +55,37 @@ def url_features(host: Column, path: Column) -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in labelled table: ``(url, label)``, the label 1.0 for URLs to block."""
-    return spark.range(1).select(F.explode(F.array(*(F.struct(F.lit(u).alias("url"), F.lit(float(kind == "block")).alias("label"))
-                                                     for kind, urls in LABELLED_URLS for u in urls))).alias("r")).select("r.*")
+    """The built-in labelled table: ``(url, label)``, the label 1.0 for URLs to block.
 
-
-def fit_url_weights(labelled: DataFrame, steps: int = 300, rate: float = 2.0, decay: float = 1e-3) -> list[float]:
+    Its URLs are invented: every word names some hosts, by itself and with other words of its kind.
+    """
+    rows = []
+    for label, words, partners in ((0.0, ALLOWED_WORDS, 3), (1.0, BLOCKED_WORDS, 4)):
+        for i, word in enumerate(words):
+            for k in range(partners):
+                other = words[(i + 7 * k * k + k) % len(words)]
+                host, n = (word, f"{word}-{other}", f"{other}{word}", f"my{word}")[k], i + k
+                path = _PATHS[n % len(_PATHS)].format(word=other, n=37 * n % 9000)
+                rows.append((f"https://{_SUBDOMAINS[n % len(_SUBDOMAINS)]}{host}.{_ENDINGS[n % len(_ENDINGS)]}{path}", label))
+    return spark.createDataFrame(rows, "url string, label double")
+
+
+def fit_url_weights(labelled: DataFrame, steps: int = 1000, rate: float = 8.0, decay: float = 2e-4) -> list[float]:
     """Weights per hash bucket, the bias last, by gradient descent on ``(url, label)``; rows with a null count for nothing."""
     rows = labelled.where("url is not null and label is not null").select(
         url_features(url_host("url"), url_path("url")).alias("f"), "label").orderBy("label", "f").limit(MAX_LABELLED + 1).collect()
     if len(rows) > MAX_LABELLED:
         raise ValueError(f"the labelled table has over {MAX_LABELLED} rows")
-    weights = [0.0] * (BUCKETS + 1)
+    weights = np.zeros(BUCKETS + 1)
+    if rows:
+        bucket, row = np.concatenate([r.f for r in rows]), np.repeat(np.arange(len(rows)), [len(r.f) for r in rows])
+        label, size = np.array([r.label for r in rows]), np.array([len(r.f) for r in rows]) ** -0.5
     for _ in range(steps if rows else 0):
-        slope = [decay * w for w in weights]
-        for f, label in rows:
-            size = 1 / math.sqrt(len(f))
-            miss = (1 / (1 + math.exp(-weights[-1] - size * sum(weights[i] for i in f))) - label) / len(rows)
-            slope[-1] += miss
-            for i in f:
-                slope[i] += miss * size
-        weights = [w - rate * s for w, s in zip(weights, slope, strict=True)]
-    return weights
+        total = np.bincount(row, weights[bucket], len(rows)) * size + weights[-1]
+        miss = (1 / (1 + np.exp(-total)) - label) / len(rows)
+        slope = np.append(np.bincount(bucket, (miss * size)[row], BUCKETS), miss.sum())
+        weights -= rate * (slope + decay * np.append(weights[:-1], 0))
+    return weights.tolist()
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], labelled: DataFrame | None = None, id_col: str = "page_id",
@@ -92,7 +99,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], labelled: D
     so their names cannot clash.
     """
     weights = fit_url_weights(labelled_urls(pages.sparkSession) if labelled is None else labelled)
-    table = F.array(*map(F.lit, weights[:-1]))
+    table = F.expr(f"array({', '.join(f'{w!r}D' for w in weights[:-1])})")
     parts = pages.select(id_col, url_host(url_col).alias("host"), url_path(url_col).alias("path"))
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
     for kind, host, path in sorted(reversed(rules), key=lambda r: len(r[1] + r[2])):
