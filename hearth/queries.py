@@ -128,7 +128,7 @@ def history_stream_month_end(spark: SparkSession, root: str) -> DataFrame:
     """
     version = input_fingerprint(spark, root, ["value_history"])
     state_dir = state_root(spark, root, f"history_stream_month_end/{version}")
-    run_month_end_stream(spark, f"{root.rstrip('/')}/value_history.parquet*", state_dir)
+    run_month_end_stream(spark, f"{root.rstrip('/')}/value_history.parque[t]", state_dir)  # a pattern for this one name
     return current_month_end(spark, state_dir)
 
 

@@ -13,6 +13,10 @@ which rewrites the same folder, so nothing is counted twice.  The current panel
 the change log reduced with the same ``max(struct)`` - a map-side-combined
 aggregation - so it does not depend on batch boundaries.
 
+Once a change log holds ``SNAPSHOT_BATCHES`` batches, the panel is written as a snapshot and a new log begins, so
+readers open one snapshot and the batches since, however long the stream has run.  A stop before the snapshot
+is committed leaves the old log in use.
+
 There is no watermark: any old month may still be revised, so the state holds one
 row per series-month, the size of the panel itself.  Use the RocksDB state store
 provider for large panels.
@@ -20,15 +24,46 @@ provider for large panels.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.sources.schemas import VALUE_HISTORY
-from hearth.sources.sinks import is_missing_path
+from hearth.sources.sinks import VersionedTable, is_missing_path
 
 KEYS = ["indicator_id", "region_id", "month"]
 
+#: Batches in a change log before it is folded into a snapshot.
+SNAPSHOT_BATCHES = 16
+
+
+def _snapshots(spark: SparkSession, state_dir: str) -> VersionedTable:
+    return VersionedTable(spark, f"{state_dir}/snapshots")
+
+
+def _log_folder(state_dir: str, snapshot: dict | None) -> str:
+    """The change log since a snapshot."""
+    return f"{state_dir}/changes" if snapshot is None else f"{state_dir}/changes-{snapshot['version']}"
+
+
+def _log(spark: SparkSession, folder: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return None
+
+
+def _best_since(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The best row of every series-month, from the newest snapshot and its change log."""
+    snapshot = _snapshots(spark, state_dir).latest()
+    parts = [_log(spark, _log_folder(state_dir, snapshot)), None if snapshot is None else spark.read.parquet(snapshot["path"])]
+    parts = [part.select(*KEYS, "best") for part in parts if part is not None]
+    return reduce(DataFrame.union, parts).groupBy(*KEYS).agg(F.max("best").alias("best")) if parts else None
+
 
 def _best_rows(rows: DataFrame) -> DataFrame:
     clean = rows.where(F.col("date").isNotNull()).withColumn(
@@ -39,7 +74,8 @@ def _best_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def run_month_end_stream(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int | None = None) -> None:
+def run_month_end_stream(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int | None = None,
+                         snapshot_batches: int = SNAPSHOT_BATCHES) -> None:
     """Consume every value file now available in ``source`` into the change log.
 
     ``source`` is a folder where Parquet files with the value history schema land, or a
@@ -51,7 +87,7 @@ def run_month_end_stream(spark: SparkSession, source: str, state_dir: str, max_f
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     best = _best_rows(reader.parquet(source))
-    changes_dir = f"{state_dir}/changes"
+    changes_dir = _log_folder(state_dir, _snapshots(spark, state_dir).latest())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.select(*KEYS, "best").write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id}")
@@ -64,15 +100,14 @@ def run_month_end_stream(spark: SparkSession, source: str, state_dir: str, max_f
         .start()
     )
     query.awaitTermination()
+    log = _log(spark, changes_dir)
+    if log is not None and log.select("batch").distinct().count() >= snapshot_batches:
+        _snapshots(spark, state_dir).replace(_best_since(spark, state_dir))
 
 
 def current_month_end(spark: SparkSession, state_dir: str) -> DataFrame:
     """The month-end panel as of the last committed batch."""
-    try:
-        log = spark.read.parquet(f"{state_dir}/changes")
-    except AnalysisException as error:
-        if not is_missing_path(error):
-            raise
+    best = _best_since(spark, state_dir)
+    if best is None:
         return spark.createDataFrame([], "indicator_id string, region_id string, date date, value double")
-    reduced = log.groupBy(*KEYS).agg(F.max("best").alias("best"))
-    return reduced.select("indicator_id", "region_id", F.col("best.d").alias("date"), F.col("best.v").alias("value"))
+    return best.select("indicator_id", "region_id", F.col("best.d").alias("date"), F.col("best.v").alias("value"))

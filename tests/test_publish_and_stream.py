@@ -3,6 +3,7 @@ approximate reports, on the smallest dataset."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import shutil
 import threading
@@ -153,6 +154,19 @@ def test_month_end_stream_resumes_across_batches(spark, small_root, tmp_path):
     assert same_rows(_rows(streamed), _rows(month_end_values(history)))
 
 
+def test_change_log_is_folded_into_snapshots(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    rows = [[("ZSFH", "1", dt.date(2020, 1, 10 + k), float(k)), ("ZSFH", str(k), dt.date(2020, 2, 1), 1.0)] for k in range(6)]
+    for k, some in enumerate(rows):
+        spark.createDataFrame(some, "indicator_id string, region_id string, date date, value double").coalesce(1).write.mode("append").parquet(landing)
+        run_month_end_stream(spark, landing, state, snapshot_batches=2)
+        panel = current_month_end(spark, state)
+        assert {tuple(r) for r in panel.collect()} == {("ZSFH", "1", rows[k][0][2], float(k))} | {r[1] for r in rows[:k + 1]}
+        logs = {f.split("/state/")[1].split("/")[0] for f in panel.inputFiles()}
+        assert len(logs) <= 2 and len({f.rsplit("/", 1)[0] for f in panel.inputFiles()}) <= 3
+    assert "snapshots" in logs and "changes" not in logs
+
+
 def test_stream_job_equals_batch_month_end(spark, small_root):
     streamed = queries.history_stream_month_end(spark, small_root)
     again = queries.history_stream_month_end(spark, small_root)
@@ -164,6 +178,7 @@ def test_stream_job_equals_batch_month_end(spark, small_root):
 def test_stream_reads_exports_of_several_files(spark, small_root, tmp_path):
     history = read_table(spark, small_root, "value_history")
     history.repartition(3).write.parquet(str(tmp_path / "value_history.parquet"))
+    history.limit(9).withColumn("value", F.lit(-1.0)).write.parquet(str(tmp_path / "value_history.parquet.old"))  # not part of the export
     assert same_rows(_rows(queries.history_stream_month_end(spark, str(tmp_path))), _rows(month_end_values(history)))
 
 
