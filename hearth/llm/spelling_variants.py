@@ -30,7 +30,7 @@ TASK_WORDS, BOX_WORDS, SAMPLE_WORDS = 1 << 14, 256, 1 << 17
 
 _LETTER = "a-zÀ-ÿ"
 _COUNTED = 32
-_PIECE, _HELD = 1 << 20, 1 << 20
+_PIECE, _HELD = 1 << 20, 1 << 18
 
 
 def word_counts(docs: DataFrame, text_col: str = "text", min_letters: int = MIN_LETTERS) -> DataFrame:
