@@ -127,11 +127,14 @@ class ChunkCodec:
 
 def _word_break(text: bytes, start: int, end: int, last: bool) -> int | None:
     """The first or last place inside a range where the encoder starts a new word, whatever stands around it."""
-    found = None
-    for found in _BREAK.finditer(text, start + 1, end):
-        if not last:
-            break
-    return found and found.start()
+    for low in (max(start + 1, end - 64), start + 1) if last else (start + 1,):  # the last one is mostly near the end
+        found = None
+        for found in _BREAK.finditer(text, low, end):
+            if not last:
+                break
+        if found:
+            return found.start()
+    return None
 
 
 def cut_points(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> list[list[int]]:
