@@ -42,9 +42,11 @@ def grid_cells(df: DataFrame, small_dims: Sequence[str], large_dim: str) -> Data
     return cells.select(*small_dims, large_dim)
 
 
-def missing_cells(df: DataFrame, small_dims: Sequence[str], large_dim: str, observed: Column) -> DataFrame:
-    """Grid cells of ``df`` without a row for which ``observed`` holds."""
+def missing_cells(df: DataFrame, small_dims: Sequence[str], large_dim: str, observed: Column, within: Column | None = None) -> DataFrame:
+    """Grid cells of ``df`` without a row for which ``observed`` holds; ``within``, a condition on the small dimensions, keeps part of the grid."""
     combined = reduce(DataFrame.crossJoin, (broadcast_lookup(_members(df, d)) for d in small_dims))
+    if within is not None:
+        combined = combined.where(within)
     numbered = broadcast_lookup(combined.withColumn("_cell", F.row_number().over(Window.orderBy(*small_dims))))
     seen = df.where(F.col(large_dim).isNotNull()).join(numbered, list(small_dims), "left").groupBy(large_dim).agg(
         F.collect_set(F.when(observed, F.col("_cell"))).alias("_seen"))

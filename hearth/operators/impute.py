@@ -72,6 +72,7 @@ def impute_hierarchical(
     newest_order: Sequence[Column],
     require: str,
     flag: str = "imputed_from",
+    within: Column | None = None,
 ) -> DataFrame:
     """Observed rows plus one filled row for each empty cell of the panel's grid.
 
@@ -83,12 +84,13 @@ def impute_hierarchical(
     * Its value is the mean of observed rows of the same cell keys in the first level
       whose keys are all non-null and that has observations; ``flag`` names the level.
       Cells no level can fill are dropped.  Filled values never feed the means.
+    * ``within``, a condition on ``small_dims``, gives only that part of the result, without computing the rest.
     """
     clean = F.when(~F.isnan(F.col(value)), F.col(value))
-    observed = panel.where(clean.isNotNull())
+    observed = panel.where(clean.isNotNull() if within is None else clean.isNotNull() & within)
     means = group_means(observed, small_dims, levels, value)
 
-    missing = missing_cells(panel, small_dims, unit, clean.isNotNull())
+    missing = missing_cells(panel, small_dims, unit, clean.isNotNull(), within)
     filled = carry_attributes(missing, panel, unit, newest_order, [*small_dims, value]).where(F.col(require).isNotNull())
 
     fill_value: Column | None = None

@@ -73,9 +73,13 @@ def input_fingerprint(spark: SparkSession, root: str, names: Sequence[str] = VAL
 class HousingStages:
     """Every stage of the valuation and its reports over one dataset folder."""
 
-    def __init__(self, spark: SparkSession, root: str, materialize_panel: bool = True, scope: Scope | None = None):
+    def __init__(self, spark: SparkSession, root: str, materialize_panel: bool = True, scope: Scope | None = None,
+                 export: DataFrame | None = None):
+        """``export`` takes the place of the folder's value history; its panel is then never stored for other jobs."""
         self.spark = spark
         self.src = SourceTables(spark, root)
+        if export is not None:
+            self.src.value_history, materialize_panel = export, False
         self.root = self.src.root
         self._materialize_panel = materialize_panel
         self.scope = scope or Scope()

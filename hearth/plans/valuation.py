@@ -8,7 +8,7 @@ to the source tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions.numeric import is_plain_decimal, safe_ratio
@@ -29,8 +29,11 @@ GRID_SMALL_DIMS = ["date", "indicator_id"]
 GRID_UNIT = "zip_code"
 #: Imputation levels, finest first: the county mean, then the state mean.
 IMPUTE_LEVELS = [("county", ["state", "county"]), ("state", ["state"])]
+#: What makes a ZIP's row the newest, whose attributes its filled cells take.
+NEWEST_ORDER = [("date", "desc_nulls_last"), ("indicator_id", "asc_nulls_last"), ("region_id", "asc_nulls_last")]
 #: Row lags of the nominal value changes: month, quarter and year.
 VALUE_LAGS = {"yoy_change": 12, "qoq_change": 3, "mom_change": 1}
+GROWTH_SERIES = ["region_id", "indicator_id"]
 
 #: Column names of the published fact table, in order, mapped from the panel's names.
 FACT_COLUMNS = [
@@ -58,11 +61,16 @@ def panel_group_means(panel: DataFrame) -> DataFrame:
     return group_means(observed, GRID_SMALL_DIMS, IMPUTE_LEVELS, "value")
 
 
-def impute_panel(panel: DataFrame) -> DataFrame:
+def newest_order() -> list[Column]:
+    return [getattr(F, direction)(name) for name, direction in NEWEST_ORDER]
+
+
+def impute_panel(panel: DataFrame, within: Column | None = None) -> DataFrame:
     """Observed rows plus grid cells filled from the county mean, else the state mean.
 
     A filled cell takes its other columns from the ZIP's newest row (latest date, then
     smaller indicator, then smaller region id) and is dropped when that has no state.
+    ``within``, a condition on date and indicator, computes only that part of the result.
     """
     out = impute_hierarchical(
         panel,
@@ -70,9 +78,9 @@ def impute_panel(panel: DataFrame) -> DataFrame:
         unit=GRID_UNIT,
         value="value",
         levels=IMPUTE_LEVELS,
-        newest_order=[F.col("date").desc_nulls_last(), F.col("indicator_id").asc_nulls_last(),
-                      F.col("region_id").asc_nulls_last()],
+        newest_order=newest_order(),
         require="state",
+        within=within,
     )
     return out.select(*PANEL_COLUMNS, *UNIT_COLUMNS, "imputed_from")
 
@@ -85,7 +93,7 @@ def percent_change(panel: DataFrame) -> DataFrame:
     """
     order = [F.col("date").asc_nulls_first(), (F.col("imputed_from") != "observed").asc_nulls_last(),
              F.col("value").asc_nulls_first()]
-    return row_lag_growth(panel, ["region_id", "indicator_id"], order, "value", VALUE_LAGS)
+    return row_lag_growth(panel, GROWTH_SERIES, order, "value", VALUE_LAGS)
 
 
 def attach_division(df: DataFrame, state_divisions: DataFrame) -> DataFrame:
