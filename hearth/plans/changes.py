@@ -21,14 +21,14 @@ def month_end_rows(stock: DataFrame) -> DataFrame:
     return stock.join(F.broadcast(dates), "date")
 
 
-def _units() -> Column:
+def type_units() -> Column:
     """Units of the row's property type."""
     return F.coalesce(F.when(F.col("indicator_id") == SINGLE_FAMILY, F.col("units_sf")).when(F.col("indicator_id") == CONDO, F.col("units_mf")), F.lit(0.0))
 
 
 def national_value_month(stock: DataFrame) -> DataFrame:
     """National value per month in current and constant dollars, with growth over the same month a year earlier."""
-    nominal = F.coalesce(F.col("value") * _units(), F.lit(0.0))
+    nominal = F.coalesce(F.col("value") * type_units(), F.lit(0.0))
     months = month_end_rows(stock).groupBy("month").agg(
         F.sum(nominal).alias("nominal_tot"), F.sum("avm_sf").alias("real_sf"), F.sum("avm_mf").alias("real_mf"), F.sum("avm_tot").alias("real_tot"),
         F.countDistinct("zip_code").alias("zips"))
@@ -45,7 +45,7 @@ def value_change_split(stock: DataFrame) -> DataFrame:
     """
     cell = ["state", "indicator_id", "zip_code", "month"]
     cells = month_end_rows(stock.where(F.col("state").isNotNull())).groupBy(*cell).agg(
-        F.sum("avm_tot").alias("v"), F.sum(_units()).alias("u")).where("u != 0")
+        F.sum("avm_tot").alias("v"), F.sum(type_units()).alias("u")).where("u != 0")
     nothing = F.lit(None).cast("double")
     both = cells.select(*cell, "v", "u", nothing.alias("v0"), nothing.alias("u0")).union(cells.select(
         *cell[:3], F.add_months("month", 12), nothing, nothing, "v", "u")).groupBy(*cell).agg(*[F.max(c).alias(c) for c in ("v", "u", "v0", "u0")])

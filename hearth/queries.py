@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.plans import changes
+from hearth.plans import analyses, changes
 from hearth.plans import history as hist
 from hearth.plans import publish as pub
 from hearth.plans import reports as rep
@@ -410,3 +410,28 @@ def valuation_scenarios(spark: SparkSession, root: str) -> DataFrame:
             F.count("*").alias("row_count"), F.sum("AVM_SF").alias("avm_sf"), F.sum("AVM_MF").alias("avm_mf"), F.sum("AVM_Tot").alias("avm_tot"))
         out = rows if out is None else out.union(rows)
     return out
+
+
+# analyses -------------------------------------------------------------------------------
+def value_downturns(spark: SparkSession, root: str) -> DataFrame:
+    """Every fall of a region's home values from a peak, its depth and its recovery."""
+    st = _stages(spark, root)
+    return analyses.value_downturns(st.month_end_values, st.src.indicator_catalog)
+
+
+def home_value_inequality(spark: SparkSession, root: str) -> DataFrame:
+    """How unequally housing value is spread over homes, per month, by state and nationally."""
+    return analyses.home_value_inequality(_stages(spark, root).stock)
+
+
+def value_survey_margins(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's housing value with the margin of error of the survey's unit counts."""
+    st = _stages(spark, root)
+    margins = analyses.unit_margins(st.src.acs_vacancy, st.src.acs_tenure, st.scope.vintages)
+    return analyses.value_survey_margins(st.stock, st.attached_panel, margins)
+
+
+def area_value_apportioned(spark: SparkSession, root: str) -> DataFrame:
+    """Housing value of every county and metro area per month, with ZIPs split by their share of addresses."""
+    st = _stages(spark, root)
+    return analyses.area_value_apportioned(st.stock, st.src.zip_crosswalk, st.county_names, st.cbsa_names)
