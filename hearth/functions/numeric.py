@@ -46,3 +46,13 @@ def add_strict(*cols: Column) -> Column:
 def add_skipping_nulls(*cols: Column) -> Column:
     """Sum where null terms count as 0."""
     return reduce(lambda a, b: a + b, [F.coalesce(c, F.lit(0.0)) for c in cols])
+
+
+def exact_sum(amount: Column) -> Column:
+    """Sum of amounts of money that is the same in whatever order they are added.
+
+    Each amount is rounded to eight decimals and added as a decimal number.  Sums that hold an infinite or NaN amount, or one of 10^20 and
+    more, are ordinary sums of doubles.
+    """
+    fixed = amount.try_cast("decimal(28,8)")
+    return F.when(F.count(fixed) == F.count(amount), F.sum(fixed).cast("double")).otherwise(F.sum(amount))

@@ -17,6 +17,9 @@ vintages per ZIP, months of a price index); the left side is never sorted or gat
 * Without keys the distinct left times (bounded by the calendar) are resolved against
   the intervals first, and the result is joined back to the left side on the time
   column, so the large side only takes part in an equi-join.
+
+Where keys have long series on the right too (daily prices, sensor readings), every left row would be compared with its
+whole series.  :func:`asof_nearest_merged` gives the same rows by merging both sides in time order instead.
 """
 
 from __future__ import annotations
@@ -85,3 +88,62 @@ def asof_nearest(
     tt2 = _ordinal(times, "_asof_t") * 2
     resolved = times.join(broadcast_lookup(iv), _in_interval(tt2, iv["_lo2"], iv["_hi2"]), "inner").drop("_lo2", "_hi2")
     return probe.join(resolved, on="_asof_t", how="left").drop("_asof_t")
+
+
+def asof_nearest_merged(
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    values: Sequence[str],
+    by: Sequence[str],
+    left_time: Column | None = None,
+    span: int | None = None,
+) -> DataFrame:
+    """The rows of :func:`asof_nearest`, for right sides with many rows a key.
+
+    Both sides are put in time order per key, and each left row takes the nearer of the last right row up to it and the next
+    one from it on, so the work grows with the rows and not with their pairs.
+
+    ``span``, in days for dates and microseconds for timestamps, cuts each key's series into segments of that length, which are
+    worked on apart: a key with very many rows is then spread over tasks.  Each segment is handed the last right row before it
+    and the first one after it.
+    """
+    by, names = list(by), left.columns
+    keyed = F.lit(True)
+    for k in by:
+        keyed = keyed & F.col(k).isNotNull()
+
+    def timed(rows: DataFrame, time: Column) -> DataFrame:
+        placed = rows.withColumn("_time", time)
+        ordinal = _ordinal(placed, "_time")
+        return placed.withColumn("_t", ordinal).withColumn("_segment", F.lit(0).cast("long") if span is None else F.floor(ordinal / span))
+
+    place = [*by, "_segment", "_t"]
+    probes = timed(left, left_time if left_time is not None else F.col(on))
+    matchable = F.col("_t").isNotNull() & keyed
+    known = timed(right.select(*by, on, *values), F.col(on)).where(matchable).select(*place, F.struct("_t", *values).alias("_right"))
+    asked = probes.where(matchable).select(*place, F.struct(*[F.col(c) for c in names]).alias("_left"))
+
+    if span is not None:
+        segments = known.select(*by, "_segment", "_right").unionByName(
+            asked.select(*by, "_segment").distinct(), allowMissingColumns=True).groupBy(*by, "_segment").agg(
+            F.min("_right").alias("_first"), F.max("_right").alias("_last"))
+        series = Window.partitionBy(*by)
+        before = F.last("_last", ignorenulls=True).over(series.orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1))
+        after = F.last("_first", ignorenulls=True).over(series.orderBy(F.desc("_segment")).rowsBetween(Window.unboundedPreceding, -1))
+        around = segments.select(*by, "_segment", F.array(before, after).alias("_around"))
+        handed = around.select(*by, "_segment", F.explode("_around").alias("_right")).where("_right is not null")
+        known = known.unionByName(handed.withColumn("_t", F.col("_right._t")))
+
+    merged = known.unionByName(asked, allowMissingColumns=True)
+    segment, right_first = Window.partitionBy(*by, "_segment"), F.col("_left").isNotNull()
+    until_now = (Window.unboundedPreceding, Window.currentRow)
+    last = F.last("_right", ignorenulls=True).over(segment.orderBy("_t", right_first).rowsBetween(*until_now))
+    following = F.last("_right", ignorenulls=True).over(segment.orderBy(F.desc("_t"), right_first).rowsBetween(*until_now))
+    found = merged.withColumn("_before", last).withColumn("_after", following).where("_left is not null")
+    earlier = F.col("_after").isNull() | (F.col("_t") - F.col("_before._t") <= F.col("_after._t") - F.col("_t"))
+    nearest = F.when(earlier, F.col("_before")).otherwise(F.col("_after"))
+    matched = found.withColumn("_nearest", nearest).select("_left.*", *[F.col(f"_nearest.{v}").alias(v) for v in values])
+    unmatched = probes.where(~F.coalesce(matchable, F.lit(False))).select(
+        *names, *[F.lit(None).cast(right.schema[v].dataType).alias(v) for v in values])
+    return matched.unionByName(unmatched)

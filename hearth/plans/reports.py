@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.functions.numeric import safe_ratio
+from hearth.functions.numeric import exact_sum, safe_ratio
 from hearth.functions.regions import geo_label
 from hearth.operators.growth import row_lag_growth
 from hearth.operators.ranking import share_of_total, top_k_per_group
@@ -25,9 +25,8 @@ MEDIAN_ACCURACY = 10_000
 TOP_K = 10
 
 
-def _sums(prefix: str = "") -> list:
-    return [F.sum(f"{prefix}avm_sf").alias("avm_sf"), F.sum(f"{prefix}avm_mf").alias("avm_mf"),
-            F.sum(f"{prefix}avm_tot").alias("avm_tot")]
+def _sums() -> list:
+    return [exact_sum(F.col(c)).alias(c) for c in ("avm_sf", "avm_mf", "avm_tot")]
 
 
 def wealth_rollup(stock: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions.names import sanitize_columns
+from hearth.functions.numeric import exact_sum
 from hearth.functions.regions import strip_space
 from hearth.operators.growth import row_lag_growth
 from hearth.operators.joins import broadcast_lookup
@@ -51,7 +52,7 @@ def staging_query(relation: str) -> str:
 def zip_month_wealth(staged: DataFrame) -> DataFrame:
     """Total value per ZIP and month summed over indicator rows (a null ZIP is its own group)."""
     return staged.groupBy("date", "zip_code").agg(
-        F.sum("agg_AVM_sf").alias("sum_sf"), F.sum("agg_AVM_mf").alias("sum_mf"), F.sum("agg_AVM_tot").alias("sum_tot")
+        *[exact_sum(F.col(f"agg_AVM_{m}")).alias(f"sum_{m}") for m in MEASURES]
     )
 
 
