@@ -52,11 +52,12 @@ def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_json_records(spark: SparkSession, path: str, field: str, schema: T.StructType) -> DataFrame:
     """Records nested in a JSON document at ``field`` (for example ``data.results`` or
-    ``observations``), one output row per record, cast to ``schema``."""
+    ``observations``), one output row per record, cast to ``schema``.  Each file is read whole by one task."""
     nested: T.DataType = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in schema.names]))
     for name in reversed(field.split(".")):
         nested = T.StructType([T.StructField(name, nested)])
-    doc = spark.read.schema(nested).option("multiLine", True).json(path)
+    # Read as one line: Spark's multi-line reader goes back to the file for every cell that is not in quotes.
+    doc = spark.read.schema(nested).option("lineSep", NO_FIELD).json(path)
     return cast_to(doc.select(F.inline(F.col(field))), schema)
 
 

@@ -42,6 +42,16 @@ def test_json_records(spark, tmp_path):
     assert [(r.zip, r.geoid, r.tot_ratio) for r in rows] == [("00101", "47001", 0.7), ("00101", "47003", 0.3)]
 
 
+def test_json_records_are_read_once(spark, tmp_path):
+    path = tmp_path / "xwalk.json"
+    path.write_text(json.dumps({"data": {"results": [{"zip": f"{i:05d}", "tot_ratio": i / 7} for i in range(3000)]}}))
+    read = lambda: sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+    schema, before = T.StructType([T.StructField("zip", T.StringType()), T.StructField("tot_ratio", T.DoubleType())]), read()
+    rows = files.read_json_records(spark, str(path), "data.results", schema).collect()
+    assert [tuple(r) for r in rows] == [(f"{i:05d}", i / 7) for i in range(3000)]
+    assert read() - before < 3 * path.stat().st_size
+
+
 def test_header_array_json_first_duplicate_wins(spark, tmp_path):
     path = tmp_path / "survey.json"
     path.write_text(json.dumps([["NAME", "B1", "B1", "X"], ["ZCTA5 00101", "5", "6", "a"], ["ZCTA5 00102", "-", "7", "b"]]))
