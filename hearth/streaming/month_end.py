@@ -1,10 +1,9 @@
 """The month-end panel kept current from a stream of value rows.
 
 Value rows arrive in file order and in any batch sizes, including late rows for old
-months and revised repeats.  A streaming aggregation keeps, per (indicator, region,
-calendar month), the best row seen so far - ``max(struct(date, value))``: the latest
-date, then the largest non-null value - in Spark's state store.  In update mode each
-micro-batch emits only the months it touched, with their new best row.
+months and revised repeats.  Per (indicator, region, calendar month) the best row counts -
+``max(struct(date, value))``: the latest date, then the largest non-null value.  Each
+micro-batch is reduced to the best row of every month it touched.
 
 The sink is idempotent: batch ``n`` overwrites its own folder ``batch=n`` of a change
 log, and the stream commits the batch to its checkpoint only after the write
@@ -17,9 +16,9 @@ Once a change log holds ``SNAPSHOT_BATCHES`` batches, the panel is written as a
 readers open one snapshot and the batches since, however long the stream has run.  A stop before the snapshot
 is committed leaves the old log in use.
 
-There is no watermark: any old month may still be revised, so the state holds one
-row per series-month, the size of the panel itself.  Use the RocksDB state store
-provider for large panels.
+The snapshot and its change log are the state kept across batches.  A best row of best rows is the best row of all, so a batch
+need not look up what came before it: it costs what its own rows cost, however large the panel is.  There is no
+watermark: any old month may still be revised.
 """
 
 from __future__ import annotations
@@ -86,14 +85,13 @@ def run_month_end_stream(spark: SparkSession, source: str, state_dir: str, max_f
     reader = spark.readStream.schema(VALUE_HISTORY).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    best = _best_rows(reader.parquet(source))
     changes_dir = _log_folder(state_dir, _snapshots(spark, state_dir).latest())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*KEYS, "best").write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id}")
+        _best_rows(batch).select(*KEYS, "best").write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id}")
 
     query = (
-        best.writeStream.outputMode("update")
+        reader.parquet(source).writeStream
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .foreachBatch(write_batch)
         .trigger(availableNow=True)

@@ -165,6 +165,7 @@ def test_change_log_is_folded_into_snapshots(spark, tmp_path):
         logs = {f.split("/state/")[1].split("/")[0] for f in panel.inputFiles()}
         assert len(logs) <= 2 and len({f.rsplit("/", 1)[0] for f in panel.inputFiles()}) <= 3
     assert "snapshots" in logs and "changes" not in logs
+    assert not (tmp_path / "state" / "checkpoint" / "state").exists()  # the panel is not held a second time in a state store
 
 
 def test_stream_job_equals_batch_month_end(spark, small_root):
