@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions.numeric import safe_ratio
-from hearth.operators.dedup import latest_per_period
 from hearth.plans.history import CONDO, SERIES_KEYS, SINGLE_FAMILY
 
 #: The earlier export ends with this date, the later one begins with that.
@@ -84,20 +83,26 @@ def imputation_backtest(attached: DataFrame) -> DataFrame:
 
 
 def export_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Months of series that were ``added``, ``withdrawn`` or ``revised`` between two exports of one row per series and date."""
-    def months(export: DataFrame, value: str) -> DataFrame:
-        return latest_per_period(export, SERIES_KEYS, "date", "value", "month").select(
-            *SERIES_KEYS, F.trunc("date", "month").alias("month"), F.col("value").alias(value), F.lit(True).alias(f"in_{value}"))
+    """Months of series that were ``added``, ``withdrawn`` or ``revised`` between two exports.
 
-    both = months(earlier, "old_value").join(months(later, "new_value"), [*SERIES_KEYS, "month"], "full")
-    status = F.when(F.col("in_old_value").isNull(), "added").when(F.col("in_new_value").isNull(), "withdrawn").when(
+    Each month counts with its latest-dated row.  Rows that repeat a date count with their smallest value in the earlier export and
+    with their largest in the later one; null only if all are null.  Both exports meet in one aggregation, so each sends one row
+    per series and month through a single shuffle.
+    """
+    def rows(export: DataFrame, old: bool) -> DataFrame:
+        value = F.when(~F.isnan("value"), F.col("value"))
+        last = F.struct(F.col("date").alias("date"), (-value if old else value).alias("value"))  # the largest of -value is the smallest value
+        nothing = F.lit(None).cast("struct<date: date, value: double>")
+        return export.where(F.col("date").isNotNull()).select(
+            *SERIES_KEYS, F.trunc("date", "month").alias("month"), (last if old else nothing).alias("old"), (nothing if old else last).alias("new"))
+
+    both = rows(earlier, True).union(rows(later, False)).groupBy(*SERIES_KEYS, "month").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    status = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "withdrawn").when(
         ~F.col("old_value").eqNullSafe(F.col("new_value")), "revised")
-    return both.withColumn("status", status).where("status is not null").select(*SERIES_KEYS, "month", "status", "old_value", "new_value")
+    return both.withColumn("old_value", -F.col("old.value")).withColumn("new_value", F.col("new.value")).withColumn("status", status).where(
+        "status is not null").select(*SERIES_KEYS, "month", "status", "old_value", "new_value")
 
 
 def export_change_log(history: DataFrame, earlier_end: dt.date = EARLIER_END, later_start: dt.date = LATER_START) -> DataFrame:
     """The changes between two exports cut from one history: repeats count with their smallest value in the earlier, their largest in the later."""
-    rows = history.where(F.col("date").isNotNull()).withColumn("value", F.when(~F.isnan("value"), F.col("value")))
-    return export_changes(
-        rows.where(F.col("date") <= earlier_end).groupBy(*SERIES_KEYS, "date").agg(F.min("value").alias("value")),
-        rows.where(F.col("date") >= later_start).groupBy(*SERIES_KEYS, "date").agg(F.max("value").alias("value")))
+    return export_changes(history.where(F.col("date") <= earlier_end), history.where(F.col("date") >= later_start))

@@ -41,3 +41,7 @@ def test_only_the_index_window_is_single_partition(spark, small_root):
         # deflation sorts the price index (one row per month) in one partition to build
         # its intervals; nothing else may gather rows into a single partition
         assert plan.count("Arguments: SinglePartition") == expected, name
+
+
+def test_exports_are_compared_in_one_shuffle(spark, small_root):
+    assert _plan(queries.export_change_log(spark, small_root)).count("Arguments: hashpartitioning") == 1
