@@ -16,7 +16,7 @@ vintages per ZIP, months of a price index); the left side is never sorted or gat
   condition: an equi-join whose fan-out per key is the handful of right rows.
 * Without keys the distinct left times (bounded by the calendar) are resolved against
   the intervals first, and the result is joined back to the left side on the time
-  column, so the large side only takes part in an equi-join.
+  column.  Dates are broadcast for that, so the large side is not shuffled.
 
 Where keys have long series on the right too (daily prices, sensor readings), every left row would be compared with its
 whole series.  :func:`asof_nearest_merged` gives the same rows by merging both sides in time order instead.
@@ -87,6 +87,8 @@ def asof_nearest(
     times = (probe.select("_asof_t") if left_times is None else left_times.toDF("_asof_t")).where(F.col("_asof_t").isNotNull()).distinct()
     tt2 = _ordinal(times, "_asof_t") * 2
     resolved = times.join(broadcast_lookup(iv), _in_interval(tt2, iv["_lo2"], iv["_hi2"]), "inner").drop("_lo2", "_hi2")
+    if isinstance(probe.schema["_asof_t"].dataType, T.DateType):  # no more than the calendar has days
+        resolved = broadcast_lookup(resolved)
     return probe.join(resolved, on="_asof_t", how="left").drop("_asof_t")
 
 

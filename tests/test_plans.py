@@ -9,6 +9,7 @@ import io
 import pytest
 
 from hearth import queries
+from hearth.operators.asof import asof_nearest
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -45,3 +46,14 @@ def test_only_the_index_window_is_single_partition(spark, small_root):
 
 def test_exports_are_compared_in_one_shuffle(spark, small_root):
     assert _plan(queries.export_change_log(spark, small_root)).count("Arguments: hashpartitioning") == 1
+
+
+def test_dates_are_matched_without_a_shuffle_of_the_rows(spark):
+    left = spark.range(5).selectExpr("date_add(date'2020-01-31', int(id)) as date")
+    right = left.selectExpr("date", "1.0 as index")
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in _plan(asof_nearest(left, right, "date", ["index"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
