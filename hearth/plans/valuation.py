@@ -90,10 +90,14 @@ def percent_change(panel: DataFrame) -> DataFrame:
 
     Rows of a series are ordered by date, observed rows first on equal dates, then by
     value; values are carried forward over nulls for the computation only.
+
+    Series are dealt over all shuffle partitions.  Rows are wide and compress well, so adaptive execution, which
+    goes by compressed size, would merge them into a few tasks that each sort gigabytes.
     """
+    parts = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("date").asc_nulls_first(), (F.col("imputed_from") != "observed").asc_nulls_last(),
              F.col("value").asc_nulls_first()]
-    return row_lag_growth(panel, GROWTH_SERIES, order, "value", VALUE_LAGS)
+    return row_lag_growth(panel.repartition(parts, *GROWTH_SERIES), GROWTH_SERIES, order, "value", VALUE_LAGS)
 
 
 def attach_division(df: DataFrame, state_divisions: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from hearth import queries
 from hearth.operators.asof import asof_nearest
+from hearth.plans.valuation import percent_change
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -48,6 +49,12 @@ def test_exports_are_compared_in_one_shuffle(spark, small_root):
     assert _plan(queries.export_change_log(spark, small_root)).count("Arguments: hashpartitioning") == 1
 
 
+def test_growth_is_dealt_over_all_partitions(spark):
+    # Merged by their compressed size, wide rows would meet in a few tasks that each sort gigabytes.
+    panel = spark.range(5).selectExpr("'r' region_id", "'i' indicator_id", "date'2020-01-31' date", "double(id) value", "'observed' imputed_from")
+    assert "REPARTITION_BY_NUM" in _plan(percent_change(panel))
+
+
 def test_dates_are_matched_without_a_shuffle_of_the_rows(spark):
     left = spark.range(5).selectExpr("date_add(date'2020-01-31', int(id)) as date")
     right = left.selectExpr("date", "1.0 as index")
