@@ -25,7 +25,8 @@ def dominant_mapping(df: DataFrame, key: str, weight: str, tie_break: str) -> Da
     return keep_first(df, [key], [F.col(weight).desc_nulls_last(), F.col(tie_break).asc_nulls_last()])
 
 
-def latest_per_period(df: DataFrame, keys: Sequence[str], date: str, value: str, period: str = "month") -> DataFrame:
+def latest_per_period(df: DataFrame, keys: Sequence[str], date: str, value: str, period: str = "month",
+                      tasks: int | None = None) -> DataFrame:
     """One row per ``keys`` and calendar period: the latest-dated row, keeping its own date.
 
     Among rows sharing that latest date the largest non-null value wins; the value is
@@ -39,13 +40,18 @@ def latest_per_period(df: DataFrame, keys: Sequence[str], date: str, value: str,
     struct buffer makes this a sort-based aggregate; splitting it into two hash
     aggregations would shuffle nearly every raw row, since most series have a single
     row per date.)
+
+    Combining sorts all rows that a task reads, and one file may hold most of a region that reports daily.  With ``tasks``, rows
+    are dealt by key and period over that many tasks first, which then sort an even share each.
     """
     clean = df.where(F.col(date).isNotNull()).withColumn(
         value, F.when(~F.isnan(F.col(value)), F.col(value))
-    )
+    ).withColumn("_period", F.trunc(F.col(date), period))
+    if tasks is not None:
+        clean = clean.repartition(tasks, *keys, "_period")
     best = F.max(F.struct(F.col(date).alias("d"), F.col(value).alias("v"))).alias("_best")
     return (
-        clean.groupBy(*keys, F.trunc(F.col(date), period).alias("_period"))
+        clean.groupBy(*keys, "_period")
         .agg(best)
         .select(*keys, F.col("_best.d").alias(date), F.col("_best.v").alias(value))
     )

@@ -9,8 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearth.operators.joins import broadcast_lookup
 
@@ -43,16 +44,19 @@ def grid_cells(df: DataFrame, small_dims: Sequence[str], large_dim: str) -> Data
 
 
 def missing_cells(df: DataFrame, small_dims: Sequence[str], large_dim: str, observed: Column, within: Column | None = None) -> DataFrame:
-    """Grid cells of ``df`` without a row for which ``observed`` holds; ``within``, a condition on the small dimensions, keeps part of the grid."""
+    """Grid cells of ``df`` without a row for which ``observed`` holds; ``within``, a condition on the small dimensions, keeps part of the grid.
+
+    The bounded combinations of the small dimensions are read and numbered at once, so ``df`` should be stored.
+    """
     combined = reduce(DataFrame.crossJoin, (broadcast_lookup(_members(df, d)) for d in small_dims))
     if within is not None:
         combined = combined.where(within)
-    numbered = broadcast_lookup(combined.withColumn("_cell", F.row_number().over(Window.orderBy(*small_dims))))
+    cells = [(n, *cell) for n, cell in enumerate(sorted(combined.select(*small_dims).collect()), 1)]
+    numbered = broadcast_lookup(df.sparkSession.createDataFrame(cells, T.StructType([T.StructField("_cell", T.IntegerType()), *(df.schema[d] for d in small_dims)])))
     seen = df.where(F.col(large_dim).isNotNull()).join(numbered, list(small_dims), "left").groupBy(large_dim).agg(
         F.collect_set(F.when(observed, F.col("_cell"))).alias("_seen"))
-    last = numbered.agg(F.max("_cell").alias("_last"))
-    absent = F.array_except(F.sequence(F.lit(1), F.col("_last")), F.col("_seen"))
-    return _spread(seen, large_dim).crossJoin(broadcast_lookup(last)).where("_last is not null").select(
+    absent = F.array_except(F.sequence(F.lit(1), F.lit(max(len(cells), 1))), F.col("_seen"))
+    return _spread(seen, large_dim).select(
         large_dim, F.explode(absent).alias("_cell")).join(numbered, "_cell").select(*small_dims, large_dim)
 
 

@@ -62,13 +62,13 @@ def validate_history(history: DataFrame, indicators: DataFrame, unknown: DataFra
     return checked.select("indicator_id", "region_id", "date", "value", reason.alias("reason"))
 
 
-def month_end_values(history: DataFrame) -> DataFrame:
+def month_end_values(history: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per series and calendar month: the latest-dated row, ties to the largest value."""
-    return latest_per_period(history, SERIES_KEYS, "date", "value", "month")
+    return latest_per_period(history, SERIES_KEYS, "date", "value", "month", tasks)
 
 
 def filtered_month_end(history: DataFrame, indicators: Sequence[str] | None, start: dt.date | None,
-                       end: dt.date | None) -> DataFrame:
+                       end: dt.date | None, tasks: int | None = None) -> DataFrame:
     """Month-end values of the listed indicators within ``[start, end]`` (null bounds are open).
 
     The filters run before thinning, so a month cut by the end bound keeps its latest
@@ -81,14 +81,17 @@ def filtered_month_end(history: DataFrame, indicators: Sequence[str] | None, sta
         rows = rows.where(F.col("date") >= F.lit(start))
     if end is not None:
         rows = rows.where(F.col("date") <= F.lit(end))
-    return month_end_values(rows)
+    return month_end_values(rows, tasks)
 
 
 def monthly_panel(history: DataFrame, geography: DataFrame, indicators: Sequence[str] | None = DEFAULT_INDICATORS,
-                  start: dt.date | None = DEFAULT_START, end: dt.date | None = DEFAULT_END) -> DataFrame:
-    """Month-end values of ZIP regions with their geography (inner join on region id)."""
-    thinned = filtered_month_end(history, indicators, start, end)
+                  start: dt.date | None = DEFAULT_START, end: dt.date | None = DEFAULT_END, tasks: int | None = None) -> DataFrame:
+    """Month-end values of ZIP regions with their geography (inner join on region id).
+
+    Rows of other regions, most of an export, are left out before thinning, which sorts and shuffles what it is given.
+    """
     geo = geography.where(F.col("region_id").isNotNull())
+    thinned = filtered_month_end(history.join(geo.select("region_id"), "region_id", "left_semi"), indicators, start, end, tasks)
     return thinned.join(geo, "region_id", "inner").select(
         "indicator_id", "region_id", "date", "value", "metro", "metro_state", "region_type", "size_rank",
         "zip_code", "state", "county", "city", "RUCA1",

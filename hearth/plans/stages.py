@@ -25,7 +25,7 @@ from hearth.plans import reports as rep
 from hearth.plans import survey as sv
 from hearth.plans import valuation as val
 from hearth.plans import warehouse as wh
-from hearth.session import state_root
+from hearth.session import state_root, tasks_for
 from hearth.sources.sinks import VersionedTable
 from hearth.sources.tables import SourceTables, table_path
 
@@ -33,6 +33,9 @@ from hearth.sources.tables import SourceTables, table_path
 #: Part of what published tables are recognised by; raise it when a change alters their rows.
 PLAN_VERSION = 2
 
+#: So many rows of the history, which are narrow, weigh as much as one of the valuation.
+HISTORY_ROWS = 20
+
 #: Source tables the valuation reads.
 VALUATION_INPUTS = (
     "value_history", "region_catalog", "zip_crosswalk", "cbsa_counties", "county_codes", "ruca_codes",
@@ -147,7 +150,11 @@ class HousingStages:
 
     @cached_property
     def monthly_panel(self) -> DataFrame:
-        return hist.monthly_panel(self.src.value_history, self.geography, self.scope.indicators, self.scope.start, self.scope.end)
+        # Written first, so that its true size decides how it is joined.
+        geography = self._stored(self.geography, "geography")
+        rows = self.src.table("value_history").count()  # files know their number of rows
+        return hist.monthly_panel(self.src.value_history, geography, self.scope.indicators, self.scope.start, self.scope.end,
+                                  tasks_for(self.spark, rows // HISTORY_ROWS))
 
     @cached_property
     def region_panel(self) -> DataFrame:
@@ -191,7 +198,7 @@ class HousingStages:
 
     @cached_property
     def with_growth(self) -> DataFrame:
-        return val.percent_change(self.imputed)
+        return val.percent_change(self.imputed, val.grid_size(self.attached_panel))
 
     @cached_property
     def with_division(self) -> DataFrame:

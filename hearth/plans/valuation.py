@@ -8,6 +8,8 @@ to the source tables.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from hearth.operators.impute import group_means, impute_hierarchical
 from hearth.operators.grid import complete_grid
 from hearth.operators.joins import broadcast_lookup
 from hearth.plans.history import CONDO, SINGLE_FAMILY
+from hearth.session import tasks_for
 
 PANEL_COLUMNS = [
     "indicator_id", "region_id", "date", "value", "metro", "metro_state", "region_type", "size_rank",
@@ -85,16 +88,22 @@ def impute_panel(panel: DataFrame, within: Column | None = None) -> DataFrame:
     return out.select(*PANEL_COLUMNS, *UNIT_COLUMNS, "imputed_from")
 
 
-def percent_change(panel: DataFrame) -> DataFrame:
+def grid_size(panel: DataFrame) -> int:
+    """About how many cells the grid of a stored panel has, and so how many rows its imputed panel has."""
+    sizes = panel.agg(*[F.approx_count_distinct(c) for c in [*GRID_SMALL_DIMS, GRID_UNIT]]).first()
+    return math.prod(sizes)
+
+
+def percent_change(panel: DataFrame, rows: int = 0) -> DataFrame:
     """Month, quarter and year changes of the nominal value per region and indicator.
 
     Rows of a series are ordered by date, observed rows first on equal dates, then by
     value; values are carried forward over nulls for the computation only.
 
-    Series are dealt over all shuffle partitions.  Rows are wide and compress well, so adaptive execution, which
-    goes by compressed size, would merge them into a few tasks that each sort gigabytes.
+    Series are dealt over all shuffle partitions, and over more where ``rows``, about how many there are, asks for it.  Rows are wide
+    and compress well, so adaptive execution, which goes by compressed size, would merge them into a few tasks that each sort gigabytes.
     """
-    parts = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = tasks_for(panel.sparkSession, rows)
     order = [F.col("date").asc_nulls_first(), (F.col("imputed_from") != "observed").asc_nulls_last(),
              F.col("value").asc_nulls_first()]
     return row_lag_growth(panel.repartition(parts, *GROWTH_SERIES), GROWTH_SERIES, order, "value", VALUE_LAGS)

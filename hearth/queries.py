@@ -4,7 +4,7 @@ source tables as ``<name>.parquet``, and returns a DataFrame.
 Jobs that publish (history ingest, fact, warehouse load, staging view, marts and the
 refresh) write under the session warehouse and return a read of what they published.
 Jobs on the imputed panel first write the panel to the checkpoint folder, or read the copy
-made from the same inputs.  All others are lazy plans.  Jobs of the valuation take a
+made from the same inputs; those on the monthly panel do so with the geography.  All others are lazy plans.  Jobs of the valuation take a
 :class:`~hearth.plans.stages.Scope` that sets indicators, dates and survey vintages.
 """
 

@@ -27,6 +27,18 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Rows that a task sorts at most, where rows are dealt by a key with very many values.
+ROWS_PER_TASK = 100_000
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks to deal ``rows`` over: the session's shuffle partitions, and more once each would hold over :data:`ROWS_PER_TASK`.
+
+    The session's number is fixed, so without this the memory of a task that sorts its rows grows with the tables.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+
+
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
     builder = SparkSession.builder.master(master).appName("hearth")

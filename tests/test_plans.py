@@ -55,6 +55,17 @@ def test_growth_is_dealt_over_all_partitions(spark):
     assert "REPARTITION_BY_NUM" in _plan(percent_change(panel))
 
 
+def test_larger_tables_are_dealt_over_more_tasks(spark):
+    # With a fixed number of tasks, what each of them sorts would grow with the tables.
+    panel = spark.range(5).selectExpr("'r' region_id", "'i' indicator_id", "date'2020-01-31' date", "double(id) value", "'observed' imputed_from")
+    assert ", 50), REPARTITION_BY_NUM" in _plan(percent_change(panel, rows=5_000_000))
+
+
+def test_other_regions_are_left_out_before_thinning(spark, small_root):
+    plan = _plan(queries.monthly_panel(spark, small_root))
+    assert "LeftSemi" in plan.split("REPARTITION_BY_NUM")[0] and plan.count("Arguments: hashpartitioning") == 1
+
+
 def test_dates_are_matched_without_a_shuffle_of_the_rows(spark):
     left = spark.range(5).selectExpr("date_add(date'2020-01-31', int(id)) as date")
     right = left.selectExpr("date", "1.0 as index")
