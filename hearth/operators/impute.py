@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators.dedup import keep_first
 from hearth.operators.grid import missing_cells
+from hearth.session import dealt
 
 
 def group_means(observed: DataFrame, cell_keys: Sequence[str], levels: Sequence[tuple[str, Sequence[str]]],
@@ -73,6 +74,7 @@ def impute_hierarchical(
     require: str,
     flag: str = "imputed_from",
     within: Column | None = None,
+    rows: int = 0,
 ) -> DataFrame:
     """Observed rows plus one filled row for each empty cell of the panel's grid.
 
@@ -85,6 +87,7 @@ def impute_hierarchical(
       whose keys are all non-null and that has observations; ``flag`` names the level.
       Cells no level can fill are dropped.  Filled values never feed the means.
     * ``within``, a condition on ``small_dims``, gives only that part of the result, without computing the rest.
+    * ``rows``: about how many rows the result has.  Where means are too many to broadcast, cells meet them in as many tasks as that asks for.
     """
     clean = F.when(~F.isnan(F.col(value)), F.col(value))
     observed = panel.where(clean.isNotNull() if within is None else clean.isNotNull() & within)
@@ -99,7 +102,7 @@ def impute_hierarchical(
         m = means.where(F.col("level") == name).select(
             *small_dims, *keys, F.col("mean_value").alias(f"_mean_{name}")
         )
-        filled = filled.join(m, on=[*small_dims, *keys], how="left")
+        filled = filled.join(dealt(m, rows, *small_dims, *keys), on=[*small_dims, *keys], how="left")
         mcol = F.col(f"_mean_{name}")
         fill_value = mcol if fill_value is None else F.coalesce(fill_value, mcol)
         fill_flag = (

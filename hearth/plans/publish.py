@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hearth.plans import history as hist
 from hearth.plans import warehouse as wh
 from hearth.plans.stages import HousingStages, Scope, input_fingerprint
-from hearth.session import dataset_tag, output_root
+from hearth.session import dataset_tag, dealt, output_root, tasks_for
 from hearth.sources.sinks import VersionedTable, clustered_by_day, publish_table, publish_view
 from hearth.sources.tables import SourceTables
 
@@ -82,8 +82,10 @@ def load_warehouse(spark: SparkSession, root: str, fact_version: str, fingerprin
     table_version = _table(spark, root, "warehouse", scope).replace(rows, note=fingerprint)
     published = publish_table(spark, relation_name(root, "warehouse", scope), table_version, rows.schema)
 
+    tasks = tasks_for(spark, spark.read.parquet(table_version).count())  # files know their number of rows
+
     def write_copy(path: str) -> None:
-        (clustered_by_day(published, "date", "zip_code").write.mode("overwrite")
+        (clustered_by_day(published, "date", "zip_code", tasks).write.mode("overwrite")
          .option("compression", "gzip").partitionBy("date").parquet(path))
 
     copy_version = _table(spark, root, "warehouse_by_day", scope).publish(write_copy, note=fingerprint)
@@ -116,7 +118,8 @@ def build_core_mart(spark: SparkSession, root: str, legacy_numerator: bool = Fal
     fingerprint = fingerprint or input_fingerprint(spark, root, scope=scope)
     staged = staging_view(spark, root, fingerprint, scope)
     growth = wh.aggregate_growth(wh.zip_month_wealth(staged), legacy_numerator=legacy_numerator)
-    mart = wh.core_mart(staged, SourceTables(spark, root).state_divisions, growth).sortWithinPartitions("date", "zip_code")
+    rows = _table(spark, root, "warehouse", scope).read().count()
+    mart = wh.core_mart(dealt(staged, rows, "date", "zip_code"), SourceTables(spark, root).state_divisions, growth).sortWithinPartitions("date", "zip_code")
     name = "core_mart_legacy" if legacy_numerator else "core_mart"
     path = _table(spark, root, name, scope).replace(mart, note=fingerprint)
     publish_table(spark, relation_name(root, "mart_legacy" if legacy_numerator else "mart", scope), path, mart.schema)
@@ -125,7 +128,8 @@ def build_core_mart(spark: SparkSession, root: str, legacy_numerator: bool = Fal
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
     """The mart table in its published order: by date, then ZIP."""
-    return spark.read.parquet(path).orderBy("date", "zip_code")
+    mart = spark.read.parquet(path)
+    return mart.repartitionByRange(tasks_for(spark, mart.count()), "date", "zip_code").orderBy("date", "zip_code")
 
 
 def published_relations(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:

@@ -62,7 +62,8 @@ class PublishedValuation:
         version = f"{self._basis()}_{uuid.uuid4().hex}"
         stages = HousingStages(self.spark, self.root, scope=self.scope, export=export)
         panel = self._written(stages.attached_panel, f"panel-{version}")
-        return self.table.publish(self._valued(stages, val.percent_change(val.impute_panel(panel), val.grid_size(panel)), panel), version)
+        rows = val.grid_size(panel)
+        return self.table.publish(self._valued(stages, val.percent_change(val.impute_panel(panel, rows=rows), rows), panel), version)
 
     def update(self, export: DataFrame) -> str:
         """Brings the published rows up to ``export`` and returns the version, the old one if nothing changed.
@@ -121,7 +122,8 @@ def regrown(panel: DataFrame, published: DataFrame, days: list[dt.date]) -> Data
         F.desc("date"), F.desc(F.col("imputed_from") != "observed"), F.desc("value"))
     context = kept.where(F.col("date") < first).withColumn("_back", F.row_number().over(back)).where(
         F.col("_back") <= max(val.VALUE_LAGS.values())).drop("_back")
-    rows = val.impute_panel(panel, within=anew).unionByName(kept.where((F.col("date") >= first) & ~anew)).unionByName(context)
+    imputed = val.impute_panel(panel, within=anew, rows=val.grid_size(panel.where(anew)))
+    rows = imputed.unionByName(kept.where((F.col("date") >= first) & ~anew)).unionByName(context)
     return val.percent_change(rows, val.grid_size(panel)).where(F.col("date") >= first)
 
 

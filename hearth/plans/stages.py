@@ -192,13 +192,17 @@ class HousingStages:
             *self.monthly_panel.columns, "units_sf", "units_mf")
 
     # valuation -----------------------------------------------------------------
+    @cached_property
+    def grid_size(self) -> int:
+        return val.grid_size(self.attached_panel)
+
     @cached_property
     def imputed(self) -> DataFrame:
-        return val.impute_panel(self.attached_panel)
+        return val.impute_panel(self.attached_panel, rows=self.grid_size)
 
     @cached_property
     def with_growth(self) -> DataFrame:
-        return val.percent_change(self.imputed, val.grid_size(self.attached_panel))
+        return val.percent_change(self.imputed, self.grid_size)
 
     @cached_property
     def with_division(self) -> DataFrame:

@@ -68,12 +68,13 @@ def newest_order() -> list[Column]:
     return [getattr(F, direction)(name) for name, direction in NEWEST_ORDER]
 
 
-def impute_panel(panel: DataFrame, within: Column | None = None) -> DataFrame:
+def impute_panel(panel: DataFrame, within: Column | None = None, rows: int = 0) -> DataFrame:
     """Observed rows plus grid cells filled from the county mean, else the state mean.
 
     A filled cell takes its other columns from the ZIP's newest row (latest date, then
     smaller indicator, then smaller region id) and is dropped when that has no state.
     ``within``, a condition on date and indicator, computes only that part of the result.
+    ``rows``, about how many rows that gives (:func:`grid_size`), sets how many tasks share them.
     """
     out = impute_hierarchical(
         panel,
@@ -84,6 +85,7 @@ def impute_panel(panel: DataFrame, within: Column | None = None) -> DataFrame:
         newest_order=newest_order(),
         require="state",
         within=within,
+        rows=rows,
     )
     return out.select(*PANEL_COLUMNS, *UNIT_COLUMNS, "imputed_from")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: AQE re-plans joins and partition counts from runtime
 #: sizes, skew-join splits hot partitions, dates are read without a zone shift, and
@@ -39,6 +39,15 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
 
 
+def dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df``, of about ``rows`` rows, dealt by ``keys`` over more tasks than the session's shuffle partitions, if these would each hold too many.
+
+    Where they suffice ``df`` is left as it is, so that adaptive execution can merge small partitions and broadcast small tables.
+    """
+    tasks = tasks_for(df.sparkSession, rows)
+    return df if tasks == tasks_for(df.sparkSession, 0) else df.repartition(tasks, *keys)
+
+
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
     builder = SparkSession.builder.master(master).appName("hearth")

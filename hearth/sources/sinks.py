@@ -40,14 +40,16 @@ def write_parquet(df: DataFrame, path: str, compression: str = COMPRESSION,
     writer.parquet(path)
 
 
-def clustered_by_day(df: DataFrame, day: str, cluster: str) -> DataFrame:
+def clustered_by_day(df: DataFrame, day: str, cluster: str, tasks: int | None = None) -> DataFrame:
     """Rows laid out for a copy partitioned by ``day`` and clustered by ``cluster``.
 
     Range-partitioning on (day, cluster) spreads one busy day over several tasks (so
     no single task writes a whole day) and leaves every file sorted by the cluster
     key, which gives tight Parquet min/max statistics for pruning on ``cluster``.
+    ``tasks`` sets how many tasks sort the rows.
     """
-    return df.repartitionByRange(day, cluster).sortWithinPartitions(day, cluster)
+    ranged = df.repartitionByRange(day, cluster) if tasks is None else df.repartitionByRange(tasks, day, cluster)
+    return ranged.sortWithinPartitions(day, cluster)
 
 
 def write_partitioned(df: DataFrame, path: str, day: str, cluster: str, compression: str = COMPRESSION) -> None:

@@ -8,9 +8,9 @@ import io
 
 import pytest
 
-from hearth import queries
+from hearth import queries, session
 from hearth.operators.asof import asof_nearest
-from hearth.plans.valuation import percent_change
+from hearth.plans.valuation import impute_panel, percent_change
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -61,6 +61,25 @@ def test_larger_tables_are_dealt_over_more_tasks(spark):
     assert ", 50), REPARTITION_BY_NUM" in _plan(percent_change(panel, rows=5_000_000))
 
 
+def test_a_larger_mart_is_sorted_by_more_tasks(spark, small_root, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 500)
+    mart = queries.core_mart_legacy(spark, small_root)
+    tasks = -(-mart.count() // 500)
+    assert tasks > 8 and f"{tasks}), REPARTITION_BY_NUM" in _plan(mart)
+    written = spark.read.parquet(*mart.inputFiles()).groupBy("_metadata.file_path").count()
+    assert written.count() > 8
+
+
+def test_cells_of_a_larger_grid_meet_their_means_in_more_tasks(spark, small_root):
+    panel = queries.attach_units_nearest(spark, small_root)
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert ", 50), ENSURE_REQUIREMENTS" in _plan(impute_panel(panel, rows=5_000_000))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+
+
 def test_other_regions_are_left_out_before_thinning(spark, small_root):
     plan = _plan(queries.monthly_panel(spark, small_root))
     assert "LeftSemi" in plan.split("REPARTITION_BY_NUM")[0] and plan.count("Arguments: hashpartitioning") == 1
